@@ -1,0 +1,31 @@
+"""Size-checked broadcasts.
+
+A dimension is broadcast only after a bounded count proves it small; beyond
+the bound the join is left to Spark (sort-merge, with AQE free to switch at
+runtime). The check reads at most ``max_rows + 1`` rows, so it stays cheap
+even when the table turns out to be large.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest row count broadcast by default; override with the session setting below.
+DEFAULT_BROADCAST_ROWS = 200_000
+BROADCAST_ROWS_CONF = "carepoints.broadcast.maxRows"
+
+
+def broadcast_limit(df: DataFrame) -> int:
+    value = df.sparkSession.conf.get(BROADCAST_ROWS_CONF, None)
+    return int(value) if value else DEFAULT_BROADCAST_ROWS
+
+
+def has_at_most(df: DataFrame, max_rows: int) -> bool:
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
+    """``broadcast(df)`` when it holds at most ``max_rows`` rows, else ``df`` unchanged."""
+    limit = broadcast_limit(df) if max_rows is None else max_rows
+    return F.broadcast(df) if has_at_most(df, limit) else df

@@ -1,0 +1,23 @@
+-- Per-doctor subtotals of non-zero full-history lines plus a grand total.
+WITH report AS (
+    SELECT l.vstdate, l.hn, l.icode, coalesce(n.name, l.icode) AS item_name, r.point, r.income,
+           coalesce(i.name, r.income) AS income_name, d.code AS doctor_code, d.name AS doctor_name
+    FROM opitemrece l
+    JOIN p4p_doctor_point r ON r.icode = l.icode
+    LEFT JOIN nondrugitems n ON n.icode = l.icode
+    LEFT JOIN income i ON i.income = r.income
+    LEFT JOIN doctor d ON d.code = l.doctor
+    WHERE l.vstdate BETWEEN DATE '2023-10-01' AND DATE '2025-09-30'
+),
+kept AS (
+    SELECT *, coalesce(nullif(doctor_code, ''), nullif(doctor_name, ''), '_unknown') AS doctor_key
+    FROM report WHERE point IS DISTINCT FROM 0
+),
+groups AS (
+    SELECT doctor_key, max(coalesce(nullif(doctor_name, ''), 'ไม่ระบุแพทย์')) AS doctor_name,
+           count(*) AS line_count, coalesce(sum(point), 0) AS total_point
+    FROM kept GROUP BY doctor_key
+)
+SELECT doctor_key, doctor_name, line_count, 1 AS doctor_count, total_point, false AS is_total FROM groups
+UNION ALL
+SELECT NULL, NULL, sum(line_count), count(*), coalesce(sum(total_point), 0), true FROM groups HAVING count(*) > 0

@@ -1,0 +1,10 @@
+-- The report for 2024-10-01..2025-03-31, doctor '0137', rate income '06', doctor positions 1 and 3.
+SELECT l.vstdate, l.hn, l.icode, coalesce(n.name, l.icode) AS item_name, r.point, r.income,
+       coalesce(i.name, r.income) AS income_name, d.code AS doctor_code, d.name AS doctor_name
+FROM opitemrece l
+JOIN p4p_doctor_point r ON r.icode = l.icode
+LEFT JOIN nondrugitems n ON n.icode = l.icode
+LEFT JOIN income i ON i.income = r.income
+JOIN doctor d ON d.code = l.doctor
+WHERE l.vstdate BETWEEN DATE '2024-10-01' AND DATE '2025-03-31'
+  AND l.doctor = '0137' AND r.income = '06' AND d.position_id IN (1, 3)

@@ -1,0 +1,14 @@
+-- Monthly points, lines and distinct patients per rate income.
+WITH report AS (
+    SELECT l.vstdate, l.hn, l.icode, coalesce(n.name, l.icode) AS item_name, r.point, r.income,
+           coalesce(i.name, r.income) AS income_name, d.code AS doctor_code, d.name AS doctor_name
+    FROM opitemrece l
+    JOIN p4p_doctor_point r ON r.icode = l.icode
+    LEFT JOIN nondrugitems n ON n.icode = l.icode
+    LEFT JOIN income i ON i.income = r.income
+    LEFT JOIN doctor d ON d.code = l.doctor
+    WHERE l.vstdate BETWEEN DATE '2023-10-01' AND DATE '2025-09-30'
+)
+SELECT date_trunc('month', vstdate)::DATE AS month, income, max(income_name) AS income_name,
+       count(*) AS line_count, count(DISTINCT hn) AS patients, coalesce(sum(point), 0) AS total_point
+FROM report GROUP BY date_trunc('month', vstdate)::DATE, income

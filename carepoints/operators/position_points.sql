@@ -1,0 +1,18 @@
+-- Points, lines and doctors per doctor position from non-zero lines.
+WITH report AS (
+    SELECT l.vstdate, l.hn, l.icode, coalesce(n.name, l.icode) AS item_name, r.point, r.income,
+           coalesce(i.name, r.income) AS income_name, d.code AS doctor_code, d.name AS doctor_name
+    FROM opitemrece l
+    JOIN p4p_doctor_point r ON r.icode = l.icode
+    LEFT JOIN nondrugitems n ON n.icode = l.icode
+    LEFT JOIN income i ON i.income = r.income
+    LEFT JOIN doctor d ON d.code = l.doctor
+    WHERE l.vstdate BETWEEN DATE '2023-10-01' AND DATE '2025-09-30'
+)
+SELECT d.position_id, p.name AS position_name, count(DISTINCT r.doctor_code) AS doctor_count,
+       count(*) AS line_count, coalesce(sum(r.point), 0) AS total_point
+FROM report r
+LEFT JOIN doctor d ON d.code = r.doctor_code
+LEFT JOIN doctor_position p ON p.id = d.position_id
+WHERE r.point IS DISTINCT FROM 0
+GROUP BY d.position_id, p.name

@@ -1,0 +1,20 @@
+-- The five items with the most points within each rate income.
+WITH report AS (
+    SELECT l.vstdate, l.hn, l.icode, coalesce(n.name, l.icode) AS item_name, r.point, r.income,
+           coalesce(i.name, r.income) AS income_name, d.code AS doctor_code, d.name AS doctor_name
+    FROM opitemrece l
+    JOIN p4p_doctor_point r ON r.icode = l.icode
+    LEFT JOIN nondrugitems n ON n.icode = l.icode
+    LEFT JOIN income i ON i.income = r.income
+    LEFT JOIN doctor d ON d.code = l.doctor
+    WHERE l.vstdate BETWEEN DATE '2023-10-01' AND DATE '2025-09-30'
+),
+items AS (
+    SELECT income, icode, max(item_name) AS item_name, coalesce(sum(point), 0) AS total_point, count(*) AS line_count
+    FROM report GROUP BY income, icode
+),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY income ORDER BY total_point DESC, line_count DESC, icode) AS rank
+    FROM items
+)
+SELECT income, rank, icode, item_name, total_point, line_count FROM ranked WHERE rank <= 5

@@ -1,0 +1,23 @@
+-- Points and lines per work group from member doctors' non-zero lines.
+WITH report AS (
+    SELECT l.vstdate, l.hn, l.icode, coalesce(n.name, l.icode) AS item_name, r.point, r.income,
+           coalesce(i.name, r.income) AS income_name, d.code AS doctor_code, d.name AS doctor_name
+    FROM opitemrece l
+    JOIN p4p_doctor_point r ON r.icode = l.icode
+    LEFT JOIN nondrugitems n ON n.icode = l.icode
+    LEFT JOIN income i ON i.income = r.income
+    LEFT JOIN doctor d ON d.code = l.doctor
+    WHERE l.vstdate BETWEEN DATE '2023-10-01' AND DATE '2025-09-30'
+),
+per_group AS (
+    SELECT m.group_id, count(*) AS line_count, sum(r.point) AS total_point
+    FROM report r JOIN p4p_work_group_doctor m ON m.doctor_code = r.doctor_code
+    WHERE r.point IS DISTINCT FROM 0
+    GROUP BY m.group_id
+),
+members AS (SELECT group_id, count(*) AS member_count FROM p4p_work_group_doctor GROUP BY group_id)
+SELECT g.id AS group_id, g.name AS group_name, coalesce(m.member_count, 0) AS member_count,
+       coalesce(p.line_count, 0) AS line_count, coalesce(p.total_point, 0) AS total_point
+FROM p4p_work_group g
+LEFT JOIN members m ON m.group_id = g.id
+LEFT JOIN per_group p ON p.group_id = g.id
