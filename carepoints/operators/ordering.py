@@ -73,39 +73,45 @@ def carry_last(
     df: DataFrame,
     keys: Sequence[str],
     order_col: str,
-    values: dict[str, Column],
-    inclusive: bool = True,
+    values: dict[str, Column] | None = None,
+    before: dict[str, Column] | None = None,
     partitions: int | None = None,
 ) -> DataFrame:
-    """For each row, the last non-NULL value of each expression among earlier rows of its group.
+    """For each row, the last non-NULL value of each expression among the rows of its group so far.
 
-    ``values`` maps an output name to an expression that is NULL where the row
-    contributes nothing. Wrap a value in a struct when NULL itself is a value
-    to carry. With ``inclusive`` the current row counts, otherwise only rows
-    before it. Rows are ordered by ``order_col``, which must be unique within a group.
+    ``values`` are carried including the current row; ``before`` only over
+    the rows before it. Each maps an output name to an expression that is
+    NULL where the row contributes nothing; wrap a value in a struct when
+    NULL itself is a value to carry. Rows are ordered by ``order_col``, which
+    must be unique within a group.
     """
+    values = dict(values or {})
+    before = dict(before or {})
     order = [F.col(order_col).asc()]
     ranged = _ranged(df, keys, order, partitions)
-    end = Window.currentRow if inclusive else -1
-    local_w = Window.partitionBy(_PART, _GROUP).orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
+    frames = {
+        True: Window.partitionBy(_PART, _GROUP).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow),
+        False: Window.partitionBy(_PART, _GROUP).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1),
+    }
+    specs = [(out, expr, True) for out, expr in values.items()] + [(out, expr, False) for out, expr in before.items()]
     staged = ranged
-    for out, expr in values.items():
+    for out, expr, _ in specs:
         staged = staged.withColumn(f"_v_{out}", expr)
     local = staged
-    for out in values:
-        local = local.withColumn(f"_l_{out}", F.last(f"_v_{out}", ignorenulls=True).over(local_w))
+    for out, _, inclusive in specs:
+        local = local.withColumn(f"_l_{out}", F.last(f"_v_{out}", ignorenulls=True).over(frames[inclusive]))
     summary = staged.groupBy(_PART, _GROUP).agg(
         *[
             F.max_by(f"_v_{out}", F.when(F.col(f"_v_{out}").isNotNull(), F.col(order_col))).alias(f"_p_{out}")
-            for out in values
+            for out, _, _ in specs
         ]
     )
     earlier = Window.partitionBy(_GROUP).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     carried = summary.select(
-        _PART, _GROUP, *[F.last(f"_p_{out}", ignorenulls=True).over(earlier).alias(f"_c_{out}") for out in values]
+        _PART, _GROUP, *[F.last(f"_p_{out}", ignorenulls=True).over(earlier).alias(f"_c_{out}") for out, _, _ in specs]
     )
     out_df = local.join(carried, [_PART, _GROUP])
-    for out in values:
+    for out, _, _ in specs:
         out_df = out_df.withColumn(out, F.coalesce(F.col(f"_l_{out}"), F.col(f"_c_{out}")))
-    drop = [_PART, _GROUP] + [f"_{p}_{o}" for o in values for p in ("v", "l", "c")]
+    drop = [_PART, _GROUP] + [f"_{p}_{o}" for o, _, _ in specs for p in ("v", "l", "c")]
     return out_df.drop(*drop)
