@@ -167,7 +167,12 @@ def apply_worksheet_edits(edits: DataFrame, worksheet: DataFrame, log: DataFrame
     previous edit's new point, or the worksheet's stored point for the first.
     """
     stored = worksheet.where(F.col("icode").isNotNull()).groupBy("icode").agg(
-        F.min_by(F.struct("meaning", "income_name", "point_new"), F.struct("meaning", "income_name")).alias("row")
+        F.min_by(
+            F.struct("meaning", "income_name", "point_new"),
+            F.struct(
+                F.col("meaning").isNull(), F.col("meaning"), F.col("income_name").isNull(), F.col("income_name")
+            ),
+        ).alias("row")
     )
     checked = edits.join(broadcast_if_small(stored), "icode", "left")
     rejected = checked.where(F.col("row").isNull()).select("seq", "icode", F.lit("unknown_item").alias("reason"))
