@@ -22,14 +22,19 @@ from carepoints.operators import roster as RO
 from carepoints.operators import statements as ST
 from carepoints.schemas import TABLES
 from carepoints.sources import export as EX
-from carepoints.sources.publish import latest_version, manifest_tables, publish, version_root
+from carepoints.sources.publish import committed_versions, manifest_tables, publish, version_root
 from carepoints.sources.tables import Tables
 
 
-def published_tables(spark: SparkSession, root: str, target: str) -> Tables:
-    """Tables under ``root`` with those of the latest committed version under ``target`` laid over them."""
+def published_tables(spark: SparkSession, root: str, target: str, before: str | None = None) -> Tables:
+    """Tables under ``root`` with those of the latest committed version under ``target`` laid over them.
+
+    With ``before``, only versions older than it count: a job writing version
+    V reads the state V replaces, so rerunning V gives the same result.
+    """
     base = Tables(spark, root)
-    version = latest_version(spark, target)
+    older = [v for v in committed_versions(spark, target) if before is None or v < before]
+    version = older[-1] if older else None
     if version is None:
         return base
     names = [n for n in manifest_tables(spark, target, version) if n in TABLES]
@@ -42,7 +47,7 @@ def run_catalog_import(
     officer_id: int | None = None, officer_name: str | None = None,
 ) -> DataFrame:
     """Import one income and publish the next rate card, worksheet and audit log together."""
-    t = published_tables(spark, root, target)
+    t = published_tables(spark, root, target, before=version)
     result = RC.import_income(
         t.nondrugitems, t.income, t.p4p_doctor_point, t.tmp_p4p_point, t.p4p_point_log, income, now, officer_id, officer_name
     )
@@ -57,7 +62,7 @@ def run_catalog_import(
 
 def run_rate_edits(spark: SparkSession, root: str, target: str, version: str, edits: DataFrame | None = None) -> DataFrame:
     """Apply a batch of rate edits; publish rate card, worksheet, audit log and rejects together."""
-    t = published_tables(spark, root, target)
+    t = published_tables(spark, root, target, before=version)
     batch = edits if edits is not None else t.p4p_point_edit
     result = E.apply_rate_edits(batch, t.p4p_doctor_point, t.tmp_p4p_point, t.p4p_point_log)
     publish(
@@ -74,7 +79,7 @@ def run_rate_edits(spark: SparkSession, root: str, target: str, version: str, ed
 
 
 def run_worksheet_edits(spark: SparkSession, root: str, target: str, version: str, edits: DataFrame) -> DataFrame:
-    t = published_tables(spark, root, target)
+    t = published_tables(spark, root, target, before=version)
     result = E.apply_worksheet_edits(edits, t.tmp_p4p_point, t.p4p_point_log)
     log = t.tmp_p4p_point_log.unionByName(result.worksheet_log_rows)
     publish(
@@ -92,7 +97,7 @@ def run_worksheet_edits(spark: SparkSession, root: str, target: str, version: st
 
 def clear_worksheet(spark: SparkSession, root: str, target: str, version: str) -> int:
     """Publish an empty worksheet with the same columns; returns the number of rows removed."""
-    t = published_tables(spark, root, target)
+    t = published_tables(spark, root, target, before=version)
     count, empty = RC.cleared_worksheet(t.tmp_p4p_point)
     removed = count.first()["deleted_count"]
     publish({"tmp_p4p_point": empty}, target, version)
@@ -103,7 +108,7 @@ def run_department_assignment(
     spark: SparkSession, root: str, target: str, version: str, dept: str, selected: Iterable[int]
 ) -> int:
     """Move ``dept`` onto the selected positions, sync affected doctors, publish both; returns doctors synced."""
-    t = published_tables(spark, root, target)
+    t = published_tables(spark, root, target, before=version)
     affected = RO.affected_positions(t.doctor_position, dept, selected).checkpoint(eager=True)
     next_positions = RO.assign_department(t.doctor_position, dept, selected)
     sync = RO.sync_doctor_departments(t.doctor, next_positions, affected).checkpoint(eager=True)
@@ -112,21 +117,21 @@ def run_department_assignment(
 
 
 def run_patient_registration(spark: SparkSession, root: str, target: str, version: str, batch: DataFrame, now: dt.datetime) -> DataFrame:
-    t = published_tables(spark, root, target)
+    t = published_tables(spark, root, target, before=version)
     accepted, rejected, next_store = PT.register_patients(t.patient, batch, now)
     publish({"patient": next_store, "rejected_patients": rejected}, target, version)
     return accepted
 
 
 def run_patient_patch(spark: SparkSession, root: str, target: str, version: str, patches: DataFrame, now: dt.datetime) -> DataFrame:
-    t = published_tables(spark, root, target)
+    t = published_tables(spark, root, target, before=version)
     patched, rejected, next_store = PT.patch_patients(t.patient, patches, now)
     publish({"patient": next_store, "rejected_patches": rejected}, target, version)
     return patched
 
 
 def run_patient_delete(spark: SparkSession, root: str, target: str, version: str, keys: DataFrame) -> DataFrame:
-    t = published_tables(spark, root, target)
+    t = published_tables(spark, root, target, before=version)
     report, next_store = PT.delete_patients(t.patient, keys)
     report = report.checkpoint(eager=True)
     publish({"patient": next_store}, target, version)
@@ -134,14 +139,14 @@ def run_patient_delete(spark: SparkSession, root: str, target: str, version: str
 
 
 def run_patient_merge(spark: SparkSession, root: str, target: str, version: str, feed: DataFrame) -> DataFrame:
-    t = published_tables(spark, root, target)
+    t = published_tables(spark, root, target, before=version)
     merged = PT.merge_patient_snapshot(t.patient, feed)
     publish({"patient": merged}, target, version)
     return merged
 
 
 def run_work_group_create(spark: SparkSession, root: str, target: str, version: str, batch: DataFrame, now: dt.datetime) -> DataFrame:
-    t = published_tables(spark, root, target)
+    t = published_tables(spark, root, target, before=version)
     created, groups, members = RO.create_work_groups(t.p4p_work_group, t.p4p_work_group_doctor, batch, now)
     created = created.checkpoint(eager=True)
     publish({"p4p_work_group": groups, "p4p_work_group_doctor": members}, target, version)
@@ -149,14 +154,14 @@ def run_work_group_create(spark: SparkSession, root: str, target: str, version:
 
 
 def run_work_group_update(spark: SparkSession, root: str, target: str, version: str, changes: DataFrame) -> DataFrame:
-    t = published_tables(spark, root, target)
+    t = published_tables(spark, root, target, before=version)
     result, groups, members = RO.update_work_groups(t.p4p_work_group, t.p4p_work_group_doctor, changes)
     publish({"p4p_work_group": groups, "p4p_work_group_doctor": members}, target, version)
     return result
 
 
 def run_work_group_delete(spark: SparkSession, root: str, target: str, version: str, ids: Iterable[int]) -> DataFrame:
-    t = published_tables(spark, root, target)
+    t = published_tables(spark, root, target, before=version)
     result, groups, members = RO.delete_work_groups(t.p4p_work_group, t.p4p_work_group_doctor, ids)
     publish({"p4p_work_group": groups, "p4p_work_group_doctor": members}, target, version)
     return result
