@@ -22,14 +22,17 @@ def rated_icodes(rates: DataFrame) -> DataFrame:
     return rates.where(F.col("icode").isNotNull()).select("icode").distinct()
 
 
-def catalog_status(catalog: DataFrame, rates: DataFrame, income: str) -> DataFrame:
+def catalog_status(catalog: DataFrame, rates: DataFrame, income: str, limit: int | None = None) -> DataFrame:
     """Active items of one income, one row per matching rate row (or one row when unrated),
-    flagged ``already_imported``."""
+    flagged ``already_imported``; with ``limit``, the first rows by name."""
     items = active_items(catalog, income).select("icode", "name", "income", "istatus", "unitprice")
     matches = rates.where(F.col("icode").isNotNull()).select("icode", F.lit(True).alias("matched"))
-    return items.join(broadcast_if_small(matches), "icode", "left").select(
+    status = items.join(broadcast_if_small(matches), "icode", "left").select(
         "icode", "name", "income", "istatus", "unitprice", F.col("matched").isNotNull().alias("already_imported")
     )
+    if limit is not None:
+        status = status.orderBy(F.col("name").asc_nulls_last(), F.col("icode").asc_nulls_last()).limit(limit)
+    return status
 
 
 def pending_items(catalog: DataFrame, rates: DataFrame, income: str) -> DataFrame:

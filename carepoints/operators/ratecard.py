@@ -23,17 +23,30 @@ from carepoints.operators.ordering import number_within
 from carepoints.schemas import AUDIT_LOG, POINT, POINT_SUM, PRICE, RATE_CARD, TS, WORKSHEET
 
 
-def rate_card_listing(rates: DataFrame, catalog: DataFrame, income: DataFrame) -> DataFrame:
-    """Every rate row with the catalog's item name and the income's name (NULL when missing)."""
+def rate_card_listing(
+    rates: DataFrame, catalog: DataFrame, income: DataFrame, income_code: str | None = None, limit: int | None = None
+) -> DataFrame:
+    """Rate rows with the catalog's item name and the income's name (NULL when missing).
+
+    Optionally one income only, and with ``limit`` the first rows by (income, icode).
+    """
+    if income_code is not None:
+        rates = rates.where(F.col("income") == F.lit(income_code))
     items = broadcast_if_small(catalog.select("icode", F.col("name").alias("item_name")))
     names = broadcast_if_small(income.select("income", F.col("name").alias("income_name")))
-    return rates.join(items, "icode", "left").join(names, "income", "left").select(
+    listing = rates.join(items, "icode", "left").join(names, "income", "left").select(
         *RATE_CARD.fieldNames(), "item_name", "income_name"
     )
+    if limit is not None:
+        order = [F.col("income").asc_nulls_last(), F.col("icode").asc_nulls_last(), F.col("p4p_items_point_id").asc_nulls_last()]
+        listing = listing.orderBy(*order).limit(limit)
+    return listing
 
 
-def rate_card_total(rates: DataFrame) -> DataFrame:
-    """Row count and exact point sum of the whole rate card (0 and 0 when empty)."""
+def rate_card_total(rates: DataFrame, income_code: str | None = None) -> DataFrame:
+    """Row count and exact point sum of the rate card, inactive rows included (0 and 0 when empty)."""
+    if income_code is not None:
+        rates = rates.where(F.col("income") == F.lit(income_code))
     return rates.agg(F.count(F.lit(1)).alias("rate_count"), X.sum_or_zero("point").alias("total_point"))
 
 
@@ -190,7 +203,12 @@ def worksheet_counts(worksheet: DataFrame) -> DataFrame:
     )
 
 
-def worksheet_total(worksheet: DataFrame) -> DataFrame:
+def worksheet_total(worksheet: DataFrame, income_name: str | None = None, limit: int | None = None) -> DataFrame:
+    """Row count and exact sum of point_new; with ``limit``, over the first rows of the worksheet page order."""
+    if limit is not None:
+        worksheet = worksheet_page(worksheet, income_name, limit).drop("row_no")
+    elif income_name is not None:
+        worksheet = worksheet.where(F.col("income_name") == F.lit(income_name))
     return worksheet.agg(
         F.count(F.lit(1)).alias("row_count"), X.sum_or_zero("point_new", POINT_SUM).alias("total_point_new")
     )

@@ -139,15 +139,22 @@ def with_doctor_group(report: DataFrame) -> DataFrame:
 def doctor_groups(report: DataFrame) -> DataFrame:
     """Per statement group of non-zero lines: doctor_key, doctor_name, line_count, total_point.
 
-    Partial aggregation runs before the shuffle, so a doctor holding a large
-    share of the lines costs one small row per task.
+    The lines are aggregated by (key, display name) - the name follows from
+    the key, and grouping on it keeps the aggregation hash-based with
+    partial aggregation before the shuffle, so a doctor holding a large
+    share of the lines costs one small row per task. A second, tiny
+    aggregation guarantees one row per key.
     """
     grouped = with_doctor_group(nonzero_lines(report))
-    return grouped.groupBy("doctor_key").agg(
-        F.max("group_name").alias("doctor_name"),
+    partial = grouped.groupBy("doctor_key", "group_name").agg(
         F.count(F.lit(1)).alias("line_count"),
         X.sum_or_zero("point").alias("total_point"),
     )
+    return partial.groupBy("doctor_key").agg(
+        F.max("group_name").alias("doctor_name"),
+        F.sum("line_count").cast("bigint").alias("line_count"),
+        X.sum_or_zero("total_point").alias("total_point"),
+    )
 
 
 def doctor_point_summary(report: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from carepoints.functions import expr as X
@@ -63,5 +64,5 @@ def read_accepted(spark: SparkSession, target: str) -> DataFrame:
 
 
 def read_quarantine(spark: SparkSession, target: str) -> DataFrame:
-    schema = SERVICE_LINES.add("reason", "string")
+    schema = T.StructType(SERVICE_LINES.fields + [T.StructField("reason", T.StringType())])
     return spark.read.schema(schema).parquet(f"{target.rstrip('/')}/quarantine")
