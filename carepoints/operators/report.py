@@ -150,8 +150,10 @@ def doctor_groups(report: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("line_count"),
         X.sum_or_zero("point").alias("total_point"),
     )
+    # max_by keeps the lower aggregate: a duplicate-agnostic max would let the optimizer fold the
+    # two levels into one sort-based aggregate over every line.
     return partial.groupBy("doctor_key").agg(
-        F.max("group_name").alias("doctor_name"),
+        F.max_by("group_name", "line_count").alias("doctor_name"),
         F.sum("line_count").cast("bigint").alias("line_count"),
         X.sum_or_zero("total_point").alias("total_point"),
     )

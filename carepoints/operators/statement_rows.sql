@@ -1,0 +1,26 @@
+-- Numbered non-zero full-history lines of each doctor group, plus one subtotal row per group.
+WITH report AS (
+SELECT l.vstdate, l.hn, l.icode, coalesce(n.name, l.icode) AS item_name, r.point, r.income,
+           coalesce(i.name, r.income) AS income_name, d.code AS doctor_code, d.name AS doctor_name
+    FROM opitemrece l
+    JOIN p4p_doctor_point r ON r.icode = l.icode
+    LEFT JOIN nondrugitems n ON n.icode = l.icode
+    LEFT JOIN income i ON i.income = r.income
+    LEFT JOIN doctor d ON d.code = l.doctor
+WHERE l.vstdate BETWEEN DATE '2023-10-01' AND DATE '2025-09-30'
+),
+kept AS (
+    SELECT *, coalesce(nullif(doctor_code, ''), nullif(doctor_name, ''), '_unknown') AS doctor_key
+    FROM report WHERE point IS DISTINCT FROM 0
+)
+SELECT doctor_key,
+       CAST(row_number() OVER (PARTITION BY doctor_key ORDER BY vstdate, hn, icode, point NULLS FIRST, income_name) AS INTEGER)
+           AS line_no,
+       strftime(vstdate, '%d/%m/') || CAST(year(vstdate) + 543 AS VARCHAR) AS date_th,
+       coalesce(nullif(hn, ''), '-') AS hn,
+       coalesce(nullif(item_name, ''), nullif(icode, ''), '-') AS item,
+       coalesce(nullif(income_name, ''), nullif(income, ''), '-') AS income,
+       CAST(coalesce(point, 0) AS DECIMAL(25,3)) AS point, false AS is_subtotal
+FROM kept
+UNION ALL
+SELECT doctor_key, NULL, NULL, NULL, NULL, NULL, CAST(coalesce(sum(point), 0) AS DECIMAL(25,3)), true FROM kept GROUP BY doctor_key

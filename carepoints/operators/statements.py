@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from carepoints.functions import constants as C
 from carepoints.functions import expr as X
+from carepoints.functions.sizing import broadcast_if_small
 from carepoints.operators.ordering import number_within
 from carepoints.operators.report import doctor_groups, nonzero_lines, with_doctor_group
 from carepoints.schemas import POINT_SUM
@@ -128,9 +129,14 @@ def statement_rows(report: DataFrame) -> DataFrame:
 
 
 def doctor_statements(report: DataFrame) -> DataFrame:
-    """Statement rows of every group, each carrying its group's sheet name."""
-    names = statement_names(doctor_groups(report).select("doctor_key", "doctor_name"))
+    """Statement rows of every group, each carrying its group's sheet name.
+
+    The name table has one row per group; it is materialized once and
+    broadcast (after the size check), so the statement lines are never
+    shuffled by doctor to receive their names.
+    """
+    names = statement_names(doctor_groups(report).select("doctor_key", "doctor_name")).checkpoint(eager=True)
     rows = statement_rows(report)
-    return rows.join(names.select("doctor_key", "sheet_name"), "doctor_key").select(
+    return rows.join(broadcast_if_small(names.select("doctor_key", "sheet_name")), "doctor_key").select(
         "sheet_name", "doctor_key", "line_no", "date_th", "hn", "item", "income", "point", "is_subtotal"
     )

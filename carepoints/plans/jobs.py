@@ -20,6 +20,7 @@ from carepoints.operators import ratecard as RC
 from carepoints.operators import report as R
 from carepoints.operators import roster as RO
 from carepoints.operators import statements as ST
+from carepoints.functions.sizing import broadcast_if_small
 from carepoints.schemas import TABLES
 from carepoints.sources import export as EX
 from carepoints.sources.publish import committed_versions, manifest_tables, publish, version_root
@@ -179,5 +180,5 @@ def export_statements(spark: SparkSession, root: str, path: str, date_from, date
     report = R.point_report(t.opitemrece, t.p4p_doctor_point, t.nondrugitems, t.income, t.doctor, date_from, date_to)
     groups = R.doctor_groups(report).select("doctor_key", "doctor_name")
     names = ST.statement_names(groups).checkpoint(eager=True)
-    rows = ST.statement_rows(report).join(names.select("doctor_key", "sheet_name"), "doctor_key")
+    rows = ST.statement_rows(report).join(broadcast_if_small(names.select("doctor_key", "sheet_name")), "doctor_key")
     return EX.export_statements(EX.statement_file_rows(rows, names, date_from, date_to), path)

@@ -32,3 +32,17 @@ def test_report_query_matches_sql(spark, sf001, name):
 @pytest.mark.parametrize("name", ["doctor_point_report", "doctor_point_summary", "department_points", "position_points"])
 def test_report_query_on_odd_rows(spark, odd, name):
     assert_matches_sql(REPORT_QUERIES[name](spark, odd), odd, sql_text(name))
+
+
+def test_statement_rows_match_sql(spark, sf001):
+    from carepoints.operators import statements as ST
+    from carepoints.sources.tables import Tables
+
+    report = P.report_for(Tables(spark, sf001))
+    assert_matches_sql(ST.statement_rows(report), sf001, sql_text("statement_rows"))
+
+
+def test_statements_carry_unique_names(spark, sf001):
+    rows = P.doctor_statements(spark, sf001)
+    names = rows.select("doctor_key", "sheet_name").distinct()
+    assert names.count() == names.select("doctor_key").distinct().count() == names.select("sheet_name").distinct().count()
