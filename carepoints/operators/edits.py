@@ -53,13 +53,38 @@ def base_rates(rates: DataFrame) -> DataFrame:
     )
 
 
-@dataclass
 class RateEditResult:
-    audit_rows: DataFrame
-    rejected: DataFrame
-    next_rates: DataFrame
-    next_worksheet: DataFrame
-    next_audit: DataFrame
+    """Outputs of one rate edit batch. Audit rows (which need ids numbered over
+    the whole batch) are built only when asked for."""
+
+    def __init__(self, chained: DataFrame, rejected: DataFrame, next_rates: DataFrame, next_worksheet: DataFrame, log: DataFrame):
+        self.chained = chained
+        self.rejected = rejected
+        self.next_rates = next_rates
+        self.next_worksheet = next_worksheet
+        self._log = log
+        self._audit: DataFrame | None = None
+
+    @property
+    def audit_rows(self) -> DataFrame:
+        if self._audit is None:
+            numbered = number_within(self.chained, [], [F.col("seq").asc()], name="_n")
+            base_id = next_id_base(self._log, "p4p_point_log_id")
+            self._audit = numbered.select(
+                (base_id + F.col("_n")).cast("bigint").alias("p4p_point_log_id"),
+                "seq",
+                "icode",
+                "point_old",
+                "point_new",
+                F.col("ts").cast(TS).alias("update_datetime"),
+                "officer_id",
+                F.coalesce(F.col("officer_name"), F.lit(C.SYSTEM_OFFICER)).alias("officer_name"),
+            )
+        return self._audit
+
+    @property
+    def next_audit(self) -> DataFrame:
+        return self._log.select(*AUDIT_LOG.fieldNames()).unionByName(self.audit_rows.drop("seq"))
 
 
 def chain_rate_edits(edits: DataFrame, rates: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -102,18 +127,6 @@ def apply_rate_edits(
 ) -> RateEditResult:
     """Apply a batch of point/status edits: audit rows, next rate card, next worksheet, rejects."""
     chained, rejected = chain_rate_edits(edits, rates)
-    numbered = number_within(chained, [], [F.col("seq").asc()], name="_n")
-    base_id = next_id_base(log, "p4p_point_log_id")
-    audit_rows = numbered.select(
-        (base_id + F.col("_n")).cast("bigint").alias("p4p_point_log_id"),
-        "seq",
-        "icode",
-        "point_old",
-        "point_new",
-        F.col("ts").cast(TS).alias("update_datetime"),
-        "officer_id",
-        F.coalesce(F.col("officer_name"), F.lit(C.SYSTEM_OFFICER)).alias("officer_name"),
-    )
     finals = chained.groupBy("icode").agg(
         F.max_by(F.struct("point_new", "istatus_new", "ts", "point_old"), F.col("seq")).alias("last"),
         F.count(F.lit(1)).alias("edits"),
@@ -146,8 +159,7 @@ def apply_rate_edits(
         F.when(has, F.col("last.point_new")).otherwise(F.col("point_new")).cast(POINT).alias("point_new"),
         "icd9cm",
     )
-    next_audit = log.select(*AUDIT_LOG.fieldNames()).unionByName(audit_rows.drop("seq"))
-    return RateEditResult(audit_rows, rejected, next_rates, next_worksheet, next_audit)
+    return RateEditResult(chained, rejected, next_rates, next_worksheet, log)
 
 
 @dataclass

@@ -1,0 +1,10 @@
+-- Full-history report lines of the doctors stored as members of work group 3.
+SELECT l.vstdate, l.hn, l.icode, coalesce(n.name, l.icode) AS item_name, r.point, r.income,
+       coalesce(i.name, r.income) AS income_name, d.code AS doctor_code, d.name AS doctor_name
+FROM opitemrece l
+JOIN p4p_doctor_point r ON r.icode = l.icode
+LEFT JOIN nondrugitems n ON n.icode = l.icode
+LEFT JOIN income i ON i.income = r.income
+JOIN doctor d ON d.code = l.doctor
+WHERE l.vstdate BETWEEN DATE '2023-10-01' AND DATE '2025-09-30'
+  AND d.code IN (SELECT doctor_code FROM p4p_work_group_doctor WHERE group_id = 3)

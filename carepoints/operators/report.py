@@ -116,6 +116,12 @@ def point_report(
     )
 
 
+def group_report(report: DataFrame, members: DataFrame, group_id: int) -> DataFrame:
+    """Report lines of the doctors stored as members of one work group (by exact doctor code)."""
+    codes = members.where(F.col("group_id") == F.lit(group_id)).select(F.col("doctor_code")).distinct()
+    return report.join(broadcast_if_small(codes), "doctor_code", "left_semi").select(*REPORT_COLUMNS)
+
+
 def report_total(report: DataFrame) -> DataFrame:
     """Line count (zero and NULL points included) and exact point total; empty input gives 0 and 0."""
     return report.agg(

@@ -46,6 +46,14 @@ def filtered_point_report(
     )
 
 
+def group_point_report(
+    spark: SparkSession, root: str, group_id: int = 3, date_from=HISTORY_FROM, date_to=HISTORY_TO
+) -> DataFrame:
+    """The point report of one work group's member doctors."""
+    t = Tables(spark, root)
+    return R.group_report(report_for(t, date_from, date_to), t.p4p_work_group_doctor, group_id)
+
+
 def report_total(spark: SparkSession, root: str, date_from=HISTORY_FROM, date_to=HISTORY_TO) -> DataFrame:
     return R.report_total(report_for(Tables(spark, root), date_from, date_to))
 

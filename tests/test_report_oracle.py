@@ -11,6 +11,7 @@ REPORT_QUERIES = {
     "doctor_point_report": P.doctor_point_report,
     "filtered_point_report": P.filtered_point_report,
     "report_total": P.report_total,
+    "group_point_report": P.group_point_report,
     "doctor_point_summary": P.doctor_point_summary,
     "month_to_date_report": P.month_to_date_report,
     "monthly_doctor_points": P.monthly_doctor_points,
