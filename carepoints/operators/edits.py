@@ -21,7 +21,7 @@ from carepoints.functions import expr as X
 from carepoints.functions.sizing import broadcast_if_small
 from carepoints.operators.ordering import carry_last, number_within
 from carepoints.operators.ratecard import next_id_base
-from carepoints.schemas import AUDIT_LOG, LOG_POINT, POINT, POINT_SUM, RATE_CARD, TS, WORKSHEET, WORKSHEET_LOG
+from carepoints.schemas import AUDIT_LOG, LOG_POINT, POINT, POINT_SUM, TS, WORKSHEET_LOG
 
 
 def edit_attribution(edits: DataFrame, default_name: str = C.SYSTEM_OFFICER) -> DataFrame:

@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from carepoints.functions import expr as X
 from carepoints.functions.sizing import broadcast_if_small
-from carepoints.schemas import POINT_SUM
 
 REPORT_COLUMNS = [
     "vstdate",

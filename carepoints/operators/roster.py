@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -102,8 +102,6 @@ def synced_doctor_table(doctor: DataFrame, sync: DataFrame) -> DataFrame:
 
 def top_department_tags(doctor: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` most frequent raw tag strings among doctors (NULL and '' left out)."""
-    from pyspark.sql import Window
-
     counts = doctor.where(F.col("hos_guid").isNotNull() & (F.col("hos_guid") != "")).groupBy("hos_guid").agg(
         F.count(F.lit(1)).alias("doctor_count")
     )

@@ -14,7 +14,6 @@ import datetime as dt
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carepoints.sources.tables import table_path
@@ -77,11 +76,3 @@ def manifest_tables(spark: SparkSession, target: str, version: str) -> list[str]
 def batch_version(batch_id: int) -> str:
     """Version name of a streaming micro-batch: zero-padded so versions sort in batch order."""
     return f"{batch_id:012d}"
-
-
-def table_literal(spark: SparkSession, rows: list[tuple], schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame(rows, schema)
-
-
-def with_version(df: DataFrame, version: str) -> DataFrame:
-    return df.withColumn("_version", F.lit(version))

@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-import datetime as dt
 from pathlib import Path
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from carepoints.plans import continuous as C
 from carepoints.plans import incremental as INC
-from carepoints.schemas import AUDIT_LOG, RATE_EDITS, SERVICE_LINES
 from carepoints.sources import ingest as ING
 from carepoints.sources.setup import check_tables
 from carepoints.sources.tables import Tables, read_table, table_path
@@ -36,7 +35,7 @@ def test_continuous_query_matches_sql(spark, sf001, name):
 
 def _split(spark, df, folder: str, parts: int, order: str) -> list[str]:
     """Write ``df`` as ``parts`` files in ``order``; returns the file folders in arrival order."""
-    ranked = df.withColumn("_part", F.ntile(parts).over(__import__("pyspark.sql", fromlist=["Window"]).Window.orderBy(order)))
+    ranked = df.withColumn("_part", F.ntile(parts).over(Window.orderBy(order)))
     paths = []
     for i in range(1, parts + 1):
         path = f"{folder}/part{i:03d}"
@@ -48,7 +47,7 @@ def _split(spark, df, folder: str, parts: int, order: str) -> list[str]:
 def _arrive(src: str, staged: list[str], into: str) -> None:
     """Move staged one-file folders into the watched folder, like an export landing."""
     Path(into).mkdir(parents=True, exist_ok=True)
-    for i, path in enumerate(staged):
+    for path in staged:
         for f in Path(path).glob("*.parquet"):
             f.rename(Path(into) / f"{Path(path).name}-{f.name}")
 
