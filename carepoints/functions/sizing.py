@@ -4,10 +4,17 @@ A dimension is broadcast only after a bounded count proves it small; beyond
 the bound the join is left to Spark (sort-merge, with AQE free to switch at
 runtime). The check reads at most ``max_rows + 1`` rows, so it stays cheap
 even when the table turns out to be large.
+
+Each answer is remembered for a few minutes per session and plan (by the
+plan's semantic hash), so a job that joins the same dimension several times
+checks it once. A stale answer can only change how a join is executed,
+never its result.
 """
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +22,10 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 200_000
 BROADCAST_ROWS_CONF = "carepoints.broadcast.maxRows"
 
+# Seconds a size answer is reused.
+_MEMO_SECONDS = 300.0
+_memo: dict[tuple, tuple[float, bool]] = {}
+
 
 def broadcast_limit(df: DataFrame) -> int:
     value = df.sparkSession.conf.get(BROADCAST_ROWS_CONF, None)
@@ -22,7 +33,16 @@ def broadcast_limit(df: DataFrame) -> int:
 
 
 def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    return df.limit(max_rows + 1).count() <= max_rows
+    key = (id(df.sparkSession), df.semanticHash(), max_rows)
+    now = time.monotonic()
+    hit = _memo.get(key)
+    if hit is not None and now - hit[0] < _MEMO_SECONDS:
+        return hit[1]
+    small = df.limit(max_rows + 1).count() <= max_rows
+    if len(_memo) > 10_000:
+        _memo.clear()
+    _memo[key] = (now, small)
+    return small
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
