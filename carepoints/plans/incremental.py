@@ -2,10 +2,13 @@
 
 A batch is the lines recorded in (record_from, record_to] (a line without a
 record time counts as recorded on its service date). Every service date
-the batch touches is recomputed in full from all lines known for that date
-and written with dynamic partition overwrite, so only those ``vstdate``
-partitions of the table change. Recomputing instead of adding makes a rerun
-of any batch, in any order, harmless, and a late line simply updates its day.
+the batch touches is recomputed in full from all lines known for that date,
+and only those days' rows are written, as one published version of the
+table partitioned by ``vstdate``. The table's content is, for each date,
+the rows of the newest version holding that date: an upsert by day, merged
+on read, that never rewrites or deletes earlier files. Recomputing instead
+of adding makes a rerun of any batch harmless (its version is already
+committed), and a late line simply updates its day.
 """
 
 from __future__ import annotations
@@ -19,6 +22,8 @@ from pyspark.sql import types as T
 from carepoints.functions import expr as X
 from carepoints.functions.sizing import broadcast_if_small
 from carepoints.schemas import POINT_SUM, TS
+from carepoints.sources.publish import publish, version_roots
+from carepoints.sources.tables import table_path
 
 DAILY_UPSERT_SCHEMA = T.StructType(
     [
@@ -46,6 +51,11 @@ def daily_rows(lines: DataFrame, rates: DataFrame) -> DataFrame:
     )
 
 
+def batch_name(record_to: dt.datetime) -> str:
+    """Version name of the batch ending at ``record_to``; later batches sort later."""
+    return record_to.strftime("%Y%m%d%H%M%S%f")
+
+
 def upsert_daily_points(
     spark: SparkSession, lines: DataFrame, rates: DataFrame, target: str, record_from, record_to
 ) -> int:
@@ -58,19 +68,25 @@ def upsert_daily_points(
     known = lines.where(F.col("vstdate").isin(touched))
     # One row per (day, doctor): small, so one file per touched day is cheap to arrange.
     rows = daily_rows(known, rates).select(*DAILY_UPSERT_SCHEMA.fieldNames()).repartition("vstdate")
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("vstdate")
-        .parquet(target)
-    )
+    publish({"daily_points": rows}, target, batch_name(record_to), partition_by={"daily_points": ["vstdate"]})
     return len(touched)
 
 
 def read_daily_points(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.schema(DAILY_UPSERT_SCHEMA).parquet(target).select(
-        "vstdate", "doctor", "line_count", "total_point", "last_recorded"
-    )
+    """The current table: for each service date, the rows of the newest version holding it."""
+    roots = version_roots(spark, target)
+    columns = ["vstdate", "doctor", "line_count", "total_point", "last_recorded"]
+    if not roots:
+        return spark.createDataFrame([], DAILY_UPSERT_SCHEMA).select(*columns)
+    frames = [
+        spark.read.schema(DAILY_UPSERT_SCHEMA).parquet(table_path(root, "daily_points")).withColumn("_version", F.lit(v))
+        for v, root in sorted(roots.items())
+    ]
+    allrows = frames[0]
+    for frame in frames[1:]:
+        allrows = allrows.unionByName(frame)
+    newest = allrows.groupBy("vstdate").agg(F.max("_version").alias("_version"))
+    return allrows.join(newest, ["vstdate", "_version"], "left_semi").select(*columns)
 
 
 def monthly_batches(first: dt.datetime, last: dt.datetime, months: int = 3) -> list[tuple[dt.datetime, dt.datetime]]:

@@ -39,7 +39,7 @@ def published_tables(spark: SparkSession, root: str, target: str, before: str |
     if version is None:
         return base
     names = [n for n in manifest_tables(spark, target, version) if n in TABLES]
-    layer = Tables(spark, version_root(target, version))
+    layer = Tables(spark, version_root(spark, target, version))
     return base.override(**{name: layer.get(name) for name in names})
 
 

@@ -25,13 +25,13 @@ RATE_EXPORT_COLUMNS = ["row_no", "icode", "item_name", "income", "income_name",
 
 
 def export_rate_card(rows: DataFrame, path: str) -> DataFrame:
-    """Write the rate-card export rows as exactly one CSV file under ``path`` and read it back.
+    """Write the rate-card export rows as exactly one CSV file in the new folder ``path`` and read it back.
 
     The export of a rate card is bounded by the catalog, so one task writes
     the single file; rows are written in ``row_no`` order.
     """
     spark = rows.sparkSession
-    rows.select(*RATE_EXPORT_COLUMNS).orderBy("row_no").coalesce(1).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    rows.select(*RATE_EXPORT_COLUMNS).orderBy("row_no").coalesce(1).write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
     schema = "row_no int, icode string, item_name string, income string, income_name string, point decimal(15,3), istatus string, update_datetime timestamp_ntz"
     return (
         spark.read.options(**CSV_OPTIONS)
@@ -87,7 +87,7 @@ def statement_file_rows(statements: DataFrame, names: DataFrame, date_from, date
 
 
 def export_statements(file_rows: DataFrame, path: str) -> bool:
-    """Write one folder per sheet name under ``path``; nothing is written when there are no rows.
+    """Write one folder per sheet name under the new folder ``path``; nothing is written when there are no rows.
 
     Rows are range-partitioned on (sheet, order) so a doctor with many lines
     is written by several tasks; within a folder, part files in name order
@@ -96,5 +96,5 @@ def export_statements(file_rows: DataFrame, path: str) -> bool:
     if file_rows.isEmpty():
         return False
     ordered = file_rows.repartitionByRange("sheet_name", "_order").sortWithinPartitions("sheet_name", "_order")
-    ordered.drop("_order").write.mode("overwrite").options(**CSV_OPTIONS).partitionBy("sheet_name").csv(path)
+    ordered.drop("_order").write.mode("errorifexists").options(**CSV_OPTIONS).partitionBy("sheet_name").csv(path)
     return True

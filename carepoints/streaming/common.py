@@ -21,7 +21,7 @@ def read_latest(spark: SparkSession, target: str, name: str, schema: T.StructTyp
     if version is None:
         return None
     try:
-        return spark.read.schema(schema).parquet(table_path(version_root(target, version), name))
+        return spark.read.schema(schema).parquet(table_path(version_root(spark, target, version), name))
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
             return None

@@ -18,25 +18,25 @@ from pyspark.sql.streaming import StreamingQuery
 
 from carepoints.operators.edits import apply_rate_edits
 from carepoints.schemas import AUDIT_LOG, RATE_CARD, RATE_EDITS, WORKSHEET
-from carepoints.sources.publish import batch_version, committed_versions, is_committed, publish, version_root
+from carepoints.sources.publish import batch_version, is_committed, publish, version_roots
 from carepoints.sources.tables import Tables, table_path
 
 _REJECT_SCHEMA = "seq bigint, icode string, reason string"
 
 
-def _read(spark: SparkSession, target: str, version: str, name: str, schema) -> DataFrame:
-    return spark.read.schema(schema).parquet(table_path(version_root(target, version), name))
+def _read(spark: SparkSession, root: str, name: str, schema) -> DataFrame:
+    return spark.read.schema(schema).parquet(table_path(root, name))
 
 
 def current_state(spark: SparkSession, base: Tables, target: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(rate card, worksheet, audit log) after every committed batch under ``target``."""
-    versions = committed_versions(spark, target)
-    if not versions:
+    roots = version_roots(spark, target)
+    if not roots:
         return base.p4p_doctor_point, base.tmp_p4p_point, base.p4p_point_log
-    last = versions[-1]
-    rates = _read(spark, target, last, "p4p_doctor_point", RATE_CARD)
-    sheet = _read(spark, target, last, "tmp_p4p_point", WORKSHEET)
-    deltas = [_read(spark, target, v, "audit_rows", AUDIT_LOG) for v in versions]
+    last = roots[max(roots)]
+    rates = _read(spark, last, "p4p_doctor_point", RATE_CARD)
+    sheet = _read(spark, last, "tmp_p4p_point", WORKSHEET)
+    deltas = [_read(spark, roots[v], "audit_rows", AUDIT_LOG) for v in sorted(roots)]
     log = reduce(DataFrame.unionByName, deltas, base.p4p_point_log.select(*AUDIT_LOG.fieldNames()))
     return rates, sheet, log
 
@@ -85,8 +85,8 @@ def streamed_rate_card(spark: SparkSession, base: Tables, target: str) -> DataFr
 
 
 def streamed_rejections(spark: SparkSession, target: str) -> DataFrame:
-    versions = committed_versions(spark, target)
-    frames = [_read(spark, target, v, "rejected", _REJECT_SCHEMA) for v in versions]
+    roots = version_roots(spark, target)
+    frames = [_read(spark, roots[v], "rejected", _REJECT_SCHEMA) for v in sorted(roots)]
     if not frames:
         return spark.createDataFrame([], _REJECT_SCHEMA)
     return reduce(DataFrame.unionByName, frames).select("seq", "icode", F.col("reason"))

@@ -136,16 +136,20 @@ def test_ingest_rerun_loads_no_file_twice(spark, odd, scratch):
 
 
 def test_table_setup_creates_and_widens(spark, sf001, scratch):
-    src = f"{scratch}/src"
+    root = f"{scratch}/root"
     rates = read_table(spark, sf001, "p4p_doctor_point").drop("begin_date", "finish_date")
-    rates.write.parquet(table_path(src, "p4p_doctor_point"))
-    report = {(r.table_name, r.column_name): r.status for r in check_tables(spark, src, f"{scratch}/next").collect()}
+    rates.write.parquet(table_path(root, "p4p_doctor_point"))
+    before = {f.name: f.dataType for f in spark.read.parquet(table_path(root, "p4p_doctor_point")).schema.fields}
+    report = {(r.table_name, r.column_name): r.status for r in check_tables(spark, root).collect()}
     assert report[("p4p_doctor_point", "begin_date")] == "added"
     assert report[("p4p_doctor_point", "icode")] == "exists"
     assert report[("tmp_p4p_point", "icode")] == "created"
     assert report[("p4p_point_log", "officer_name")] == "created"
-    widened = spark.read.parquet(table_path(f"{scratch}/next", "p4p_doctor_point"))
+    widened = spark.read.option("mergeSchema", "true").parquet(table_path(root, "p4p_doctor_point"))
     assert widened.count() == rates.count()
     assert widened.where(F.col("begin_date").isNotNull()).count() == 0
-    again = check_tables(spark, f"{scratch}/next", f"{scratch}/next2").collect()
+    assert all(widened.schema[name].dataType == dtype for name, dtype in before.items())
+    assert norm_rows(widened.select(*rates.columns).collect()) == norm_rows(rates.collect())
+    assert spark.read.parquet(table_path(root, "tmp_p4p_point")).count() == 0
+    again = check_tables(spark, root).collect()
     assert {r.status for r in again} == {"exists"}
