@@ -52,7 +52,9 @@ def rate_card_total(rates: DataFrame, income_code: str | None = None) -> DataFra
 
 def rate_card_export_rows(rates: DataFrame, catalog: DataFrame, income: DataFrame) -> DataFrame:
     """The export's rows: numbered by income, icode, id and point (NULL last), NULL points as 0."""
-    listing = rate_card_listing(rates, catalog, income)
+    listing = rate_card_listing(rates, catalog, income).select(
+        "p4p_items_point_id", "icode", "item_name", "income", "income_name", "point", "istatus", "update_datetime"
+    )
     numbered = number_within(
         listing,
         [],

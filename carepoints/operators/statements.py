@@ -92,7 +92,10 @@ def statement_rows(report: DataFrame) -> DataFrame:
     (vstdate, hn, icode, point NULL first, income_name). Missing text shows
     as '-', a NULL point as 0, and dates in the Thai Buddhist era.
     """
-    lines = with_doctor_group(nonzero_lines(report))
+    # Only the columns a statement shows: the numbering materializes its input.
+    lines = with_doctor_group(nonzero_lines(report)).select(
+        "doctor_key", "vstdate", "hn", "icode", "item_name", "point", "income", "income_name"
+    )
     numbered = number_within(
         lines,
         ["doctor_key"],

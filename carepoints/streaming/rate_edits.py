@@ -4,8 +4,10 @@ Each micro-batch is applied with the batch rules of
 :func:`carepoints.operators.edits.apply_rate_edits` to the state left by the
 previous batch, so edits of one item split across micro-batches chain
 correctly. A micro-batch publishes the next rate card and worksheet (both
-bounded by the catalog) and only its own new audit rows; the full audit log
-is the stored log plus the audit rows of every committed batch.
+bounded by the catalog), only its own new audit rows, and the largest audit
+id so far; so a batch reads state of a fixed size however long the stream
+has run. The full audit log is the stored log plus the audit rows of every
+committed batch.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ from carepoints.sources.publish import batch_version, is_committed, publish, ver
 from carepoints.sources.tables import Tables, table_path
 
 _REJECT_SCHEMA = "seq bigint, icode string, reason string"
+_LOG_STATE_SCHEMA = "p4p_point_log_id bigint"
 
 
 def _read(spark: SparkSession, root: str, name: str, schema) -> DataFrame:
@@ -41,19 +44,38 @@ def current_state(spark: SparkSession, base: Tables, target: str) -> tuple[DataF
     return rates, sheet, log
 
 
+def _working_state(spark: SparkSession, base: Tables, target: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(rate card, worksheet, largest audit id as a one-row log) left by the last committed batch."""
+    roots = version_roots(spark, target)
+    if not roots:
+        top = base.p4p_point_log.agg(F.max("p4p_point_log_id").alias("p4p_point_log_id"))
+        return base.p4p_doctor_point, base.tmp_p4p_point, top
+    last = roots[max(roots)]
+    return (
+        _read(spark, last, "p4p_doctor_point", RATE_CARD),
+        _read(spark, last, "tmp_p4p_point", WORKSHEET),
+        _read(spark, last, "log_state", _LOG_STATE_SCHEMA),
+    )
+
+
 def edit_sink(base: Tables, target: str):
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         version = batch_version(batch_id)
         if is_committed(spark, target, version):
             return
-        rates, sheet, log = current_state(spark, base, target)
-        result = apply_rate_edits(batch, rates, sheet, log)
+        rates, sheet, top = _working_state(spark, base, target)
+        result = apply_rate_edits(batch, rates, sheet, top)
+        audit = result.audit_rows.drop("seq").checkpoint(eager=True)
+        new_top = top.select("p4p_point_log_id").unionByName(audit.select("p4p_point_log_id")).agg(
+            F.max("p4p_point_log_id").alias("p4p_point_log_id")
+        )
         publish(
             {
                 "p4p_doctor_point": result.next_rates,
                 "tmp_p4p_point": result.next_worksheet,
-                "audit_rows": result.audit_rows.drop("seq"),
+                "audit_rows": audit,
+                "log_state": new_top,
                 "rejected": result.rejected,
             },
             target,
@@ -80,7 +102,7 @@ def start_rate_edit_stream(
 
 
 def streamed_rate_card(spark: SparkSession, base: Tables, target: str) -> DataFrame:
-    rates, _, _ = current_state(spark, base, target)
+    rates, _, _ = _working_state(spark, base, target)
     return rates
 
 

@@ -206,3 +206,46 @@ def test_sheet_names(spark):
 def test_thai_date_keeps_leap_day(spark):
     row = spark.range(1).select(X.thai_date(F.lit(dt.date(2024, 2, 29))).alias("t")).first()
     assert row.t == "29/02/2567"
+
+
+def test_officer_attribution(spark):
+    officers = spark.createDataFrame([(7, "nok", "Nok", "Y"), (8, "old", "Old", "N")], S.OFFICER)
+    changes = spark.createDataFrame([(1, 7, None), (2, 8, "Caller"), (3, None, None), (4, 99, None)], "seq long, officer_id int, officer_name string")
+    got = {r.seq: (r.officer_id, r.officer_name) for r in E.attribute_to_officers(changes, officers, "admin").collect()}
+    assert got == {1: (7, "Nok"), 2: (None, "Caller"), 3: (None, "admin"), 4: (None, "admin")}
+
+
+def test_worksheet_total_over_first_rows(spark):
+    rows = [("L", f"I{i:02d}", "m", Decimal(1), None, Decimal(i), None) for i in range(10)]
+    sheet = spark.createDataFrame(rows, S.WORKSHEET)
+    whole = RC.worksheet_total(sheet).first()
+    first3 = RC.worksheet_total(sheet, limit=3).first()
+    assert (whole.row_count, whole.total_point_new) == (10, Decimal("45.000"))
+    assert (first3.row_count, first3.total_point_new) == (3, Decimal("24.000"))
+
+
+def test_create_groups_first_repeated_member_wins(spark):
+    groups = spark.createDataFrame([(5, "G", None, NOW)], S.WORK_GROUP)
+    members = spark.createDataFrame([(40, 5, "D1", "x")], S.WORK_GROUP_MEMBER)
+    batch = spark.createDataFrame(
+        [(1, "New", "", [("D2", "first"), ("D3", "c"), ("D2", "second")]), (2, "Empty", "note", [])],
+        "batch_no long, name string, note string, doctors array<struct<code:string,name:string>>",
+    )
+    created, _, next_members = RO.create_work_groups(groups, members, batch, NOW)
+    got = {r.id: (r.name, r.note, r.member_count) for r in created.collect()}
+    assert got == {6: ("New", None, 2), 7: ("Empty", "note", 0)}
+    new = {(r.id, r.group_id, r.doctor_code, r.doctor_name) for r in next_members.where("id > 40").collect()}
+    assert new == {(41, 6, "D2", "first"), (42, 6, "D3", "c")}
+
+
+def test_update_groups_rename_clears_note_and_lists_replace(spark):
+    groups = spark.createDataFrame([(1, "A", "keep", NOW), (2, "B", "old", NOW)], S.WORK_GROUP)
+    members = spark.createDataFrame([(10, 1, "D1", "x"), (11, 2, "D2", "y")], S.WORK_GROUP_MEMBER)
+    changes = spark.createDataFrame(
+        [(1, 1, None, None, []), (2, 2, "B2", None, None), (3, 9, "Z", None, [("D9", "z")])],
+        "seq long, id int, name string, note string, doctors array<struct<code:string,name:string>>",
+    )
+    result, _, next_members = RO.update_work_groups(groups, members, changes)
+    got = {r.id: (r.name, r.note, r.member_count) for r in result.collect()}
+    assert got == {1: ("A", "keep", 0), 2: ("B2", None, 1)}
+    assert {r.doctor_code for r in next_members.collect()} == {"D2"}
