@@ -341,13 +341,16 @@ def rate_card_as_of(rates: DataFrame, log: DataFrame, as_of: dt.datetime) -> Dat
 def rescore_impact(
     lines: DataFrame, doctor: DataFrame, rates_before: DataFrame, rates_after: DataFrame, date_from, date_to
 ) -> DataFrame:
-    """Per doctor_code of the report: points before and after a rate change, and the delta.
+    """Per doctor_code with lines on items rated on either card: points before and after, and the delta.
 
     Lines are counted once per (doctor, item); each side's points are the
-    counts times the item's summed rate points, so the fact table is scanned
-    and shuffled once for both rate cards.
+    counts times the item's summed rate points (0 where that card has no
+    rate for the item), so the fact table is scanned and shuffled once for
+    both rate cards.
     """
-    rated = broadcast_if_small(rates_before.where(F.col("icode").isNotNull()).select("icode").distinct())
+    rated = broadcast_if_small(
+        rates_before.select("icode").unionByName(rates_after.select("icode")).where(F.col("icode").isNotNull()).distinct()
+    )
     period = lines.where(F.col("vstdate").between(F.lit(date_from).cast("date"), F.lit(date_to).cast("date")))
     per_item_lines = (
         period.select("icode", "doctor").join(rated, "icode", "left_semi").groupBy("doctor", "icode").agg(
@@ -362,9 +365,11 @@ def rescore_impact(
 
     doctors = broadcast_if_small(doctor.select(F.col("code").alias("doctor"), F.col("code").alias("doctor_code")))
     joined = (
-        per_item_lines.join(broadcast_if_small(sums(rates_before, "before")), "icode")
-        .join(broadcast_if_small(sums(rates_after, "after")), "icode")
+        per_item_lines.join(broadcast_if_small(sums(rates_before, "before")), "icode", "left")
+        .join(broadcast_if_small(sums(rates_after, "after")), "icode", "left")
         .join(doctors, "doctor", "left")
+        .withColumn("before", F.coalesce("before", F.lit(0)))
+        .withColumn("after", F.coalesce("after", F.lit(0)))
     )
     per_doctor = joined.groupBy("doctor_code").agg(
         X.sum_or_zero(F.col("n") * F.col("before")).alias("points_before"),

@@ -49,6 +49,23 @@ def rate_card_as_of(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF)
     return E.rate_card_as_of(t.p4p_doctor_point, t.p4p_point_log, as_of)
 
 
+def as_of_rescore(
+    spark: SparkSession,
+    root: str,
+    as_of: dt.datetime = AS_OF,
+    date_from: str = "2024-10-01",
+    date_to: str = "2024-12-31",
+) -> DataFrame:
+    """Per doctor: a past period's points under the rate card as it stood at ``as_of`` and under today's.
+
+    ``points_before`` uses the rebuilt card, ``points_after`` the current one, and ``delta`` how much later
+    edits changed that period's pay.
+    """
+    t = Tables(spark, root)
+    then = E.rate_card_as_of(t.p4p_doctor_point, t.p4p_point_log, as_of).drop("as_of_source")
+    return E.rescore_impact(t.opitemrece, t.doctor, then, t.p4p_doctor_point, date_from, date_to)
+
+
 def edit_rescore_impact(spark: SparkSession, root: str) -> DataFrame:
     """Per doctor: report points on the stored rate card and after applying every stored edit."""
     t = Tables(spark, root)

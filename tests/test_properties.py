@@ -240,3 +240,26 @@ def test_rate_card_as_of_rules(spark):
     )
     got = {r.icode: (r.point, r.as_of_source) for r in E.rate_card_as_of(rates, log, t1).collect()}
     assert got == {"A": (Decimal("1.000"), "log_before"), "B": (Decimal("6.000"), "log_after"), "Q": (Decimal("1.000"), "current")}
+
+
+def test_as_of_rescore_matches_brute_force(spark, sf001):
+    from carepoints.plans import edits as PE
+
+    got = {r.doctor_code: (r.points_before, r.points_after, r.delta) for r in PE.as_of_rescore(spark, sf001).collect()}
+    t = Tables(spark, sf001)
+    then = {}
+    for r in E.rate_card_as_of(t.p4p_doctor_point, t.p4p_point_log, PE.AS_OF).collect():
+        then.setdefault(r.icode, []).append(r.point or Decimal(0))
+    now = {}
+    for r in t.p4p_doctor_point.collect():
+        if r.icode is not None:
+            now.setdefault(r.icode, []).append(r.point or Decimal(0))
+    codes = {r.code for r in t.doctor.collect()}
+    want: dict = {}
+    for r in t.opitemrece.where("vstdate between date'2024-10-01' and date'2024-12-31'").collect():
+        if r.icode not in now:
+            continue
+        doc = r.doctor if r.doctor in codes else None
+        before, after = want.get(doc, (Decimal(0), Decimal(0)))
+        want[doc] = (before + sum(then.get(r.icode, [])), after + sum(now[r.icode]))
+    assert got == {k: (b, a, a - b) for k, (b, a) in want.items()}
