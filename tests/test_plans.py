@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import re
 
+import pytest
+
+from carepoints.operators.ordering import SMALL_ROWS_CONF
 from carepoints.plans import edits as E
 from carepoints.plans import people as PP
 from carepoints.plans import reports as P
@@ -41,7 +44,15 @@ def test_summaries_use_hash_aggregation(spark, sf001):
             assert "keys=[doctor_key" in line.replace("key=[", "keys=[") and "max_by(group_name" in line
 
 
-def test_statements_never_window_over_one_doctor(spark, sf001):
+@pytest.fixture()
+def large_input_plans(spark):
+    """Plan every ordered step as for inputs too large for one task."""
+    spark.conf.set(SMALL_ROWS_CONF, "0")
+    yield
+    spark.conf.unset(SMALL_ROWS_CONF)
+
+
+def test_statements_never_window_over_one_doctor(spark, sf001, large_input_plans):
     plan = plan_text(P.doctor_statements(spark, sf001))
     windows = re.findall(r"Window \[row_number\(\) windowspecdefinition\(([^,]*),", plan)
     assert windows and all("_range_part" in w for w in windows)
@@ -53,7 +64,7 @@ def test_rankings_limit_before_the_shuffle(spark, sf001):
     assert "WindowGroupLimit" in plan
 
 
-def test_edit_chain_is_split_by_range(spark, sf001):
+def test_edit_chain_is_split_by_range(spark, sf001, large_input_plans):
     plan = plan_text(E.worksheet_after_rate_edits(spark, sf001))
     assert "_range_part" in plan
     assert not re.search(r"windowspecdefinition\(icode#\d+, seq", plan)

@@ -26,6 +26,18 @@ from tests.oracle import duck_connect, norm_rows
 
 
 def test_numbering_and_carry_split_hot_key(spark):
+    spark.conf.set(O.SMALL_ROWS_CONF, "0")
+    try:
+        _check_split_helpers(spark)
+    finally:
+        spark.conf.unset(O.SMALL_ROWS_CONF)
+
+
+def test_small_inputs_take_the_plain_window(spark):
+    _check_split_helpers(spark)
+
+
+def _check_split_helpers(spark):
     rows = [("hot" if i % 3 == 0 else (f"k{i % 40}" if i % 7 else None), i, i if i % 4 == 0 else None) for i in range(6000)]
     df = spark.createDataFrame(rows, "k string, seq long, v long")
     got = O.number_within(df, ["k"], [F.col("seq").asc()], "rn", partitions=16)

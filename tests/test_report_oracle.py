@@ -47,3 +47,16 @@ def test_statements_carry_unique_names(spark, sf001):
     rows = P.doctor_statements(spark, sf001)
     names = rows.select("doctor_key", "sheet_name").distinct()
     assert names.count() == names.select("doctor_key").distinct().count() == names.select("sheet_name").distinct().count()
+
+
+def test_statement_rows_split_path_match_sql(spark, sf001):
+    from carepoints.operators import statements as ST
+    from carepoints.operators.ordering import SMALL_ROWS_CONF
+    from carepoints.sources.tables import Tables
+
+    spark.conf.set(SMALL_ROWS_CONF, "0")
+    try:
+        report = P.report_for(Tables(spark, sf001))
+        assert_matches_sql(ST.statement_rows(report), sf001, sql_text("statement_rows"))
+    finally:
+        spark.conf.unset(SMALL_ROWS_CONF)
