@@ -14,7 +14,7 @@ per-partition work and the summary read that one copy. The checkpoint also
 cuts the lineage, so a lost executor cannot make the two disagree.
 
 Inputs proven small by a bounded count (at most ``carepoints.ordering.smallRows``
-rows, default 50,000) skip all this: a plain window over them gives the same
+rows, default 1,000,000 - about a task's worth) skip all this: a plain window over them gives the same
 result, and no group of such an input can be large.
 """
 
@@ -32,7 +32,7 @@ _PART = "_range_part"
 _GROUP = "_group_key"
 
 SMALL_ROWS_CONF = "carepoints.ordering.smallRows"
-DEFAULT_SMALL_ROWS = 50_000
+DEFAULT_SMALL_ROWS = 1_000_000
 
 
 def _is_small(df: DataFrame) -> bool:
