@@ -23,24 +23,26 @@ from carepoints.operators import statements as ST
 from carepoints.functions.sizing import broadcast_if_small
 from carepoints.schemas import TABLES
 from carepoints.sources import export as EX
-from carepoints.sources.publish import committed_versions, manifest_tables, publish, version_root
+from carepoints.sources.publish import publish, version_tables
 from carepoints.sources.tables import Tables
 
 
 def published_tables(spark: SparkSession, root: str, target: str, before: str | None = None) -> Tables:
-    """Tables under ``root`` with those of the latest committed version under ``target`` laid over them.
+    """Tables under ``root``, each replaced by its copy in the newest committed version under ``target``
+    that holds it.
 
     With ``before``, only versions older than it count: a job writing version
     V reads the state V replaces, so rerunning V gives the same result.
     """
     base = Tables(spark, root)
-    older = [v for v in committed_versions(spark, target) if before is None or v < before]
-    version = older[-1] if older else None
-    if version is None:
-        return base
-    names = [n for n in manifest_tables(spark, target, version) if n in TABLES]
-    layer = Tables(spark, version_root(spark, target, version))
-    return base.override(**{name: layer.get(name) for name in names})
+    versions = {v: entry for v, entry in version_tables(spark, target).items() if before is None or v < before}
+    newest: dict[str, str] = {}
+    for version in sorted(versions):
+        for name in versions[version][1]:
+            if name in TABLES:
+                newest[name] = versions[version][0]
+    frames = {name: Tables(spark, folder).get(name) for name, folder in newest.items()}
+    return base.override(**frames) if frames else base
 
 
 def run_catalog_import(

@@ -81,6 +81,11 @@ def version_roots(spark: SparkSession, target: str) -> dict[str, str]:
     return {v: r["root"] for v, r in _chosen(_manifests(spark, target)).items()}
 
 
+def version_tables(spark: SparkSession, target: str) -> dict[str, tuple[str, list[str]]]:
+    """Every committed version with its folder and the tables it holds, from one read of the manifests."""
+    return {v: (r["root"], sorted(r["tables"] or [])) for v, r in _chosen(_manifests(spark, target)).items()}
+
+
 def manifest_tables(spark: SparkSession, target: str, version: str) -> list[str]:
     chosen = _chosen(_manifests(spark, target, version))
     return sorted(chosen[version]["tables"] or []) if version in chosen else []

@@ -133,3 +133,32 @@ def test_jdbc_round_trip(spark):
     )
     assert back.rdd.getNumPartitions() == 2
     assert norm_rows(back.select(*rates.columns).collect()) == norm_rows(rates.collect())
+
+
+def test_patient_and_group_jobs_publish_next_tables(spark, scratch):
+    root = f"{scratch}/root"
+    # Made-up patients for the test.
+    store = spark.createDataFrame(
+        [("H1", "C1", "", "Ann", "Lee", None, "F", NOW, NOW), ("H2", "C2", "", "Bo", "Kim", None, "M", NOW, NOW)], S.PATIENT
+    )
+    store.write.parquet(table_path(root, "patient"))
+    FX.doctors(spark).write.parquet(table_path(root, "doctor"))
+    spark.createDataFrame([(1, "G", None, NOW)], S.WORK_GROUP).write.parquet(table_path(root, "p4p_work_group"))
+    spark.createDataFrame([(9, 1, "D1", "x")], S.WORK_GROUP_MEMBER).write.parquet(table_path(root, "p4p_work_group_doctor"))
+    target = f"{scratch}/out"
+    batch = spark.createDataFrame(
+        [(1, "H3", "C3", None, "Cy", "Park", None, None, None, None), (2, "H1", "C9", None, "X", "Y", None, None, None, None)],
+        "seq long, " + ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in S.PATIENT.fields),
+    )
+    accepted = J.run_patient_registration(spark, root, target, "0001", batch, NOW)
+    assert [r.hn for r in accepted.collect()] == ["H3"]
+    t = J.published_tables(spark, root, target)
+    assert sorted(r.hn for r in t.patient.collect()) == ["H1", "H2", "H3"]
+    keys = spark.createDataFrame([("H2",), ("NOPE",)], "hn string")
+    report = {r.hn: r.deleted for r in J.run_patient_delete(spark, root, target, "0002", keys).collect()}
+    assert report == {"H2": True, "NOPE": False}
+    assert sorted(r.hn for r in J.published_tables(spark, root, target).patient.collect()) == ["H1", "H3"]
+    J.run_work_group_delete(spark, root, target, "0003", [1])
+    t = J.published_tables(spark, root, target)
+    assert t.p4p_work_group.count() == 0 and t.p4p_work_group_doctor.count() == 0
+    assert sorted(r.hn for r in t.patient.collect()) == ["H1", "H3"]
