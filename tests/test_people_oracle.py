@@ -33,6 +33,8 @@ QUERIES = {
         "orphan_service_lines",
         "late_service_lines",
         "repeated_service_lines",
+        "latest_operations",
+        "active_departments",
     ]
 }
 
@@ -43,7 +45,15 @@ def test_query_matches_sql(spark, sf001, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["department_assignment", "doctor_department_sync", "orphan_service_lines", "latest_visits", "duplicate_cid_patients"]
+    "name",
+    [
+        "department_assignment",
+        "doctor_department_sync",
+        "orphan_service_lines",
+        "latest_visits",
+        "latest_operations",
+        "duplicate_cid_patients",
+    ],
 )
 def test_query_on_odd_rows(spark, odd, name):
     assert_matches_sql(QUERIES[name](spark, odd), odd, sql_text(name))
