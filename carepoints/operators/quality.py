@@ -83,34 +83,44 @@ def orphan_service_lines(
 ) -> DataFrame:
     """Line counts per problem: null_doctor, unknown_doctor, unknown_item, unrated_item, unknown_patient, bad_qty.
 
-    One pass over the lines: each reference is flagged by a left join to the
-    distinct keys of its dimension (the patient keys, which grow with the
-    data, take a shuffle join; the others are broadcast after a size check).
+    One pass over the lines: doctor, item and rate references are flagged by
+    broadcast joins to their (size-checked) key sets, and the flags are summed
+    per patient number with partial aggregation. Only those per-patient rows,
+    not the lines, are shuffled to meet the patient table, which grows with
+    the data.
     """
     doctors = broadcast_if_small(doctor.select(F.col("code").alias("doctor"), F.lit(True).alias("_doc")).distinct())
     items = broadcast_if_small(catalog.select("icode", F.lit(True).alias("_item")).distinct())
     rated = broadcast_if_small(rates.where(F.col("icode").isNotNull()).select("icode", F.lit(True).alias("_rate")).distinct())
-    patients = patient.select("hn", F.lit(True).alias("_pat")).distinct()
     flagged = (
         lines.select("hn", "icode", "doctor", "qty")
         .join(doctors, "doctor", "left")
         .join(items, "icode", "left")
         .join(rated, "icode", "left")
-        .join(patients, "hn", "left")
     )
 
     def count_if(cond):
         return F.count(F.when(cond, F.lit(1)))
 
-    totals = flagged.agg(
+    per_patient = flagged.groupBy("hn").agg(
+        F.count(F.lit(1)).alias("lines"),
         count_if(F.col("doctor").isNull()).alias("null_doctor"),
         count_if(F.col("doctor").isNotNull() & F.col("_doc").isNull()).alias("unknown_doctor"),
         count_if(F.col("_item").isNull()).alias("unknown_item"),
         count_if(F.col("_rate").isNull()).alias("unrated_item"),
-        count_if(F.col("_pat").isNull()).alias("unknown_patient"),
         count_if(F.col("qty").isNull() | (F.col("qty") <= 0)).alias("bad_qty"),
     )
+    known = patient.select("hn", F.lit(True).alias("_pat")).distinct()
+    checked = per_patient.join(known, "hn", "left")
     reasons = ["null_doctor", "unknown_doctor", "unknown_item", "unrated_item", "unknown_patient", "bad_qty"]
+    totals = checked.agg(
+        *[
+            F.coalesce(F.sum(F.when(F.col("_pat").isNull(), F.col("lines")).otherwise(0)), F.lit(0)).cast("bigint").alias(r)
+            if r == "unknown_patient"
+            else F.coalesce(F.sum(r), F.lit(0)).cast("bigint").alias(r)
+            for r in reasons
+        ]
+    )
     return totals.unpivot([], reasons, "reason", "line_count")
 
 
