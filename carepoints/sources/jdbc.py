@@ -10,6 +10,7 @@ when they need all-or-nothing results.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -46,3 +47,60 @@ def write_jdbc(df: DataFrame, url: str, table: str, mode: str = "append", proper
     for key, value in (properties or {}).items():
         writer = writer.option(key, value)
     writer.mode(mode).save()
+
+
+class JdbcTables:
+    """The same lazy table bundle as :class:`carepoints.sources.tables.Tables`, read from a database.
+
+    ``partitioning`` maps a table name to ``(column, lower, upper, partitions)``
+    for a parallel range scan (for example service lines on a numeric id or
+    date key). Columns are cast to the declared schema; table names are
+    upper-cased when ``upper_case`` is set, as some databases store them.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        url: str,
+        properties: dict[str, str] | None = None,
+        partitioning: dict[str, tuple[str, object, object, int]] | None = None,
+        upper_case: bool = False,
+    ):
+        self.spark = spark
+        self.url = url
+        self.properties = properties or {}
+        self.partitioning = partitioning or {}
+        self.upper_case = upper_case
+        self._cache: dict[str, DataFrame] = {}
+
+    def get(self, name: str) -> DataFrame:
+        from carepoints.schemas import TABLES
+
+        if name not in self._cache:
+            schema = TABLES[name]
+            column, lower, upper, parts = self.partitioning.get(name, (None, None, None, None))
+            df = read_jdbc(
+                self.spark,
+                self.url,
+                name.upper() if self.upper_case else name,
+                self.properties,
+                partition_column=column,
+                lower_bound=lower,
+                upper_bound=upper,
+                num_partitions=parts,
+            )
+            by_lower = {c.lower(): c for c in df.columns}
+            self._cache[name] = df.select(
+                *[
+                    (df[by_lower[f.name]].cast(f.dataType) if f.name in by_lower else F.lit(None).cast(f.dataType)).alias(f.name)
+                    for f in schema.fields
+                ]
+            )
+        return self._cache[name]
+
+    def __getattr__(self, name: str) -> DataFrame:
+        from carepoints.schemas import TABLES
+
+        if name.startswith("_") or name not in TABLES:
+            raise AttributeError(name)
+        return self.get(name)

@@ -162,3 +162,25 @@ def test_patient_and_group_jobs_publish_next_tables(spark, scratch):
     t = J.published_tables(spark, root, target)
     assert t.p4p_work_group.count() == 0 and t.p4p_work_group_doctor.count() == 0
     assert sorted(r.hn for r in t.patient.collect()) == ["H1", "H3"]
+
+
+def test_report_reads_the_same_from_a_database(spark):
+    from carepoints.operators import report as R
+    from carepoints.sources.jdbc import JdbcTables
+
+    url = "jdbc:derby:memory:carepoints_hospital;create=true"
+    props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    tables = {
+        "opitemrece": FX.lines(spark),
+        "p4p_doctor_point": FX.rates(spark),
+        "nondrugitems": FX.catalog(spark),
+        "income": FX.income(spark),
+        "doctor": FX.doctors(spark),
+    }
+    for name, df in tables.items():
+        write_jdbc(df, url, name.upper(), mode="overwrite", properties=props)
+    db = JdbcTables(spark, url, props, partitioning={"p4p_doctor_point": ("p4p_items_point_id", 1, 4, 2)}, upper_case=True)
+    assert db.p4p_doctor_point.rdd.getNumPartitions() == 2
+    from_db = R.point_report(db.opitemrece, db.p4p_doctor_point, db.nondrugitems, db.income, db.doctor, "2024-01-01", "2024-01-31")
+    direct = R.point_report(*tables.values(), "2024-01-01", "2024-01-31")
+    assert norm_rows(from_db.collect()) == norm_rows(direct.collect())
