@@ -4,9 +4,10 @@ A batch is the lines recorded in (record_from, record_to] (a line without a
 record time counts as recorded on its service date). Every service date
 the batch touches is recomputed in full from all lines known for that date,
 and only those days' rows are written, as one published version of the
-table partitioned by ``vstdate``. The table's content is, for each date,
-the rows of the newest version holding that date: an upsert by day, merged
-on read, that never rewrites or deletes earlier files. Recomputing instead
+table. The table's content is, for each date, the rows of the newest
+version holding that date: an upsert by day, merged on read, that never
+rewrites or deletes earlier files. The table has one row per (day, doctor),
+so a version is small however many lines its days hold. Recomputing instead
 of adding makes a rerun of any batch harmless (its version is already
 committed), and a late line simply updates its day.
 """
@@ -66,9 +67,8 @@ def upsert_daily_points(
     if not touched:
         return 0
     known = lines.where(F.col("vstdate").isin(touched))
-    # One row per (day, doctor): small, so one file per touched day is cheap to arrange.
-    rows = daily_rows(known, rates).select(*DAILY_UPSERT_SCHEMA.fieldNames()).repartition("vstdate")
-    publish({"daily_points": rows}, target, batch_name(record_to), partition_by={"daily_points": ["vstdate"]})
+    rows = daily_rows(known, rates).select(*DAILY_UPSERT_SCHEMA.fieldNames())
+    publish({"daily_points": rows}, target, batch_name(record_to))
     return len(touched)
 
 
