@@ -4,7 +4,9 @@ The file stream source records every file it has read in its checkpoint,
 and the file sink commits a batch's files to its metadata log only when the
 batch completes. So a rerun after a stop loads no file twice, and readers
 of the output (which honour that log) only ever see whole batches.
-Accepted rows are stored partitioned by ``vstdate`` so date filters prune.
+Accepted rows are stored as the service-line table of the target folder,
+partitioned by ``vstdate``, so ``Tables(spark, target)`` reads them directly
+and a report's date range prunes partitions.
 """
 
 from __future__ import annotations
@@ -16,6 +18,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from carepoints.functions import expr as X
 from carepoints.schemas import SERVICE_LINES
+from carepoints.sources.tables import table_path
+
+# Table names of the ingest outputs under the target folder.
+ACCEPTED = "opitemrece"
+QUARANTINE = "opitemrece_quarantine"
 
 
 def quarantine_reason() -> Column:
@@ -44,14 +51,14 @@ def start_ingest(spark: SparkSession, source: str, target: str, checkpoint_root:
     acc = (
         accepted.writeStream.format("parquet")
         .partitionBy("vstdate")
-        .option("path", f"{root}/accepted")
+        .option("path", table_path(root, ACCEPTED))
         .option("checkpointLocation", f"{checkpoint_root.rstrip('/')}/accepted")
         .trigger(availableNow=True)
         .start()
     )
     quar = (
         quarantined.writeStream.format("parquet")
-        .option("path", f"{root}/quarantine")
+        .option("path", table_path(root, QUARANTINE))
         .option("checkpointLocation", f"{checkpoint_root.rstrip('/')}/quarantine")
         .trigger(availableNow=True)
         .start()
@@ -60,9 +67,9 @@ def start_ingest(spark: SparkSession, source: str, target: str, checkpoint_root:
 
 
 def read_accepted(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.schema(SERVICE_LINES).parquet(f"{target.rstrip('/')}/accepted").select(*SERVICE_LINES.fieldNames())
+    return spark.read.schema(SERVICE_LINES).parquet(table_path(target, ACCEPTED)).select(*SERVICE_LINES.fieldNames())
 
 
 def read_quarantine(spark: SparkSession, target: str) -> DataFrame:
     schema = T.StructType(SERVICE_LINES.fields + [T.StructField("reason", T.StringType())])
-    return spark.read.schema(schema).parquet(f"{target.rstrip('/')}/quarantine")
+    return spark.read.schema(schema).parquet(table_path(target, QUARANTINE))

@@ -133,6 +133,10 @@ def test_ingest_rerun_loads_no_file_twice(spark, odd, scratch):
     assert norm_rows(accepted.collect()) == norm_rows(want_ok.collect())
     assert quarantined.where(F.col("reason").isNull()).count() == 0
     assert quarantined.count() == want_bad.count()
+    ingested = Tables(spark, f"{scratch}/out").opitemrece.where(F.col("vstdate") == F.lit("2024-01-15").cast("date"))
+    plan = ingested._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(vstdate" in plan
+    assert ingested.count() == want_ok.where(F.col("vstdate") == F.lit("2024-01-15").cast("date")).count()
 
 
 def test_table_setup_creates_and_widens(spark, sf001, scratch):
