@@ -6,10 +6,10 @@ the join condition so that incomes without active items still appear.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carepoints.functions.sizing import broadcast_if_small
+from carepoints.operators.ordering import number_within
 
 
 def active_items(catalog: DataFrame, income: str) -> DataFrame:
@@ -27,7 +27,7 @@ def catalog_status(catalog: DataFrame, rates: DataFrame, income: str, limit: int
     flagged ``already_imported``; with ``limit``, the first rows by name."""
     items = active_items(catalog, income).select("icode", "name", "income", "istatus", "unitprice")
     matches = rates.where(F.col("icode").isNotNull()).select("icode", F.lit(True).alias("matched"))
-    status = items.join(broadcast_if_small(matches), "icode", "left").select(
+    status = items.join(matches, "icode", "left").select(
         "icode", "name", "income", "istatus", "unitprice", F.col("matched").isNotNull().alias("already_imported")
     )
     if limit is not None:
@@ -38,18 +38,16 @@ def catalog_status(catalog: DataFrame, rates: DataFrame, income: str, limit: int
 def pending_items(catalog: DataFrame, rates: DataFrame, income: str) -> DataFrame:
     """Active items of one income not yet on the rate card."""
     items = active_items(catalog, income).select("icode", "name", "income", "istatus", "unitprice")
-    return items.join(broadcast_if_small(rated_icodes(rates)), "icode", "left_anti")
+    return items.join(rated_icodes(rates), "icode", "left_anti")
 
 
 def catalog_page(status: DataFrame, page: int = 1, size: int = 20) -> DataFrame:
     """One page of catalog status rows ordered by name (NULL last), icode, unflagged first.
 
     A page past the end shows the last page; there is always at least one page.
-    The status rows of one income are bounded by the catalog, so a single
-    ordered window over them is cheap.
     """
     order = [F.col("name").asc_nulls_last(), F.col("icode").asc_nulls_last(), F.col("already_imported").asc()]
-    numbered = status.withColumn("row_no", F.row_number().over(Window.orderBy(*order)).cast("bigint"))
+    numbered = number_within(status, [], order).withColumn("row_no", F.col("row_no").cast("bigint"))
     total = status.agg(F.count(F.lit(1)).alias("n"))
     page_count = F.greatest(F.lit(1), F.ceil(total.scalar() / F.lit(size))).cast("int")
     page_no = F.least(F.greatest(F.lit(page), F.lit(1)), page_count).cast("int")
@@ -71,7 +69,7 @@ def _income_counts(income: DataFrame, catalog: DataFrame, rates: DataFrame) -> D
     incomes = income.where(F.col("income").isNotNull() & F.col("name").isNotNull())
     active = catalog.where(F.col("istatus") == F.lit("Y")).select("icode", "income")
     flagged = active.join(
-        broadcast_if_small(rated_icodes(rates).withColumn("rated", F.lit(True))), "icode", "left"
+        rated_icodes(rates).withColumn("rated", F.lit(True)), "icode", "left"
     )
     per_income = flagged.groupBy("income").agg(
         F.count_distinct("icode").alias("item_count"),
@@ -115,5 +113,5 @@ def imported_incomes(income: DataFrame, catalog: DataFrame, rates: DataFrame) ->
 def rate_counts(rates: DataFrame, income: DataFrame) -> DataFrame:
     """Rate rows with an item code per non-NULL rate-card income, with the income's name."""
     per = rates.where(F.col("income").isNotNull()).groupBy("income").agg(F.count("icode").alias("rate_count"))
-    names = broadcast_if_small(income.select("income", F.col("name").alias("income_name")))
+    names = income.select("income", F.col("name").alias("income_name"))
     return per.join(names, "income", "left").select("income", "income_name", "rate_count")

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from carepoints.functions import constants as C
 from carepoints.functions import expr as X
-from carepoints.functions.sizing import broadcast_if_small
 from carepoints.operators.ordering import carry_last, number_within
 from carepoints.operators.ratecard import next_id_base
 from carepoints.schemas import AUDIT_LOG, LOG_POINT, POINT, POINT_SUM, TS, WORKSHEET_LOG
@@ -32,11 +31,9 @@ def edit_attribution(edits: DataFrame, default_name: str = C.SYSTEM_OFFICER) ->
 def attribute_to_officers(edits: DataFrame, officers: DataFrame, default_name: str = C.SYSTEM_OFFICER) -> DataFrame:
     """Stamp changes with an active officer's id and name; unknown or inactive officers give NULL and the
     caller's name or ``default_name``."""
-    active = broadcast_if_small(
-        officers.where(F.col("officer_active") == "Y").select(
+    active = officers.where(F.col("officer_active") == "Y").select(
             F.col("officer_id").alias("_oid"), F.col("officer_name").alias("_oname")
         )
-    )
     joined = edits.join(active, edits["officer_id"] == active["_oid"], "left")
     return joined.withColumn("officer_id", F.col("_oid")).withColumn(
         "officer_name", F.coalesce(F.col("_oname"), F.col("officer_name"), F.lit(default_name))
@@ -89,7 +86,7 @@ class RateEditResult:
 
 def chain_rate_edits(edits: DataFrame, rates: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(accepted edits with point_old/point_new/istatus_new, rejected edits with a reason)."""
-    known = broadcast_if_small(base_rates(rates))
+    known = base_rates(rates)
     checked = edits.join(known, "icode", "left")
     reason = F.when(F.col("base").isNull(), F.lit("unknown_item")).when(
         F.col("has_istatus") & (F.length(F.rtrim(F.col("istatus"))) > 1), F.lit("invalid_status")
@@ -131,7 +128,7 @@ def apply_rate_edits(
         F.max_by(F.struct("point_new", "istatus_new", "ts", "point_old"), F.col("seq")).alias("last"),
         F.count(F.lit(1)).alias("edits"),
     )
-    finals = broadcast_if_small(finals)
+    finals = finals
     edited = rates.join(finals, "icode", "left")
     has = F.col("last").isNotNull()
     next_rates = edited.select(
@@ -186,7 +183,7 @@ def apply_worksheet_edits(edits: DataFrame, worksheet: DataFrame, log: DataFrame
             ),
         ).alias("row")
     )
-    checked = edits.join(broadcast_if_small(stored), "icode", "left")
+    checked = edits.join(stored, "icode", "left")
     rejected = checked.where(F.col("row").isNull()).select("seq", "icode", F.lit("unknown_item").alias("reason"))
     accepted = checked.where(F.col("row").isNotNull())
     chained = carry_last(accepted, ["icode"], "seq", before={"_prev": F.struct(F.col("point_new").alias("v"))})
@@ -213,9 +210,7 @@ def apply_worksheet_edits(edits: DataFrame, worksheet: DataFrame, log: DataFrame
         "officer_id",
         F.coalesce(F.col("officer_name"), F.lit(C.WORKSHEET_DEFAULT_OFFICER)).alias("officer_name"),
     )
-    finals = broadcast_if_small(
-        chained.groupBy("icode").agg(F.max_by(F.struct("old", F.col("point_new").cast(POINT).alias("new")), "seq").alias("last"))
-    )
+    finals = chained.groupBy("icode").agg(F.max_by(F.struct("old", F.col("point_new").cast(POINT).alias("new")), "seq").alias("last"))
     sheet = worksheet.join(finals, "icode", "left")
     has = F.col("last").isNotNull()
     next_worksheet = sheet.select(
@@ -280,7 +275,7 @@ def audit_consistency_check(rates: DataFrame, log: DataFrame) -> DataFrame:
         "icode", F.col("latest.point_new").alias("log_point"), F.col("latest.update_datetime").alias("log_time"),
         F.lit(True).alias("has_log"),
     )
-    joined = rates.where(F.col("icode").isNotNull()).join(broadcast_if_small(latest), "icode", "left")
+    joined = rates.where(F.col("icode").isNotNull()).join(latest, "icode", "left")
     status = F.when(F.col("has_log").isNull(), F.lit("no_log")).when(
         ~F.col("point").eqNullSafe(F.col("log_point")), F.lit("mismatch")
     )
@@ -312,7 +307,7 @@ def rate_card_as_of(rates: DataFrame, log: DataFrame, as_of: dt.datetime) -> Dat
         F.min_by(F.struct("point_old"), F.when(F.col("update_datetime") > cutoff, key)).alias("after"),
         F.min(F.when(F.col("update_datetime") <= cutoff, F.lit(1))).alias("seen_before"),
     )
-    joined = rates.join(broadcast_if_small(per_item), "icode", "left")
+    joined = rates.join(per_item, "icode", "left")
     created_later = F.col("seen_before").isNull() & F.col("after").isNotNull() & F.col("after.point_old").isNull()
     source = (
         F.when(F.col("before").isNotNull(), F.lit("log_before"))
@@ -348,9 +343,7 @@ def rescore_impact(
     rate for the item), so the fact table is scanned and shuffled once for
     both rate cards.
     """
-    rated = broadcast_if_small(
-        rates_before.select("icode").unionByName(rates_after.select("icode")).where(F.col("icode").isNotNull()).distinct()
-    )
+    rated = rates_before.select("icode").unionByName(rates_after.select("icode")).where(F.col("icode").isNotNull()).distinct()
     period = lines.where(F.col("vstdate").between(F.lit(date_from).cast("date"), F.lit(date_to).cast("date")))
     per_item_lines = (
         period.select("icode", "doctor").join(rated, "icode", "left_semi").groupBy("doctor", "icode").agg(
@@ -363,10 +356,10 @@ def rescore_impact(
             F.coalesce(F.sum("point"), F.lit(0)).cast(POINT_SUM).alias(name)
         )
 
-    doctors = broadcast_if_small(doctor.select(F.col("code").alias("doctor"), F.col("code").alias("doctor_code")))
+    doctors = doctor.select(F.col("code").alias("doctor"), F.col("code").alias("doctor_code"))
     joined = (
-        per_item_lines.join(broadcast_if_small(sums(rates_before, "before")), "icode", "left")
-        .join(broadcast_if_small(sums(rates_after, "after")), "icode", "left")
+        per_item_lines.join(sums(rates_before, "before"), "icode", "left")
+        .join(sums(rates_after, "after"), "icode", "left")
         .join(doctors, "doctor", "left")
         .withColumn("before", F.coalesce("before", F.lit(0)))
         .withColumn("after", F.coalesce("after", F.lit(0)))

@@ -12,10 +12,6 @@ Range boundaries are sampled each time an exchange runs, so the partitioned
 rows are checkpointed once (to the shared checkpoint folder) and both the
 per-partition work and the summary read that one copy. The checkpoint also
 cuts the lineage, so a lost executor cannot make the two disagree.
-
-Inputs proven small by a bounded count (at most ``carepoints.ordering.smallRows``
-rows, default 1,000,000 - about a task's worth) skip all this: a plain window over them gives the same
-result, and no group of such an input can be large.
 """
 
 from __future__ import annotations
@@ -25,25 +21,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from carepoints.functions.sizing import has_at_most
 from carepoints.session import ensure_checkpoint_dir
 
 _PART = "_range_part"
 _GROUP = "_group_key"
 
-SMALL_ROWS_CONF = "carepoints.ordering.smallRows"
-DEFAULT_SMALL_ROWS = 1_000_000
-
-
-def _is_small(df: DataFrame) -> bool:
-    value = df.sparkSession.conf.get(SMALL_ROWS_CONF, None)
-    limit = int(value) if value else DEFAULT_SMALL_ROWS
-    return limit > 0 and has_at_most(df, limit)
-
-
-def _plain_window(keys: Sequence[str], order: Sequence[Column]) -> Window:
-    return (Window.partitionBy(*keys) if keys else Window.partitionBy()).orderBy(*order)
-
 
 def _partitions(df: DataFrame, partitions: int | None) -> int:
     if partitions:
@@ -75,8 +57,6 @@ def number_within(
     Equal to ``row_number().over(Window.partitionBy(*keys).orderBy(*order))``;
     rows tied on every order column are numbered in an arbitrary order.
     """
-    if _is_small(df):
-        return df.withColumn(name, F.row_number().over(_plain_window(keys, order)).cast("int"))
     ranged = _ranged(df, keys, order, partitions)
     local = ranged.withColumn("_local_no", F.row_number().over(Window.partitionBy(_PART, _GROUP).orderBy(*order)))
     counts = ranged.groupBy(_PART, _GROUP).agg(F.count(F.lit(1)).alias("_n"))
@@ -108,14 +88,6 @@ def carry_last(
     values = dict(values or {})
     before = dict(before or {})
     order = [F.col(order_col).asc()]
-    if _is_small(df):
-        plain = _plain_window(keys, order)
-        out_df = df
-        for out, expr in values.items():
-            out_df = out_df.withColumn(out, F.last(expr, ignorenulls=True).over(plain.rowsBetween(Window.unboundedPreceding, 0)))
-        for out, expr in before.items():
-            out_df = out_df.withColumn(out, F.last(expr, ignorenulls=True).over(plain.rowsBetween(Window.unboundedPreceding, -1)))
-        return out_df
     ranged = _ranged(df, keys, order, partitions)
     frames = {
         True: Window.partitionBy(_PART, _GROUP).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow),

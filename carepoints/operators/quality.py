@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carepoints.functions import expr as X
-from carepoints.functions.sizing import broadcast_if_small
 from carepoints.schemas import SERVICE_LINES
 
 
@@ -26,14 +25,14 @@ def _rate_items(rates: DataFrame) -> DataFrame:
 
 def unrated_service_lines(lines: DataFrame, rates: DataFrame, catalog: DataFrame) -> DataFrame:
     """Service-line items without any rate: lines, date span, doctors and catalog details."""
-    rated = broadcast_if_small(rates.where(F.col("icode").isNotNull()).select("icode").distinct())
+    rated = rates.where(F.col("icode").isNotNull()).select("icode").distinct()
     unrated = lines.join(rated, "icode", "left_anti").groupBy("icode").agg(
         F.count(F.lit(1)).alias("line_count"),
         F.min("vstdate").alias("first_date"),
         F.max("vstdate").alias("last_date"),
         F.count_distinct("doctor").alias("doctors"),
     )
-    items = broadcast_if_small(catalog.select("icode", "name", "income", F.lit(True).alias("_known")))
+    items = catalog.select("icode", "name", "income", F.lit(True).alias("_known"))
     return unrated.join(items, "icode", "left").select(
         "icode",
         "line_count",
@@ -62,7 +61,7 @@ def duplicate_rate_fanout(lines: DataFrame, rates: DataFrame, date_from, date_to
     period = lines.where(F.col("vstdate").between(F.lit(date_from).cast("date"), F.lit(date_to).cast("date")))
     counts = (
         period.select("icode")
-        .join(broadcast_if_small(repeated.select("icode")), "icode", "left_semi")
+        .join(repeated.select("icode"), "icode", "left_semi")
         .groupBy("icode")
         .agg(F.count(F.lit(1)).alias("lines"))
     )
@@ -89,9 +88,9 @@ def orphan_service_lines(
     not the lines, are shuffled to meet the patient table, which grows with
     the data.
     """
-    doctors = broadcast_if_small(doctor.select(F.col("code").alias("doctor"), F.lit(True).alias("_doc")).distinct())
-    items = broadcast_if_small(catalog.select("icode", F.lit(True).alias("_item")).distinct())
-    rated = broadcast_if_small(rates.where(F.col("icode").isNotNull()).select("icode", F.lit(True).alias("_rate")).distinct())
+    doctors = doctor.select(F.col("code").alias("doctor"), F.lit(True).alias("_doc")).distinct()
+    items = catalog.select("icode", F.lit(True).alias("_item")).distinct()
+    rated = rates.where(F.col("icode").isNotNull()).select("icode", F.lit(True).alias("_rate")).distinct()
     flagged = (
         lines.select("hn", "icode", "doctor", "qty")
         .join(doctors, "doctor", "left")
@@ -128,7 +127,7 @@ def late_service_lines(lines: DataFrame, rates: DataFrame, close_day: int = 5) -
     """Per service month: lines recorded after the month closed (end of day ``close_day`` of the next month)."""
     closes_at = F.date_add(F.add_months(X.month_start("vstdate"), 1), close_day).cast("timestamp_ntz")
     late = lines.where(F.col("rxdatetime").isNotNull() & (F.col("rxdatetime") >= closes_at))
-    items = broadcast_if_small(_rate_items(rates))
+    items = _rate_items(rates)
     joined = late.select("icode", "vstdate", "rxdatetime").join(items, "icode", "left")
     return joined.groupBy(X.month_start("vstdate").alias("month")).agg(
         F.count(F.lit(1)).alias("late_lines"),

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from carepoints.functions import constants as C
 from carepoints.functions import expr as X
-from carepoints.functions.sizing import broadcast_if_small
 from carepoints.operators.catalog import active_items
 from carepoints.operators.ordering import number_within
 from carepoints.schemas import AUDIT_LOG, POINT, POINT_SUM, PRICE, RATE_CARD, TS, WORKSHEET
@@ -32,8 +31,8 @@ def rate_card_listing(
     """
     if income_code is not None:
         rates = rates.where(F.col("income") == F.lit(income_code))
-    items = broadcast_if_small(catalog.select("icode", F.col("name").alias("item_name")))
-    names = broadcast_if_small(income.select("income", F.col("name").alias("income_name")))
+    items = catalog.select("icode", F.col("name").alias("item_name"))
+    names = income.select("income", F.col("name").alias("income_name"))
     listing = rates.join(items, "icode", "left").join(names, "income", "left").select(
         *RATE_CARD.fieldNames(), "item_name", "income_name"
     )
@@ -99,7 +98,7 @@ class ImportResult:
 def new_rates(offered: DataFrame, rates: DataFrame, now: dt.datetime) -> DataFrame:
     """Offered items absent from the rate card, as new rate rows with continuing ids (by icode)."""
     firsts = offered.groupBy("icode").agg(F.min_by(F.struct("istatus", "income"), F.struct("name", "istatus", "income")).alias("item"))
-    absent = firsts.join(broadcast_if_small(rates.where(F.col("icode").isNotNull()).select("icode")), "icode", "left_anti")
+    absent = firsts.join(rates.where(F.col("icode").isNotNull()).select("icode"), "icode", "left_anti")
     numbered = number_within(absent, [], [F.col("icode").asc()], name="_n")
     base = next_id_base(rates, "p4p_items_point_id")
     return numbered.select(
@@ -119,7 +118,7 @@ def new_worksheet_rows(offered: DataFrame, worksheet: DataFrame, income: DataFra
     """Offered items absent from the worksheet, with the requested income's name, item name and price."""
     firsts = offered.groupBy("icode").agg(F.min_by(F.struct("name", "unitprice"), F.struct("name", "unitprice")).alias("item"))
     absent = firsts.join(
-        broadcast_if_small(worksheet.where(F.col("icode").isNotNull()).select("icode").distinct()), "icode", "left_anti"
+        worksheet.where(F.col("icode").isNotNull()).select("icode").distinct(), "icode", "left_anti"
     )
     income_name = income.where(F.col("income") == F.lit(income_code)).agg(F.max("name").alias("n")).scalar()
     return absent.select(

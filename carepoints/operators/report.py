@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carepoints.functions import expr as X
-from carepoints.functions.sizing import broadcast_if_small
 
 REPORT_COLUMNS = [
     "vstdate",
@@ -50,7 +49,7 @@ def scored_lines(lines: DataFrame, rates: DataFrame, date_from=None, date_to=Non
     rate_side = rates.where(F.col("icode").isNotNull()).select(
         "icode", "point", F.col("income").alias("rate_income")
     )
-    return lines.join(broadcast_if_small(rate_side), "icode")
+    return lines.join(rate_side, "icode")
 
 
 def point_report(
@@ -81,8 +80,8 @@ def point_report(
     if income_code is not None:
         pairs = pairs.where(F.col("rate_income") == F.lit(income_code))
 
-    items = broadcast_if_small(catalog.select("icode", F.col("name").alias("catalog_name")))
-    incomes = broadcast_if_small(income.select(F.col("income").alias("rate_income"), F.col("name").alias("income_label")))
+    items = catalog.select("icode", F.col("name").alias("catalog_name"))
+    incomes = income.select(F.col("income").alias("rate_income"), F.col("name").alias("income_label"))
     doctors = doctor.select(
         F.col("code").alias("doctor"),
         F.col("code").alias("doctor_code"),
@@ -95,7 +94,7 @@ def point_report(
         how = "inner"
     else:
         how = "left"
-    doctors = broadcast_if_small(doctors)
+    doctors = doctors
 
     joined = (
         pairs.join(items, "icode", "left")
@@ -118,7 +117,7 @@ def point_report(
 def group_report(report: DataFrame, members: DataFrame, group_id: int) -> DataFrame:
     """Report lines of the doctors stored as members of one work group (by exact doctor code)."""
     codes = members.where(F.col("group_id") == F.lit(group_id)).select(F.col("doctor_code")).distinct()
-    return report.join(broadcast_if_small(codes), "doctor_code", "left_semi").select(*REPORT_COLUMNS)
+    return report.join(codes, "doctor_code", "left_semi").select(*REPORT_COLUMNS)
 
 
 def report_total(report: DataFrame) -> DataFrame:

@@ -17,7 +17,6 @@ from pyspark.sql import types as T
 
 from carepoints.functions import constants as C
 from carepoints.functions import expr as X
-from carepoints.functions.sizing import broadcast_if_small
 from carepoints.operators.ordering import number_within
 from carepoints.operators.ratecard import next_id_base
 from carepoints.schemas import TS, WORK_GROUP, WORK_GROUP_MEMBER
@@ -83,7 +82,7 @@ def sync_doctor_departments(doctor: DataFrame, next_positions: DataFrame, affect
         X.join_tokens_or_null(X.canonical_department_tokens("hos_guid")).alias("canonical"),
         F.lit(True).alias("synced"),
     )
-    joined = doctor.join(broadcast_if_small(canon), "position_id", "left")
+    joined = doctor.join(canon, "position_id", "left")
     synced = F.coalesce(F.col("synced"), F.lit(False))
     return joined.select(
         "code",
@@ -127,14 +126,14 @@ def doctors_with_activity(
     period = lines
     if date_from is not None and date_to is not None:
         period = lines.where(F.col("vstdate").between(F.lit(date_from).cast("date"), F.lit(date_to).cast("date")))
-    rated = broadcast_if_small(rates.where(F.col("icode").isNotNull()).select("icode").distinct())
+    rated = rates.where(F.col("icode").isNotNull()).select("icode").distinct()
     active_codes = period.select("icode", "doctor").join(rated, "icode", "left_semi").select(
         F.col("doctor").alias("code")
     ).distinct()
     doctors = doctor.where(F.col("code").isNotNull() & F.col("name").isNotNull())
     if dept and dept != C.DEPARTMENT_CODES["doctor"]:
         in_dept = positions.where(X.has_tag_substring("hos_guid", dept)).select(F.col("id").alias("position_id"))
-        doctors = doctors.join(broadcast_if_small(in_dept), "position_id", "left_semi")
+        doctors = doctors.join(in_dept, "position_id", "left_semi")
     return doctors.join(active_codes, "code", "left_semi").select("code", "name").distinct()
 
 
@@ -145,7 +144,7 @@ def doctor_roster(
     roster = active_doctors(doctor)
     if group_id is not None:
         codes = members.where(F.col("group_id") == F.lit(group_id)).select(F.col("doctor_code").alias("code"))
-        roster = roster.join(broadcast_if_small(codes), "code", "left_semi")
+        roster = roster.join(codes, "code", "left_semi")
     ids = sorted(set(position_ids or []))
     if ids:
         roster = roster.where(F.col("position_id").isin(ids))
@@ -153,14 +152,14 @@ def doctor_roster(
 
 
 def active_departments(doctor: DataFrame) -> DataFrame:
-    """Department codes carried by active doctors' tags, with the staff category each code stands for."""
+    """Department codes carried by active doctors' tags, with the staff category each code stands for, ordered by name."""
     spark = doctor.sparkSession
     names = spark.createDataFrame(
         [(code, name) for name, code in C.DEPARTMENT_CODES.items()], "depcode string, depname string"
     )
     held = doctor.where(F.col("active") == F.lit("Y"))
     codes = held.select(F.explode(F.array_distinct(X.canonical_department_tokens("hos_guid"))).alias("depcode")).distinct()
-    return codes.join(F.broadcast(names), "depcode").select("depcode", "depname")
+    return codes.join(F.broadcast(names), "depcode").select("depcode", "depname").orderBy("depname", "depcode")
 
 
 def group_members(members: DataFrame, group_id: int) -> DataFrame:

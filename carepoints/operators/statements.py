@@ -7,6 +7,9 @@ largest share of lines is still spread over many tasks.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import count
+
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,13 +17,10 @@ from pyspark.sql import types as T
 
 from carepoints.functions import constants as C
 from carepoints.functions import expr as X
-from carepoints.functions.sizing import broadcast_if_small
 from carepoints.operators.ordering import number_within
 from carepoints.operators.report import doctor_groups, nonzero_lines, with_doctor_group
 from carepoints.schemas import POINT_SUM
-
-# Longest " (n)" suffix considered when grouping names that may collide.
-_SUFFIX_ROOM = 10
+from carepoints.session import scratch_folder
 
 _NAMES_SCHEMA = T.StructType(
     [
@@ -31,23 +31,27 @@ _NAMES_SCHEMA = T.StructType(
 )
 
 
-def _assign_names(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Give each group of one name family a unique name, in visit order."""
-    pdf = pdf.sort_values("visit_no")
-    taken: set[str] = set()
-    out = []
-    for cleaned in pdf["cleaned"]:
-        name = cleaned
-        n = 2
-        while name in taken:
-            suffix = f" ({n})"
-            name = cleaned[: C.SHEET_NAME_MAX - len(suffix)] + suffix
-            n += 1
-        taken.add(name)
-        out.append(name)
-    return pd.DataFrame(
-        {"doctor_key": pdf["doctor_key"].values, "doctor_name": pdf["doctor_name"].values, "sheet_name": out}
-    )
+def _free_forms(cleaned: str, numbered_only: bool) -> Iterator[str]:
+    """The names that a group may take, best first: the cleaned name itself, then with (2), (3) and so on."""
+    if not numbered_only:
+        yield cleaned
+    for suffix in map(" ({})".format, count(2)):
+        yield cleaned[: C.SHEET_NAME_MAX - len(suffix)] + suffix
+
+
+def _settle(repeats: pd.DataFrame) -> pd.DataFrame:
+    """Name the groups that can't simply keep their cleaned name, in visit order.
+
+    A name once held is never freed, so each cleaned name reads through its
+    forms once, however many groups share it.
+    """
+    repeats = repeats.sort_values("visit_no")
+    forms = {name: _free_forms(name, not marked) for name, marked in zip(repeats["cleaned"], repeats["marked"], strict=True)}
+    held: set[str] = set()
+    for name in repeats["cleaned"]:
+        held.add(free := next(form for form in forms[name] if form not in held))
+        repeats.loc[repeats.index[len(held) - 1], "sheet_name"] = free
+    return repeats[["doctor_key", "doctor_name", "sheet_name"]]
 
 
 def statement_names(groups: DataFrame) -> DataFrame:
@@ -58,31 +62,22 @@ def statement_names(groups: DataFrame) -> DataFrame:
     groups are visited in Thai order of the name, then by key, and a repeat
     takes the smallest free `` (n)`` suffix, cutting the stem to fit.
 
-    Only names that share a family (the cleaned name without trailing
-    `` (n)`` suffixes, cut to the stem length every suffix keeps) can collide,
-    so each family is resolved on its own and families spread over tasks.
+    Two kinds of names exist. One that doesn't end in a number in brackets can
+    only be claimed by groups that clean to it, so its first group keeps it and
+    needs no further look. What is left - namesakes, and names that end like a
+    suffix - is few, and only names with the same first letter can meet.
     """
-    keep = C.SHEET_NAME_MAX - _SUFFIX_ROOM
-    cleaned = groups.select("doctor_key", "doctor_name", X.clean_sheet_name("doctor_name").alias("cleaned"))
-    family = F.substring(F.regexp_replace("cleaned", r"( \(\d+\))+$", ""), 1, keep)
-    visit = Window.partitionBy("family").orderBy(F.collate("doctor_name", "th").asc_nulls_first(), F.col("doctor_key"))
-    whole = Window.partitionBy("family")
-    staged = (
-        cleaned.withColumn("family", family)
-        .withColumn("visit_no", F.row_number().over(visit))
-        .withColumn("variants", F.size(F.collect_set("cleaned").over(whole)))
-    )
-    # A family whose members all clean to the same name: the k-th member takes " (k)".
-    suffix = F.concat(F.lit(" ("), F.col("visit_no").cast("string"), F.lit(")"))
-    stem = F.expr(f"substring(cleaned, 1, {C.SHEET_NAME_MAX} - length(concat(' (', cast(visit_no as string), ')')))")
-    simple = staged.where(F.col("variants") == 1).select(
-        "doctor_key",
-        "doctor_name",
-        F.when(F.col("visit_no") == 1, F.col("cleaned")).otherwise(F.concat(stem, suffix)).alias("sheet_name"),
+    cleaned = groups.select("doctor_key", "doctor_name", X.clean_sheet_name("doctor_name").alias("cleaned")).withColumn(
+        "marked", F.col("cleaned").rlike(r" \(\d+\)$")
     )
-    # Families mixing different cleaned names are resolved one by one in visit order.
-    mixed = staged.where(F.col("variants") > 1).groupBy("family").applyInPandas(_assign_names, _NAMES_SCHEMA)
-    return simple.unionByName(mixed)
+    order = [F.collate("doctor_name", "th").asc_nulls_first(), F.col("doctor_key")]
+    turns = cleaned.withColumn("turn", F.row_number().over(Window.partitionBy("cleaned").orderBy(*order)))
+    keeps = (F.col("turn") == 1) & ~F.col("marked")
+    first_letter = F.substring("cleaned", 1, 1)
+    repeats = turns.where(~keeps).withColumn("letter", first_letter)
+    visits = repeats.withColumn("visit_no", F.row_number().over(Window.partitionBy("letter").orderBy(*order)))
+    settled = visits.withColumn("sheet_name", F.lit("")).groupBy("letter").applyInPandas(_settle, _NAMES_SCHEMA)
+    return turns.where(keeps).select("doctor_key", "doctor_name", F.col("cleaned").alias("sheet_name")).unionByName(settled)
 
 
 def statement_rows(report: DataFrame) -> DataFrame:
@@ -134,12 +129,15 @@ def statement_rows(report: DataFrame) -> DataFrame:
 def doctor_statements(report: DataFrame) -> DataFrame:
     """Statement rows of every group, each carrying its group's sheet name.
 
-    The name table has one row per group; it is materialized once and
-    broadcast (after the size check), so the statement lines are never
-    shuffled by doctor to receive their names.
+    The name table has one row per group and is written once, so Spark knows
+    its size when it joins it; a doctor with very many lines is split by
+    adaptive execution if the join has to shuffle.
     """
-    names = statement_names(doctor_groups(report).select("doctor_key", "doctor_name")).checkpoint(eager=True)
+    named = statement_names(doctor_groups(report).select("doctor_key", "doctor_name")).select("doctor_key", "sheet_name")
+    path = scratch_folder(report.sparkSession, "statement-names")
+    named.write.parquet(path)
+    names = report.sparkSession.read.schema(named.schema).parquet(path)
     rows = statement_rows(report)
-    return rows.join(broadcast_if_small(names.select("doctor_key", "sheet_name")), "doctor_key").select(
+    return rows.join(names, "doctor_key").select(
         "sheet_name", "doctor_key", "line_no", "date_th", "hn", "item", "income", "point", "is_subtotal"
     )

@@ -8,22 +8,22 @@ table. The table's content is, for each date, the rows of the newest
 version holding that date: an upsert by day, merged on read, that never
 rewrites or deletes earlier files. The table has one row per (day, doctor),
 so a version is small however many lines its days hold. Recomputing instead
-of adding makes a rerun of any batch harmless (its version is already
-committed), and a late line simply updates its day.
+of adding makes a rerun of any batch harmless, and a late line simply updates
+its day. After rate edits, the days that hold an edited item are rescored.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carepoints.functions import expr as X
-from carepoints.functions.sizing import broadcast_if_small
 from carepoints.schemas import POINT_SUM, TS
-from carepoints.sources.publish import publish, version_roots
+from carepoints.sources.publish import next_version, publish, version_roots
 from carepoints.sources.tables import table_path
 
 DAILY_UPSERT_SCHEMA = T.StructType(
@@ -43,7 +43,7 @@ def record_time(lines: DataFrame):
 
 def daily_rows(lines: DataFrame, rates: DataFrame) -> DataFrame:
     """(vstdate, doctor) rows over lines paired with rate rows: pairs, point sum, last record time."""
-    rate_side = broadcast_if_small(rates.where(F.col("icode").isNotNull()).select("icode", "point"))
+    rate_side = rates.where(F.col("icode").isNotNull()).select("icode", "point")
     pairs = lines.select("vstdate", "doctor", "icode", "rxdatetime").join(rate_side, "icode")
     return pairs.groupBy("vstdate", "doctor").agg(
         F.count(F.lit(1)).alias("line_count"),
@@ -52,26 +52,47 @@ def daily_rows(lines: DataFrame, rates: DataFrame) -> DataFrame:
     )
 
 
-def batch_name(record_to: dt.datetime) -> str:
-    """Version name of the batch ending at ``record_to``; later batches sort later."""
-    return record_to.strftime("%Y%m%d%H%M%S%f")
+def _recorded_between(record_from: dt.datetime, record_to: dt.datetime) -> Column:
+    """Lines recorded in (record_from, record_to], stated on the plain columns so that the scan can apply it."""
+    at, day = F.col("rxdatetime"), F.col("vstdate")
+    undated = at.isNull() & (day > F.lit(record_from.date())) & (day <= F.lit(record_to.date()))
+    return ((at > F.lit(record_from).cast(TS)) & (at <= F.lit(record_to).cast(TS))) | undated
+
+
+def _publish_days(rows: DataFrame, target: str) -> None:
+    """Publish whole days as a new version. Every run has a version of its own, so the latest figures always win."""
+    version = next_version(rows.sparkSession, target, uuid.uuid4().hex)
+    publish({"daily_points": rows.select(*DAILY_UPSERT_SCHEMA.fieldNames())}, target, version)
 
 
 def upsert_daily_points(
-    spark: SparkSession, lines: DataFrame, rates: DataFrame, target: str, record_from, record_to
+    spark: SparkSession, lines: DataFrame, rates: DataFrame, target: str, record_from: dt.datetime, record_to: dt.datetime
 ) -> int:
     """Upsert the days touched by lines recorded in (record_from, record_to]; returns the number of days."""
-    stamp = record_time(lines)
-    batch = lines.where((stamp > F.lit(record_from).cast(TS)) & (stamp <= F.lit(record_to).cast(TS)))
+    batch = lines.where(_recorded_between(record_from, record_to))
     touched = [r["vstdate"] for r in batch.select("vstdate").distinct().collect()]
-    if not touched:
-        return 0
-    known = lines.where(F.col("vstdate").isin(touched))
-    rows = daily_rows(known, rates).select(*DAILY_UPSERT_SCHEMA.fieldNames())
-    publish({"daily_points": rows}, target, batch_name(record_to))
+    if touched:
+        _publish_days(daily_rows(lines.where(F.col("vstdate").isin(touched)), rates), target)
     return len(touched)
 
 
+def refresh_daily_points(
+    spark: SparkSession, lines: DataFrame, rates: DataFrame, edited: DataFrame, target: str
+) -> int:
+    """Rescore the stored days that hold an edited item (``edited``: icode); returns the number of days rewritten.
+
+    Only days whose figures differ are published, so a second refresh with the same rate card writes nothing.
+    """
+    days = lines.join(edited.select("icode").distinct(), "icode", "left_semi").select("vstdate").distinct()
+    fresh = daily_rows(lines.join(days, "vstdate", "left_semi"), rates).checkpoint(eager=True)
+    columns = ["vstdate", "doctor", "line_count", "total_point"]
+    differing = fresh.select(*columns).exceptAll(read_daily_points(spark, target).select(*columns))
+    changed = [r["vstdate"] for r in differing.select("vstdate").distinct().collect()]
+    if changed:
+        _publish_days(fresh.where(F.col("vstdate").isin(changed)), target)
+    return len(changed)
+
+
 def read_daily_points(spark: SparkSession, target: str) -> DataFrame:
     """The current table: for each service date, the rows of the newest version holding it."""
     roots = version_roots(spark, target)

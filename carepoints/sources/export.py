@@ -21,6 +21,9 @@ CSV_OPTIONS = {
     "emptyValue": '""',
 }
 
+# An empty name is written as two quote marks, which a reader takes for an empty text by itself.
+CSV_READ_OPTIONS = {k: v for k, v in CSV_OPTIONS.items() if k != "emptyValue"}
+
 RATE_EXPORT_COLUMNS = ["row_no", "icode", "item_name", "income", "income_name", "point", "istatus", "update_datetime"]
 
 
@@ -31,10 +34,10 @@ def export_rate_card(rows: DataFrame, path: str) -> DataFrame:
     the single file; rows are written in ``row_no`` order.
     """
     spark = rows.sparkSession
-    rows.select(*RATE_EXPORT_COLUMNS).orderBy("row_no").coalesce(1).write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
+    rows.select(*RATE_EXPORT_COLUMNS).repartition(1).sortWithinPartitions("row_no").write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
     schema = "row_no int, icode string, item_name string, income string, income_name string, point decimal(15,3), istatus string, update_datetime timestamp_ntz"
     return (
-        spark.read.options(**CSV_OPTIONS)
+        spark.read.options(**CSV_READ_OPTIONS)
         .option("multiLine", "true")
         .schema(schema)
         .csv(path)

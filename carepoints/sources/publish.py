@@ -64,10 +64,6 @@ def latest_version(spark: SparkSession, target: str) -> str | None:
     return versions[-1] if versions else None
 
 
-def is_committed(spark: SparkSession, target: str, version: str) -> bool:
-    return bool(_manifests(spark, target, version))
-
-
 def version_root(spark: SparkSession, target: str, version: str) -> str:
     """Folder holding the tables of a committed version."""
     chosen = _chosen(_manifests(spark, target, version))
@@ -117,6 +113,10 @@ def publish(
     return base
 
 
-def batch_version(batch_id: int) -> str:
-    """Version name of a streaming micro-batch: zero-padded so versions sort in batch order."""
-    return f"{batch_id:012d}"
+def next_version(spark: SparkSession, target: str, run: str) -> str | None:
+    """A name for the version that ``run`` is about to publish, after all earlier ones; None if it has published already."""
+    done = committed_versions(spark, target)
+    if any(version.partition("-")[2] == run for version in done):
+        return None
+    number = int(done[-1].partition("-")[0]) + 1 if done else 0
+    return f"{number:012d}-{run}"

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from carepoints.sources.publish import batch_version, is_committed, latest_version, publish, version_root
+from carepoints.sources.publish import latest_version, next_version, publish, version_root
 from carepoints.sources.tables import table_path
 
 
@@ -40,13 +40,27 @@ def keyed_upsert(current: DataFrame | None, changed: DataFrame, keys: list[str])
     return current.join(renamed, cond, "left_anti").unionByName(changed.select(*current.columns))
 
 
+def unpublished_version(batch: DataFrame, batch_id: int, target: str) -> str | None:
+    """The version to publish this micro-batch as, or None if that was done before the stream stopped.
+
+    A version carries the id of the stream, which its checkpoint keeps, so a
+    stream with a new checkpoint adds to an existing target. A batch that is
+    already published is still read: Spark records a stream's state only for batches that are.
+    """
+    stream = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    version = next_version(batch.sparkSession, target, f"{stream}-{batch_id}")
+    if version is None:
+        batch.write.format("noop").mode("overwrite").save()
+    return version
+
+
 def upsert_sink(target: str, name: str, keys: list[str], schema: T.StructType):
     """A ``foreachBatch`` function that upserts each micro-batch into a versioned keyed table."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        version = batch_version(batch_id)
-        if is_committed(spark, target, version):
+        version = unpublished_version(batch, batch_id, target)
+        if version is None:
             return
         current = read_latest(spark, target, name, schema)
         rows = batch.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])

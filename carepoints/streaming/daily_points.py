@@ -14,7 +14,6 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from carepoints.functions import expr as X
-from carepoints.functions.sizing import broadcast_if_small
 from carepoints.schemas import POINT_SUM, SERVICE_LINES
 from carepoints.streaming.common import read_latest, upsert_sink
 
@@ -33,7 +32,7 @@ def daily_points(lines: DataFrame, rates: DataFrame) -> DataFrame:
 
     Works on a batch or a streaming ``lines`` frame alike.
     """
-    rate_side = broadcast_if_small(rates.where(F.col("icode").isNotNull()).select("icode", "point"))
+    rate_side = rates.where(F.col("icode").isNotNull()).select("icode", "point")
     pairs = lines.select("vstdate", "doctor", "icode").join(rate_side, "icode")
     return pairs.groupBy("vstdate", "doctor").agg(
         F.count(F.lit(1)).alias("line_count"), X.sum_or_zero("point").alias("total_point")

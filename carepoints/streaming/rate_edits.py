@@ -20,8 +20,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from carepoints.operators.edits import apply_rate_edits
 from carepoints.schemas import AUDIT_LOG, RATE_CARD, RATE_EDITS, WORKSHEET
-from carepoints.sources.publish import batch_version, is_committed, publish, version_roots
+from carepoints.sources.publish import publish, version_roots
 from carepoints.sources.tables import Tables, table_path
+from carepoints.streaming.common import unpublished_version
 
 _REJECT_SCHEMA = "seq bigint, icode string, reason string"
 _LOG_STATE_SCHEMA = "p4p_point_log_id bigint"
@@ -61,8 +62,8 @@ def _working_state(spark: SparkSession, base: Tables, target: str) -> tuple[Data
 def edit_sink(base: Tables, target: str):
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        version = batch_version(batch_id)
-        if is_committed(spark, target, version):
+        version = unpublished_version(batch, batch_id, target)
+        if version is None:
             return
         rates, sheet, top = _working_state(spark, base, target)
         result = apply_rate_edits(batch, rates, sheet, top)

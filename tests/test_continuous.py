@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 from pathlib import Path
 
 import pytest
@@ -157,3 +158,45 @@ def test_table_setup_creates_and_widens(spark, sf001, scratch):
     assert spark.read.parquet(table_path(root, "tmp_p4p_point")).count() == 0
     again = check_tables(spark, root).collect()
     assert {r.status for r in again} == {"exists"}
+
+
+def test_stream_restarts_after_a_stop_between_publishing_and_recording(spark, sf001, scratch):
+    t = Tables(spark, sf001)
+    staged = _split(spark, t.opitemrece, f"{scratch}/staged", 2, "vn")
+    watched = f"{scratch}/in"
+    _arrive(scratch, staged[:1], watched)
+    DP.start_daily_points(spark, watched, t.p4p_doctor_point, f"{scratch}/out", f"{scratch}/ckpt").awaitTermination()
+    # The same checkpoint as it stands when the stream stops before the record of its last batch.
+    shutil.copytree(f"{scratch}/ckpt", f"{scratch}/stopped", ignore=shutil.ignore_patterns("commits"))
+    DP.start_daily_points(spark, watched, t.p4p_doctor_point, f"{scratch}/out", f"{scratch}/stopped").awaitTermination()
+    _arrive(scratch, staged[1:], watched)
+    DP.start_daily_points(spark, watched, t.p4p_doctor_point, f"{scratch}/out", f"{scratch}/stopped").awaitTermination()
+    want = DP.daily_points(t.opitemrece, t.p4p_doctor_point)
+    assert norm_rows(DP.current_daily_points(spark, f"{scratch}/out").collect()) == norm_rows(want.collect())
+
+
+def test_new_checkpoint_adds_edits_to_an_existing_target(spark, sf001, scratch):
+    from carepoints.operators.edits import apply_rate_edits
+
+    base = Tables(spark, sf001)
+    staged = _split(spark, base.p4p_point_edit, f"{scratch}/staged", 2, "seq")
+    for k, part in enumerate(staged):
+        _arrive(scratch, [part], f"{scratch}/in{k}")
+        RE.start_rate_edit_stream(spark, f"{scratch}/in{k}", base, f"{scratch}/out", f"{scratch}/ckpt{k}").awaitTermination()
+    want = apply_rate_edits(base.p4p_point_edit, base.p4p_doctor_point, base.tmp_p4p_point, base.p4p_point_log).next_rates
+    assert norm_rows(RE.current_state(spark, base, f"{scratch}/out")[0].collect()) == norm_rows(want.collect())
+
+
+def test_daily_points_follow_rate_edits_and_late_lines(spark, sf001, scratch):
+    t = Tables(spark, sf001)
+    lines, rates, target = t.opitemrece, t.p4p_doctor_point, f"{scratch}/daily"
+    span = lines.agg(F.min(INC.record_time(lines)).alias("lo"), F.max(INC.record_time(lines)).alias("hi")).first()
+    ((lo, hi),) = INC.monthly_batches(span["lo"], span["hi"], 1200)
+    columns = ["vstdate", "doctor", "line_count", "total_point", "last_recorded"]
+    INC.upsert_daily_points(spark, lines.where("vn < '5'"), rates, target, lo, hi)
+    INC.upsert_daily_points(spark, lines, rates, target, lo, hi)
+    assert norm_rows(INC.read_daily_points(spark, target).collect()) == norm_rows(INC.daily_rows(lines, rates).select(*columns).collect())
+    doubled = rates.withColumn("point", (F.col("point") * 2).cast("decimal(15,3)"))
+    assert INC.refresh_daily_points(spark, lines, doubled, rates, target) > 0
+    assert norm_rows(INC.read_daily_points(spark, target).collect()) == norm_rows(INC.daily_rows(lines, doubled).select(*columns).collect())
+    assert INC.refresh_daily_points(spark, lines, doubled, rates, target) == 0
