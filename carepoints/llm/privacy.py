@@ -44,6 +44,7 @@ _SYLLABLES = {
     "latin": "bar den fel gor hal kam lin mor nes pol rad sen tar vel win zor".split(),
     "cyrillic": "бар ден фел гор хал кам лин мор нес пол рад сен тар вел вин зор".split(),
 }
+_ATTEMPTS = 30
 _SURNAME_ENDS = {("man", "cyrillic"): "ов", ("woman", "cyrillic"): "ова"}
 
 
@@ -153,10 +154,11 @@ def _in_format(surface: Column, digits: Column) -> Column:
 def surrogates(entities: DataFrame, key: str) -> DataFrame:
     """(kind, canonical, surrogate) for distinct (kind, canonical), with no surrogate used twice or equal to a real entity.
 
-    Of entities that clash, the first keeps its surrogate and the others try again.
+    Of entities that clash, the first keeps its surrogate and the others try again. If a format is too short
+    to give every entity a surrogate of its own, that ends in an error.
     """
     found = stored(entities.withColumn("attempt", F.lit(0)), "entities")
-    while True:
+    for _ in range(_ATTEMPTS):
         named = stored(
             found.withColumn("surrogate", _surrogate(F.col("kind"), F.col("canonical"), F.col("attempt"), key)), "surrogates"
         )
@@ -169,6 +171,7 @@ def surrogates(entities: DataFrame, key: str) -> DataFrame:
         if checked.where("clash").isEmpty():
             return named.select("kind", "canonical", "surrogate")
         found = checked.select("kind", "canonical", (F.col("attempt") + F.col("clash").cast("int")).alias("attempt"))
+    raise ValueError("some entities are too short to have surrogates of their own")
 
 
 def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
