@@ -83,7 +83,7 @@ def gram_counts(docs: DataFrame, lang_col: str, text_col: str) -> DataFrame:
                 for text in texts:
                     split = text.split()
                     numbers = np.fromiter(map(words.__getitem__, split), np.int64, len(split))
-                    if len(seen.get(lang, ())) < len(words):
+                    if len(seen.get(lang, ())) <= len(words):
                         seen[lang] = np.r_[seen.get(lang, np.zeros(0)), np.zeros(len(words) + 1024)]
                     np.add.at(seen[lang], numbers, 1.0)
                     if len(words) > _CACHED_WORDS:
