@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from carepoints.functions import expr as X
 from carepoints.schemas import SERVICE_LINES
+from carepoints.session import stored
 
 
 def _rate_items(rates: DataFrame) -> DataFrame:
@@ -138,6 +139,12 @@ def late_service_lines(lines: DataFrame, rates: DataFrame, close_day: int = 5) -
 
 
 def repeated_service_lines(lines: DataFrame) -> DataFrame:
-    """Groups of identical service lines (NULL equal to NULL) with two or more copies."""
+    """Groups of identical service lines (NULL equal to NULL) with two or more copies.
+
+    Resent lines are rare, so hashes are counted first and only lines whose hash repeats are compared in full.
+    """
     cols = SERVICE_LINES.fieldNames()
-    return lines.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
+    hashed = lines.withColumn("line_hash", F.xxhash64(*cols))
+    repeated = hashed.groupBy("line_hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("line_hash")
+    suspects = hashed.join(stored(repeated, "repeated-hashes"), "line_hash", "left_semi")
+    return suspects.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)

@@ -20,7 +20,7 @@ from carepoints.functions import expr as X
 from carepoints.operators.ordering import number_within
 from carepoints.operators.report import doctor_groups, nonzero_lines, with_doctor_group
 from carepoints.schemas import POINT_SUM
-from carepoints.session import scratch_folder
+from carepoints.session import stored
 
 _NAMES_SCHEMA = T.StructType(
     [
@@ -80,9 +80,10 @@ def statement_names(groups: DataFrame) -> DataFrame:
     return turns.where(keeps).select("doctor_key", "doctor_name", F.col("cleaned").alias("sheet_name")).unionByName(settled)
 
 
-def statement_rows(report: DataFrame) -> DataFrame:
+def statement_rows(report: DataFrame, groups: DataFrame) -> DataFrame:
     """Numbered statement lines of every doctor group plus one subtotal row per group.
 
+    ``groups`` holds the totals of :func:`carepoints.operators.report.doctor_groups`.
     Lines are the non-zero report lines; they are numbered from 1 by
     (vstdate, hn, icode, point NULL first, income_name). Missing text shows
     as '-', a NULL point as 0, and dates in the Thai Buddhist era.
@@ -113,7 +114,7 @@ def statement_rows(report: DataFrame) -> DataFrame:
         F.coalesce(F.col("point"), F.lit(0)).cast(POINT_SUM).alias("point"),
         F.lit(False).alias("is_subtotal"),
     )
-    subtotals = doctor_groups(report).select(
+    subtotals = groups.select(
         "doctor_key",
         F.lit(None).cast("int").alias("line_no"),
         F.lit(None).cast("string").alias("date_th"),
@@ -129,15 +130,13 @@ def statement_rows(report: DataFrame) -> DataFrame:
 def doctor_statements(report: DataFrame) -> DataFrame:
     """Statement rows of every group, each carrying its group's sheet name.
 
-    The name table has one row per group and is written once, so Spark knows
-    its size when it joins it; a doctor with very many lines is split by
+    The report is aggregated once, for names and subtotals, and numbered once.
+    Totals and names have one row per group and are written, so Spark knows
+    their size when it joins them; a doctor with very many lines is split by
     adaptive execution if the join has to shuffle.
     """
-    named = statement_names(doctor_groups(report).select("doctor_key", "doctor_name")).select("doctor_key", "sheet_name")
-    path = scratch_folder(report.sparkSession, "statement-names")
-    named.write.parquet(path)
-    names = report.sparkSession.read.schema(named.schema).parquet(path)
-    rows = statement_rows(report)
-    return rows.join(names, "doctor_key").select(
+    groups = stored(doctor_groups(report), "statement-totals")
+    names = stored(statement_names(groups).select("doctor_key", "sheet_name"), "statement-names")
+    return statement_rows(report, groups).join(names, "doctor_key").select(
         "sheet_name", "doctor_key", "line_no", "date_th", "hn", "item", "income", "point", "is_subtotal"
     )

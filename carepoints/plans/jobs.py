@@ -21,6 +21,7 @@ from carepoints.operators import report as R
 from carepoints.operators import roster as RO
 from carepoints.operators import statements as ST
 from carepoints.schemas import TABLES
+from carepoints.session import stored
 from carepoints.sources import export as EX
 from carepoints.sources.publish import publish, version_tables
 from carepoints.sources.tables import Tables
@@ -179,7 +180,7 @@ def export_statements(spark: SparkSession, root: str, path: str, date_from, date
     """Write each doctor's statement for the period to its own folder; nothing when no lines remain."""
     t = Tables(spark, root)
     report = R.point_report(t.opitemrece, t.p4p_doctor_point, t.nondrugitems, t.income, t.doctor, date_from, date_to)
-    groups = R.doctor_groups(report).select("doctor_key", "doctor_name")
+    groups = stored(R.doctor_groups(report), "statement-totals")
     names = ST.statement_names(groups).checkpoint(eager=True)
-    rows = ST.statement_rows(report).join(names.select("doctor_key", "sheet_name"), "doctor_key")
+    rows = ST.statement_rows(report, groups).join(names.select("doctor_key", "sheet_name"), "doctor_key")
     return EX.export_statements(EX.statement_file_rows(rows, names, date_from, date_to), path)
