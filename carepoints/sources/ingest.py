@@ -6,7 +6,9 @@ batch completes. So a rerun after a stop loads no file twice, and readers
 of the output (which honour that log) only ever see whole batches.
 Accepted rows are stored as the service-line table of the target folder,
 partitioned by ``vstdate``, so ``Tables(spark, target)`` reads them directly
-and a report's date range prunes partitions.
+and a report's date range prunes partitions. Each batch is dealt by ranges of
+date and patient before it is written: a date has one file, plus one for each
+range border within it, and a very large date is shared by several tasks.
 """
 
 from __future__ import annotations
@@ -49,7 +51,7 @@ def start_ingest(spark: SparkSession, source: str, target: str, checkpoint_root:
     accepted, quarantined = split_lines(raw)
     root = target.rstrip("/")
     acc = (
-        accepted.writeStream.format("parquet")
+        accepted.repartitionByRange("vstdate", "hn").writeStream.format("parquet")
         .partitionBy("vstdate")
         .option("path", table_path(root, ACCEPTED))
         .option("checkpointLocation", f"{checkpoint_root.rstrip('/')}/accepted")

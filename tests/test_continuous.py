@@ -140,6 +140,17 @@ def test_ingest_rerun_loads_no_file_twice(spark, odd, scratch):
     assert ingested.count() == want_ok.where(F.col("vstdate") == F.lit("2024-01-15").cast("date")).count()
 
 
+def test_ingest_writes_few_files_per_date(spark, sf001, scratch):
+    lines = read_table(spark, sf001, "opitemrece")
+    lines.repartition(12).write.parquet(f"{scratch}/in")
+    for q in ING.start_ingest(spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/ckpt"):
+        q.awaitTermination()
+    accepted = ING.read_accepted(spark, f"{scratch}/out")
+    files = accepted.select(F.input_file_name()).distinct().count()
+    ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert files <= accepted.select("vstdate").distinct().count() + ranges
+
+
 def test_table_setup_creates_and_widens(spark, sf001, scratch):
     root = f"{scratch}/root"
     rates = read_table(spark, sf001, "p4p_doctor_point").drop("begin_date", "finish_date")
