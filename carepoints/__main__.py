@@ -4,7 +4,11 @@
     python -m carepoints doctor_point_summary /data/hospital --show 20
     python -m carepoints doctor_point_report /data/hospital --out /data/reports/2025q1 \\
         --param date_from=2025-01-01 --param date_to=2025-03-31
+    python -m carepoints report_total "jdbc:postgresql://db/hospital?user=reader"
 
+The tables come from a folder or, given a JDBC address, from a database;
+streaming and incremental jobs read folders only. Parameters take the type of
+their default: numbers, ISO times, or lists with commas (``selected=4,9``).
 With ``--out`` the result is written as Parquet to a new folder (an existing
 folder is an error, never replaced); otherwise the first rows are shown.
 """
@@ -12,11 +16,14 @@ folder is an error, never replaced); otherwise the first rows are shown.
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import inspect
 import sys
+from collections.abc import Callable
 
 from carepoints.plans import catalog, continuous, edits, people, reports
 from carepoints.session import build_session
+from carepoints.sources.jdbc import JdbcTables
 
 
 def jobs() -> dict:
@@ -32,20 +39,35 @@ def jobs() -> dict:
     return found
 
 
-def _parse_params(items: list[str]) -> dict[str, str]:
+def _like(default: object, value: str) -> object:
+    """``value`` in the type of ``default``; text where there is no default."""
+    if isinstance(default, (tuple, list)):
+        return [_like(default[0] if default else None, part.strip()) for part in value.split(",") if part.strip()]
+    if isinstance(default, dt.datetime):
+        return dt.datetime.fromisoformat(value)
+    return type(default)(value) if isinstance(default, (int, float)) else value
+
+
+def _parse_params(job: Callable, items: list[str]) -> dict[str, object]:
+    known = dict(list(inspect.signature(job).parameters.items())[2:])
     out = {}
     for item in items:
         key, sep, value = item.partition("=")
         if not sep:
             raise SystemExit(f"--param needs NAME=VALUE, got {item!r}")
-        out[key] = value
+        if key not in known:
+            raise SystemExit(f"unknown parameter {key!r}; this job takes: {', '.join(known) or 'none'}")
+        try:
+            out[key] = _like(known[key].default, value)
+        except ValueError as exc:
+            raise SystemExit(f"--param {item}: {exc}") from exc
     return out
 
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m carepoints", description="Run one carepoints job.")
     parser.add_argument("job", help="job name, or 'list'")
-    parser.add_argument("root", nargs="?", help="folder holding the tables")
+    parser.add_argument("root", nargs="?", help="folder holding the tables, or a JDBC address")
     parser.add_argument("--out", help="new folder to write the result to, as Parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to show when not writing")
     parser.add_argument("--param", action="append", default=[], help="job parameter as NAME=VALUE")
@@ -59,8 +81,13 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in registry or not args.root:
         parser.error(f"unknown job {args.job!r} or missing root; try 'list'")
+    job = registry[args.job]
+    from_database = args.root.startswith("jdbc:")
+    if from_database and job.__module__ == continuous.__name__:
+        parser.error(f"{args.job} reads a folder, not a database")
+    params = _parse_params(job, args.param)
     spark = build_session(f"carepoints-{args.job}", master=args.master)
-    result = registry[args.job](spark, args.root, **_parse_params(args.param))
+    result = job(spark, JdbcTables(spark, args.root) if from_database else args.root, **params)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     else:

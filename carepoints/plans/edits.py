@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carepoints.operators import edits as E
 from carepoints.plans.reports import HISTORY_FROM, HISTORY_TO
-from carepoints.sources.tables import Tables
+from carepoints.sources.tables import Tables, open_tables
 
 # Point in time used by the standard as-of rebuild.
 AS_OF = dt.datetime(2025, 1, 1, 0, 0, 0)
@@ -18,40 +18,40 @@ def _rate_edits(t: Tables) -> E.RateEditResult:
     return E.apply_rate_edits(t.p4p_point_edit, t.p4p_doctor_point, t.tmp_p4p_point, t.p4p_point_log)
 
 
-def rate_edit_batch(spark: SparkSession, root: str) -> DataFrame:
+def rate_edit_batch(spark: SparkSession, root: str | Tables) -> DataFrame:
     """Audit rows of applying every stored edit in seq order."""
-    return _rate_edits(Tables(spark, root)).audit_rows
+    return _rate_edits(open_tables(spark, root)).audit_rows
 
 
-def worksheet_after_rate_edits(spark: SparkSession, root: str) -> DataFrame:
-    return _rate_edits(Tables(spark, root)).next_worksheet
+def worksheet_after_rate_edits(spark: SparkSession, root: str | Tables) -> DataFrame:
+    return _rate_edits(open_tables(spark, root)).next_worksheet
 
 
-def rate_card_after_edits(spark: SparkSession, root: str) -> DataFrame:
-    return _rate_edits(Tables(spark, root)).next_rates
+def rate_card_after_edits(spark: SparkSession, root: str | Tables) -> DataFrame:
+    return _rate_edits(open_tables(spark, root)).next_rates
 
 
-def edit_attribution(spark: SparkSession, root: str) -> DataFrame:
-    return E.edit_attribution(Tables(spark, root).p4p_point_edit)
+def edit_attribution(spark: SparkSession, root: str | Tables) -> DataFrame:
+    return E.edit_attribution(open_tables(spark, root).p4p_point_edit)
 
 
-def point_history(spark: SparkSession, root: str) -> DataFrame:
-    return E.point_history(Tables(spark, root).p4p_point_log)
+def point_history(spark: SparkSession, root: str | Tables) -> DataFrame:
+    return E.point_history(open_tables(spark, root).p4p_point_log)
 
 
-def audit_consistency_check(spark: SparkSession, root: str) -> DataFrame:
-    t = Tables(spark, root)
+def audit_consistency_check(spark: SparkSession, root: str | Tables) -> DataFrame:
+    t = open_tables(spark, root)
     return E.audit_consistency_check(t.p4p_doctor_point, t.p4p_point_log)
 
 
-def rate_card_as_of(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF) -> DataFrame:
-    t = Tables(spark, root)
+def rate_card_as_of(spark: SparkSession, root: str | Tables, as_of: dt.datetime = AS_OF) -> DataFrame:
+    t = open_tables(spark, root)
     return E.rate_card_as_of(t.p4p_doctor_point, t.p4p_point_log, as_of)
 
 
 def as_of_rescore(
     spark: SparkSession,
-    root: str,
+    root: str | Tables,
     as_of: dt.datetime = AS_OF,
     date_from: str = "2024-10-01",
     date_to: str = "2024-12-31",
@@ -61,21 +61,21 @@ def as_of_rescore(
     ``points_before`` uses the rebuilt card, ``points_after`` the current one, and ``delta`` how much later
     edits changed that period's pay.
     """
-    t = Tables(spark, root)
+    t = open_tables(spark, root)
     then = E.rate_card_as_of(t.p4p_doctor_point, t.p4p_point_log, as_of).drop("as_of_source")
     return E.rescore_impact(t.opitemrece, t.doctor, then, t.p4p_doctor_point, date_from, date_to)
 
 
-def edit_rescore_impact(spark: SparkSession, root: str) -> DataFrame:
+def edit_rescore_impact(spark: SparkSession, root: str | Tables) -> DataFrame:
     """Per doctor: report points on the stored rate card and after applying every stored edit."""
-    t = Tables(spark, root)
+    t = open_tables(spark, root)
     after = _rate_edits(t).next_rates
     return E.rescore_impact(t.opitemrece, t.doctor, t.p4p_doctor_point, after, HISTORY_FROM, HISTORY_TO)
 
 
-def latest_audit_points(spark: SparkSession, root: str) -> DataFrame:
+def latest_audit_points(spark: SparkSession, root: str | Tables) -> DataFrame:
     """Each item's latest audited point, from the stored log (the batch form of the audit feed)."""
-    latest = E.latest_audit_entries(Tables(spark, root).p4p_point_log)
+    latest = E.latest_audit_entries(open_tables(spark, root).p4p_point_log)
     return latest.select(
         "icode",
         "latest.point_new",

@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from carepoints.schemas import TABLES
+from carepoints.sources.tables import Tables
+
 
 def read_jdbc(
     spark: SparkSession,
@@ -49,7 +52,7 @@ def write_jdbc(df: DataFrame, url: str, table: str, mode: str = "append", proper
     writer.mode(mode).save()
 
 
-class JdbcTables:
+class JdbcTables(Tables):
     """The same lazy table bundle as :class:`carepoints.sources.tables.Tables`, read from a database.
 
     ``partitioning`` maps a table name to ``(column, lower, upper, partitions)``
@@ -74,8 +77,6 @@ class JdbcTables:
         self._cache: dict[str, DataFrame] = {}
 
     def get(self, name: str) -> DataFrame:
-        from carepoints.schemas import TABLES
-
         if name not in self._cache:
             schema = TABLES[name]
             column, lower, upper, parts = self.partitioning.get(name, (None, None, None, None))
@@ -97,10 +98,3 @@ class JdbcTables:
                 ]
             )
         return self._cache[name]
-
-    def __getattr__(self, name: str) -> DataFrame:
-        from carepoints.schemas import TABLES
-
-        if name.startswith("_") or name not in TABLES:
-            raise AttributeError(name)
-        return self.get(name)

@@ -8,6 +8,8 @@ so a drifted export fails loudly instead of silently changing types.
 
 from __future__ import annotations
 
+from copy import copy
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -89,7 +91,11 @@ class Tables:
 
     def override(self, **frames: DataFrame) -> "Tables":
         """A copy of this bundle with some tables replaced (e.g. a next rate card)."""
-        other = Tables(self.spark, self.root)
-        other._cache = dict(self._cache)
-        other._cache.update(frames)
+        other = copy(self)
+        other._cache = self._cache | frames
         return other
+
+
+def open_tables(spark: SparkSession, source: str | Tables) -> Tables:
+    """The tables of a folder, or ``source`` itself if it is a bundle already (of a database, or with some replaced)."""
+    return Tables(spark, source) if isinstance(source, str) else source

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import pytest
+
 from carepoints.__main__ import jobs, main
-from carepoints.plans import reports
+from carepoints.plans import people, reports
 from tests.oracle import norm_rows
 
 
@@ -19,3 +21,22 @@ def test_cli_writes_a_job_result(spark, sf001, scratch):
     written = spark.read.parquet(out)
     expected = reports.doctor_point_summary(spark, sf001, date_from="2024-01-01", date_to="2024-06-30")
     assert norm_rows(written.collect()) == norm_rows(expected.collect())
+
+
+def test_parameters_take_the_type_of_their_default(spark, sf001, scratch):
+    assert main(["patient_page", sf001, "--out", f"{scratch}/page", "--param", "limit=5"]) == 0
+    assert spark.read.parquet(f"{scratch}/page").count() == 5
+    assert main(["affected_positions", sf001, "--out", f"{scratch}/moved", "--param", "selected=4,9"]) == 0
+    written, expected = spark.read.parquet(f"{scratch}/moved"), people.affected_positions(spark, sf001, selected=[4, 9])
+    assert norm_rows(written.collect()) == norm_rows(expected.collect())
+
+
+@pytest.mark.parametrize("given", ["limit=many", "size=5", "limit"])
+def test_wrong_parameters_are_named(sf001, given):
+    with pytest.raises(SystemExit, match=given.partition("=")[0]):
+        main(["patient_page", sf001, "--param", given])
+
+
+def test_streaming_jobs_refuse_a_database():
+    with pytest.raises(SystemExit):
+        main(["service_line_ingest", "jdbc:derby:memory:none"])

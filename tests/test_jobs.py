@@ -166,6 +166,7 @@ def test_patient_and_group_jobs_publish_next_tables(spark, scratch):
 
 def test_report_reads_the_same_from_a_database(spark):
     from carepoints.operators import report as R
+    from carepoints.plans import reports
     from carepoints.sources.jdbc import JdbcTables
 
     url = "jdbc:derby:memory:carepoints_hospital;create=true"
@@ -184,3 +185,5 @@ def test_report_reads_the_same_from_a_database(spark):
     from_db = R.point_report(db.opitemrece, db.p4p_doctor_point, db.nondrugitems, db.income, db.doctor, "2024-01-01", "2024-01-31")
     direct = R.point_report(*tables.values(), "2024-01-01", "2024-01-31")
     assert norm_rows(from_db.collect()) == norm_rows(direct.collect())
+    total = reports.report_total(spark, db, "2024-01-01", "2024-01-31").collect()
+    assert norm_rows(total) == norm_rows(R.report_total(direct).collect())
