@@ -17,9 +17,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from carepoints.llm.common import stored
+
 ORDER = 4
 DISCOUNT = 0.75
-# Most frequent grams kept per language: bounds the model at 3.2 MB a language.
+# Grams kept per language, at most; the most frequent ones stay. Bounds the model at 3.2 MB a language.
 MAX_GRAMS = 200_000
 # Rows scored to set each language's rejection limit, and the share of them that may exceed it.
 CALIBRATION_ROWS = 2_000
@@ -95,6 +97,20 @@ def gram_counts(docs: DataFrame, lang_col: str, text_col: str) -> DataFrame:
     return parts.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
 
 
+def frequent_grams(counts: DataFrame, most: int = MAX_GRAMS) -> DataFrame:
+    """The grams above the least frequency at which no more than ``most`` of a language remain.
+
+    The limit comes from how many grams have each frequency, so a language's grams are never ranked in one task.
+    Grams of its highest frequency always stay.
+    """
+    above = Window.partitionBy("lang").orderBy(F.col("n").desc())
+    totals = counts.groupBy("lang", "n").agg(F.count(F.lit(1)).alias("grams")).select(
+        "lang", "n", F.sum("grams").over(above).alias("kept"), F.row_number().over(above).alias("place")
+    )
+    least = totals.where((F.col("kept") <= most) | (F.col("place") == 1)).groupBy("lang").agg(F.min("n").alias("least"))
+    return counts.join(least, "lang").where(F.col("n") >= F.col("least")).select("lang", "gram", "n")
+
+
 @dataclass
 class CharacterModel:
     """Per order: sorted grams with their discounted shares, and sorted contexts with the share left to shorter ones."""
@@ -129,9 +145,7 @@ class CharacterModel:
 
 def train(docs: DataFrame, lang_col: str = "lang", text_col: str = "text") -> dict[str, CharacterModel]:
     """A model per language from all rows with a language and a text."""
-    frequent = Window.partitionBy("lang").orderBy(F.col("n").desc(), "gram")
-    counts = gram_counts(docs, lang_col, text_col).withColumn("at", F.row_number().over(frequent)).where(F.col("at") <= MAX_GRAMS)
-    table = counts.select("lang", "gram", "n").toPandas()
+    table = frequent_grams(stored(gram_counts(docs, lang_col, text_col), "gram-counts")).toPandas()
     symbols = len(np.unique(table["gram"].to_numpy().view(np.uint64) >> (_BITS * np.uint64(ORDER - 1))))
     return {
         lang: CharacterModel.from_counts(rows["gram"].to_numpy().view(np.uint64), rows["n"].to_numpy(), symbols)

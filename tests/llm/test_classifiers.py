@@ -64,3 +64,11 @@ def test_languages_of_unseen_documents(spark, odd_documents):
     assert all((got[i].lang_pred, got[i].score, got[i].rejected) == ("und", 0.0, True) for i in (900, 901, 902))
     assert language.identify(docs, F.lit(False)).where("lang_pred = 'und'").count() == 203
     assert language.identify(odd_documents, F.lit(True)).count() == 13
+
+
+def test_most_frequent_grams_stay(spark):
+    rows = [("aa", 1, 9), ("aa", 2, 5), ("aa", 3, 5), ("aa", 4, 1), ("bb", 1, 2), ("bb", 2, 2), ("bb", 3, 2)]
+    counts = spark.createDataFrame(rows, "lang string, gram long, n long")
+    kept = language.frequent_grams(counts, most=2)
+    assert sorted(map(tuple, kept.collect())) == [("aa", 1, 9), ("bb", 1, 2), ("bb", 2, 2), ("bb", 3, 2)]
+    assert sorted(map(tuple, language.frequent_grams(counts, most=3).where("lang = 'aa'").collect())) == rows[:3]
