@@ -35,6 +35,9 @@ BANDS = 10
 BAND_ROWS = 3
 # Sets compared in one piece of work: a block against another.
 BLOCK = 2000
+# Bits of the filter that keeps other texts out of the comparison's shuffle: 8 MB, whatever the number of documents.
+FILTER_BITS = 1 << 26
+_BITMAP_BITS = 1 << 15
 
 _WORD_MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -152,6 +155,20 @@ def _links_within(ids: list, sets: list[np.ndarray], homes: np.ndarray, percent:
     return links
 
 
+def _texts_of(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose id is in ``chosen``, and few others.
+
+    The chosen ids set bits in a bitmap of fixed size, cut into pieces and broadcast. The join that follows
+    takes out the others, so a full bitmap costs shuffled texts, not right results.
+    """
+    place = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS))
+    piece, bit = F.floor(place / _BITMAP_BITS).alias("piece"), (place % _BITMAP_BITS).alias("bit")
+    bitmaps = chosen.select(piece, bit).groupBy("piece").agg(F.bitmap_construct_agg("bit").alias("bits"))
+    byte = F.conv(F.hex(F.expr("substring(bits, cast(bit div 8 as int) + 1, 1)")), 16, 10).cast("int")
+    found = docs.select("*", piece, bit).join(F.broadcast(bitmaps), "piece")
+    return found.where(F.getbit(byte, (F.col("bit") % 8).cast("int")) == 1).select(docs.columns)
+
+
 def _confirmed(docs: DataFrame, clusters: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) between sets of one cluster, confirmed on their full sets."""
     sizes = clusters.groupBy("cluster").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
@@ -162,7 +179,7 @@ def _confirmed(docs: DataFrame, clusters: DataFrame, percent: int) -> DataFrame:
         for frame in frames:
             yield frame.drop(columns="text").assign(shingles=[shingle_set(t).tobytes() for t in frame["text"]])
 
-    sets = homes.join(docs, "id").mapInPandas(
+    sets = homes.join(_texts_of(docs, clusters), "id").mapInPandas(
         to_sets, f"cluster {id_type}, id {id_type}, blocks int, home int, shingles binary"
     )
     # Every pair of blocks is one group, named by both; a cluster of one block is one group.
