@@ -63,10 +63,17 @@ def run_catalog_import(
     return summary
 
 
-def run_rate_edits(spark: SparkSession, root: str, target: str, version: str, edits: DataFrame | None = None) -> DataFrame:
-    """Apply a batch of rate edits; publish rate card, worksheet, audit log and rejects together."""
+def run_rate_edits(
+    spark: SparkSession, root: str, target: str, version: str, edits: DataFrame | None = None, officers: DataFrame | None = None
+) -> DataFrame:
+    """Apply a batch of rate edits; publish rate card, worksheet, audit log and rejects together.
+
+    With ``officers``, the audit log names the active officer that each edit's id belongs to.
+    """
     t = published_tables(spark, root, target, before=version)
     batch = edits if edits is not None else t.p4p_point_edit
+    if officers is not None:
+        batch = E.attribute_to_officers(batch, officers)
     result = E.apply_rate_edits(batch, t.p4p_doctor_point, t.tmp_p4p_point, t.p4p_point_log)
     publish(
         {
@@ -81,8 +88,13 @@ def run_rate_edits(spark: SparkSession, root: str, target: str, version: str, ed
     return result.audit_rows
 
 
-def run_worksheet_edits(spark: SparkSession, root: str, target: str, version: str, edits: DataFrame) -> DataFrame:
+def run_worksheet_edits(
+    spark: SparkSession, root: str, target: str, version: str, edits: DataFrame, officers: DataFrame | None = None
+) -> DataFrame:
+    """Apply worksheet edits and publish the worksheet, both logs and rejects together; ``officers`` as for rate edits."""
     t = published_tables(spark, root, target, before=version)
+    if officers is not None:
+        edits = E.attribute_to_officers(edits, officers)
     result = E.apply_worksheet_edits(edits, t.tmp_p4p_point, t.p4p_point_log)
     log = t.tmp_p4p_point_log.unionByName(result.worksheet_log_rows)
     publish(

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from carepoints.__main__ import jobs, main
 from carepoints.plans import people, reports
+from carepoints.plans.jobs import published_tables
+from carepoints.sources.tables import read_table
 from tests.oracle import norm_rows
 
 
@@ -40,3 +43,23 @@ def test_wrong_parameters_are_named(sf001, given):
 def test_streaming_jobs_refuse_a_database():
     with pytest.raises(SystemExit):
         main(["service_line_ingest", "jdbc:derby:memory:none"])
+
+
+def test_change_jobs_publish_and_look_up_officers(spark, sf001, scratch):
+    edits = read_table(spark, sf001, "p4p_point_edit").where("icode IS NOT NULL").limit(20)
+    edits.withColumn("officer_id", F.lit(7)).write.parquet(f"{scratch}/edits")
+    # An officer made up for this test.
+    spark.createDataFrame([(7, "Clerk Seven", "Y")], "officer_id int, officer_name string, officer_active string").write.parquet(
+        f"{scratch}/officers"
+    )
+    given = {"target": f"{scratch}/changes", "version": "1", "edits": f"{scratch}/edits", "officers": f"{scratch}/officers"}
+    params = [part for name, value in given.items() for part in ("--param", f"{name}={value}")]
+    assert main(["run_rate_edits", sf001, *params, "--out", f"{scratch}/audit"]) == 0
+    audit = spark.read.parquet(f"{scratch}/audit")
+    assert {(r.officer_id, r.officer_name) for r in audit.collect()} == {(7, "Clerk Seven")}
+    assert published_tables(spark, sf001, f"{scratch}/changes").p4p_point_log.where("officer_name = 'Clerk Seven'").count() == audit.count()
+
+
+def test_change_jobs_name_missing_parameters(sf001):
+    with pytest.raises(SystemExit, match="target, version"):
+        main(["clear_worksheet", sf001])

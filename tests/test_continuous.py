@@ -171,6 +171,20 @@ def test_table_setup_creates_and_widens(spark, sf001, scratch):
     assert {r.status for r in again} == {"exists"}
 
 
+def test_table_setup_widens_a_table_stored_as_one_file(spark, sf001, scratch):
+    root = f"{scratch}/single"
+    rates = read_table(spark, sf001, "p4p_doctor_point").drop("finish_date")
+    rates.coalesce(1).write.parquet(f"{scratch}/parts")
+    Path(root).mkdir()
+    shutil.copy(next(Path(f"{scratch}/parts").glob("*.parquet")), table_path(root, "p4p_doctor_point"))
+    report = {(r.table_name, r.column_name): r.status for r in check_tables(spark, root).collect()}
+    assert report[("p4p_doctor_point", "finish_date")] == "added"
+    widened = spark.read.option("mergeSchema", "true").parquet(table_path(root, "p4p_doctor_point"))
+    assert "finish_date" in widened.columns
+    assert norm_rows(widened.select(*rates.columns).collect()) == norm_rows(rates.collect())
+    assert {r.status for r in check_tables(spark, root).collect()} == {"exists"}
+
+
 def test_stream_restarts_after_a_stop_between_publishing_and_recording(spark, sf001, scratch):
     t = Tables(spark, sf001)
     staged = _split(spark, t.opitemrece, f"{scratch}/staged", 2, "vn")
