@@ -23,8 +23,7 @@ ORDER = 4
 DISCOUNT = 0.75
 # Grams kept per language, at most; the most frequent ones stay. Bounds the model at 3.2 MB a language.
 MAX_GRAMS = 200_000
-# Rows scored to set each language's rejection limit, and the share of them that may exceed it.
-CALIBRATION_ROWS = 2_000
+# Share of a language's own labelled texts that may exceed its rejection limit.
 REJECTED_SHARE = 0.001
 UNDETERMINED = "und"
 
@@ -153,8 +152,11 @@ def train(docs: DataFrame, lang_col: str = "lang", text_col: str = "text") -> di
     }
 
 
-def cross_entropies(docs: DataFrame, models: dict[str, CharacterModel], id_col: str, text_col: str) -> DataFrame:
-    """(id, letters, bits): letters and word ends in the text, and the bits per one of them in each language."""
+def cross_entropies(docs: DataFrame, models: dict[str, CharacterModel], id_col: str, text_col: str, label: Column) -> DataFrame:
+    """(id, label, letters, bits): letters and word ends in the text, and the bits per one of them in each language.
+
+    ``label`` is passed on as it is.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(models)
 
     def scored(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -178,10 +180,11 @@ def cross_entropies(docs: DataFrame, models: dict[str, CharacterModel], id_col:
                 costs = np.concatenate([costs, np.column_stack(fresh)])
                 sums = np.array([costs[r].sum(axis=0) for r in rows])
                 bits = sums[:, :-1] / np.maximum(sums[:, -1:], 1)
-                yield pd.DataFrame({"id": part["id"], "letters": sums[:, -1].astype(np.int64), "bits": list(bits)})
+                yield pd.DataFrame({"id": part["id"], "label": part["label"], "letters": sums[:, -1].astype(np.int64), "bits": list(bits)})
 
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    return rows.mapInPandas(scored, f"id {rows.schema['id'].dataType.simpleString()}, letters long, bits array<double>")
+    rows = docs.select(F.col(id_col).alias("id"), label.cast("string").alias("label"), F.col(text_col).alias("text"))
+    id_type = rows.schema["id"].dataType.simpleString()
+    return rows.mapInPandas(scored, f"id {id_type}, label string, letters long, bits array<double>")
 
 
 def identify(
@@ -198,16 +201,16 @@ def identify(
     rejected. Ties go to the first language by name. Repeated rows are judged alike, other columns
     are ignored; without any labelled text every row is ``und``.
     """
-    known = docs.where(training)
-    models = train(known, lang_col, text_col)
+    models = train(docs.where(training), lang_col, text_col)
     names = list(models)
     if not names:
         return docs.select(id_col, F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(True).alias("rejected"))
-    sample = cross_entropies(known.where(F.col(lang_col).isNotNull()).limit(CALIBRATION_ROWS), models, lang_col, text_col)
+    label = F.when(training, F.col(lang_col))
+    scored = stored(cross_entropies(docs, models, id_col, text_col, label), "cross-entropies")
     limits = {
-        r["id"]: r["limit"]
-        for r in sample.where("letters > 100")
-        .groupBy("id")
+        r["label"]: r["limit"]
+        for r in scored.where("label IS NOT NULL AND letters > 100")
+        .groupBy("label")
         .agg(F.percentile_approx(F.array_min("bits"), 1 - REJECTED_SHARE).alias("limit"))
         .collect()
     }
@@ -216,7 +219,7 @@ def identify(
     weights = F.transform(bits, lambda b: F.pow(F.lit(2.0), (F.array_min(bits) - b) * F.least(F.lit(32), "letters")))
     limit = F.element_at(F.array(*[F.lit(float(limits.get(n, np.inf))) for n in names]), best)
     has_letters = F.col("letters") > 0
-    return cross_entropies(docs, models, id_col, text_col).select(
+    return scored.select(
         F.col("id").alias(id_col),
         F.when(has_letters, F.element_at(F.array(*map(F.lit, names)), best)).otherwise(UNDETERMINED).alias("lang_pred"),
         F.when(has_letters, 1 / F.aggregate(weights, F.lit(0.0), lambda a, w: a + w)).otherwise(0.0).alias("score"),
