@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carepoints.llm import near_dedup
 from carepoints.session import stored
 
+# Texts with this similarity, in percent, are copies of one page.
+NEAR_PERCENT = 80
 MAX_RATIO = 0.05
 MIN_PAGES = 3
 
@@ -15,25 +18,46 @@ def _line_key(line: Column) -> Column:
     return F.xxhash64(F.trim(line))
 
 
+def _pages(docs: DataFrame, host_col: str, text_col: str, id_col: str) -> DataFrame:
+    """(host, page, lines) of every row with a host and a text. Copies and near copies have the same ``page``."""
+    groups = near_dedup.near_groups(docs, id_col, text_col, NEAR_PERCENT).select(F.col(id_col).alias("id"), "component_id")
+    groups = stored(groups.where("id IS NOT NULL").groupBy("id").agg(F.min("component_id").alias("group")), "page-groups")
+    lines = F.filter(F.split("text", "\n"), lambda x: F.trim(x) != "")
+    rows = (
+        docs.select(F.col(host_col).alias("host"), F.col(text_col).alias("text"), F.col(id_col).alias("id"))
+        .where("host IS NOT NULL AND text IS NOT NULL")
+        .select("host", "id", F.xxhash64("text").alias("same_text"), F.array_distinct(F.transform(lines, _line_key)).alias("lines"))
+    )
+    page = F.when(F.col("group").isNull() | (F.size("lines") == 0), F.col("same_text")).otherwise(F.xxhash64("group"))
+    return rows.join(groups, "id", "left").select("host", page.alias("page"), "lines")
+
+
 def boilerplate_lines(
-    docs: DataFrame, host_col: str, text_col: str, max_ratio: float = MAX_RATIO, min_pages: int = MIN_PAGES
+    docs: DataFrame,
+    host_col: str,
+    text_col: str,
+    max_ratio: float = MAX_RATIO,
+    min_pages: int = MIN_PAGES,
+    id_col: str = "doc_id",
 ) -> DataFrame:
     """Per host, the keys of the lines found on more than ``max_ratio`` of its pages and on ``min_pages`` at least.
 
+    A group of copies or near copies is one page, for its lines and for the
+    host's total: what only copies of one text share is that text, not boilerplate.
+
     A host's list is short by arithmetic: at most its mean number of distinct
     lines per page divided by ``max_ratio``. Lines are counted per (host, line),
-    combined in each task first, so neither a site with a third of all pages
+    after each page's are told apart, so neither a site with a third of all pages
     nor a line on every page gathers in one task.
     """
-    pages = docs.select(F.col(host_col).alias("host"), F.col(text_col).alias("text")).where("host IS NOT NULL AND text IS NOT NULL")
-    lines = F.filter(F.split("text", "\n"), lambda x: F.trim(x) != "")
+    pages = stored(_pages(docs, host_col, text_col, id_col), "pages")
     counts = (
-        pages.select("host", F.explode(F.array_distinct(F.transform(lines, _line_key))).alias("line"))
+        pages.select("host", "page", F.explode("lines").alias("line"))
         .groupBy("host", "line")
-        .agg(F.count(F.lit(1)).alias("pages_with_line"))
+        .agg(F.count_distinct("page").alias("pages_with_line"))
         .where(F.col("pages_with_line") >= min_pages)
     )
-    totals = pages.groupBy("host").agg(F.count(F.lit(1)).alias("host_pages"))
+    totals = pages.groupBy("host").agg(F.count_distinct("page").alias("host_pages"))
     return (
         counts.join(totals, "host")
         .where(F.col("pages_with_line") > max_ratio * F.col("host_pages"))
@@ -48,14 +72,17 @@ def drop_boilerplate(
     text_col: str = "text",
     max_ratio: float = MAX_RATIO,
     min_pages: int = MIN_PAGES,
+    id_col: str = "doc_id",
 ) -> DataFrame:
     """``docs`` with the boilerplate lines of each host taken out of ``text_col``; every row and column stays.
 
     Lines are compared without surrounding blanks. Blank lines stay. A text
     made of boilerplate only becomes empty. Rows with a NULL host or text are
-    unchanged. Repeated rows count as separate pages.
+    unchanged. Copies and near copies count as one page, and so do rows that
+    repeat an id. A host with fewer than ``min_pages`` texts that differ by more
+    than that keeps all its lines.
     """
-    found = stored(boilerplate_lines(docs, host_col, text_col, max_ratio, min_pages), "boilerplate")
+    found = stored(boilerplate_lines(docs, host_col, text_col, max_ratio, min_pages, id_col), "boilerplate")
     packed = docs.select(F.struct("*").alias("row"), F.col(host_col).alias("host"))
     cleaned = F.array_join(
         F.filter(F.split(F.col(f"row.`{text_col}`"), "\n"), lambda x: ~F.array_contains(F.col("lines"), _line_key(x))), "\n"

@@ -17,6 +17,7 @@ Documents that share a table key are candidates. What follows is exact:
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,10 +30,9 @@ from carepoints.llm.graph import components
 from carepoints.session import stored
 
 SHINGLE_WORDS = 5
-# With 10 bands of 3 minhashes in either collection, two sets with a similarity of 0.85 miss each other with
-# a probability of 2 * (1 - 0.85 ** 3) ** 10 = 0.00015; with 0.9, of 0.000004.
-BANDS = 10
 BAND_ROWS = 3
+# Two sets that are just similar enough to be linked miss each other as candidates with this probability at most.
+MISSED = 0.00015
 # Sets compared in one piece of work: a block against another.
 BLOCK = 2000
 # Bits of the filter that keeps other texts out of the comparison's shuffle: 8 MB, whatever the number of documents.
@@ -65,6 +65,15 @@ def shingle_set(text: str | None, size: int = SHINGLE_WORDS) -> np.ndarray:
     return np.unique(_mixed(total + np.uint64(size)))
 
 
+def bands_for(percent: int) -> int:
+    """Bands in either collection, so that sets with a similarity of ``percent`` / 100 share a table but for ``MISSED``.
+
+    They miss each other with a probability of 2 * (1 - similarity ** BAND_ROWS) ** bands at most.
+    """
+    apart = 1 - (min(percent, 99) / 100) ** BAND_ROWS
+    return math.ceil(math.log(MISSED / 2) / math.log(apart))
+
+
 def _band_hashes(shingles: np.ndarray, seeds: np.ndarray) -> np.ndarray:
     """The hash of each band: ``BAND_ROWS`` minhashes combined. Long sets are taken in slices of bounded size."""
     least = np.full(len(seeds), np.iinfo(np.uint64).max, np.uint64)
@@ -78,12 +87,12 @@ def _band_hashes(shingles: np.ndarray, seeds: np.ndarray) -> np.ndarray:
     return _mixed(total)
 
 
-def signatures(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+def signatures(docs: DataFrame, id_col: str, text_col: str, n_bands: int) -> DataFrame:
     """(id, n_shingles, set_key, a, b): the size and 128-bit hash of each set, and its two collections of band hashes.
 
     Keys are NULL for a set without shingles.
     """
-    seeds = np.random.default_rng(5).integers(1, 1 << 63, 2 * BANDS * BAND_ROWS, np.uint64) * np.uint64(2) + np.uint64(1)
+    seeds = np.random.default_rng(5).integers(1, 1 << 63, 2 * n_bands * BAND_ROWS, np.uint64) * np.uint64(2) + np.uint64(1)
 
     def batches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -92,7 +101,7 @@ def signatures(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
                 shingles = shingle_set(text)
                 if len(shingles):
                     bands = _band_hashes(shingles, seeds).view(np.int64)
-                    rows.append((len(shingles), xxhash.xxh3_128_digest(shingles.tobytes()), bands[:BANDS], bands[BANDS:]))
+                    rows.append((len(shingles), xxhash.xxh3_128_digest(shingles.tobytes()), bands[:n_bands], bands[n_bands:]))
                 else:
                     rows.append((0, None, None, None))
             out = pd.DataFrame(rows, columns=["n_shingles", "set_key", "a", "b"], index=frame.index)
@@ -222,7 +231,7 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     without an id is kept, with a NULL component.
     Other columns are ignored, and an empty table gives an empty result.
     """
-    signed = stored(signatures(docs, id_col, text_col), "signatures")
+    signed = stored(signatures(docs, id_col, text_col, bands_for(percent)), "signatures")
     classes = signed.where("set_key IS NOT NULL AND id IS NOT NULL").groupBy("set_key").agg(
         F.min("id").alias("id"), F.first("a").alias("a"), F.first("b").alias("b")
     )

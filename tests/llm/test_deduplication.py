@@ -77,6 +77,17 @@ def test_boilerplate_lines_go_and_rows_stay(spark, odd_documents):
     assert out.columns == odd_documents.columns and out.count() == 13
 
 
+def test_copies_of_one_text_are_no_boilerplate(spark):
+    rng = random.Random(2)
+    own = ["\n".join(" ".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=12)) for _ in range(8)) for _ in range(41)]
+    rows = [(i, own[i] + "\nmenu", "a") for i in range(40)]
+    rows += [(100 + i, own[40] + "\nmenu", "a") for i in range(20)]
+    # Near copies: each has a last line of its own.
+    rows += [(200 + i, f"{own[40]}\nmenu\nseen {i}", "a") for i in range(5)]
+    got = {r.doc_id: r.text for r in drop_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert got == {i: text.replace("\nmenu", "") for i, text, _ in rows}
+
+
 @pytest.mark.parametrize("operator", [exact_groups, drop_boilerplate])
 def test_no_documents(odd_documents, operator):
     assert operator(odd_documents.where("false")).count() == 0
