@@ -1,4 +1,4 @@
-"""Drop lines that a large share of one site's pages repeat: menus, notices, footers."""
+"""Drop lines that many of one site's pages repeat: menus, notices, footers."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from carepoints.session import stored
 
 # Texts with this similarity, in percent, are copies of one page.
 NEAR_PERCENT = 80
-MAX_RATIO = 0.05
+MAX_RATIO = 0.01
 MIN_PAGES = 3
 
 

@@ -88,6 +88,12 @@ def test_copies_of_one_text_are_no_boilerplate(spark):
     assert got == {i: text.replace("\nmenu", "") for i, text, _ in rows}
 
 
+def test_lines_on_a_small_share_of_a_large_host_are_boilerplate(spark):
+    rows = [(i, f"text {i}\nlast {i}" + "\nnotice" * (i < 8) + "\nthanks" * (i in (20, 21)), "a") for i in range(400)]
+    got = drop_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert got.where("text LIKE '%notice%'").count() == 0 and got.where("text LIKE '%thanks%'").count() == 2
+
+
 @pytest.mark.parametrize("operator", [exact_groups, drop_boilerplate])
 def test_no_documents(odd_documents, operator):
     assert operator(odd_documents.where("false")).count() == 0
