@@ -45,7 +45,8 @@ _SYLLABLES = {
     "cyrillic": "бар ден фел гор хал кам лин мор нес пол рад сен тар вел вин зор".split(),
 }
 _ATTEMPTS = 30
-_SURNAME_ENDS = {("man", "cyrillic"): "ов", ("woman", "cyrillic"): "ова"}
+# What made-up given names end in.
+_GIVEN_ENDS = {("man", "latin"): "o", ("woman", "latin"): "a", ("man", "cyrillic"): "", ("woman", "cyrillic"): "а"}
 
 
 def _may_be_private(text: Column) -> Column:
@@ -112,6 +113,12 @@ def _check_digit(digits: Column) -> Column:
     return ((10 - total % 10) % 10).cast("string")
 
 
+def _made_up(script: str, stream: Column, syllables: Column) -> Column:
+    """A name of so many syllables."""
+    parts = F.transform(F.sequence(F.lit(0), syllables - 1), lambda i: _pick(_SYLLABLES[script], _byte(stream, i)))
+    return F.initcap(F.array_join(parts, ""))
+
+
 def _surrogate(kind: Column, canonical: Column, attempt: Column, key: str) -> Column:
     def stream(of: Column) -> Column:
         return F.sha2(F.concat_ws("\x00", F.lit(key), of, attempt.cast("string")), 512)
@@ -124,18 +131,17 @@ def _surrogate(kind: Column, canonical: Column, attempt: Column, key: str) -> Co
     head = F.concat(F.substring(canonical, 1, 1), _scrambled(F.expr("substring(canonical, 2, length(canonical) - 2)"), own))
     card = F.concat(head, _check_digit(head))
     phone = F.concat(F.substring(canonical, 1, 1), _scrambled(F.expr("substring(canonical, 2)"), own))
-    name = F.lit(None).cast("string")
-    surname_stream = stream(F.substring_index(canonical, " ", -1))
+    # Names grow by a syllable with each attempt, so there are always enough of them.
+    cyrillic = canonical.rlike(r"\p{IsCyrillic}")
+    ending = F.when(canonical.rlike("(?:[оеё]в|ин|ий)$"), "ов").when(canonical.rlike("(?:[оеё]ва|ина|ая)$"), "ова").otherwise("енко")
+    name = F.when(cyrillic, F.concat(_made_up("cyrillic", own, 5 + attempt), ending)).otherwise(_made_up("latin", own, 5 + attempt))
     for (gender, script), given in _GIVEN.items():
-        parts = [_pick(_SYLLABLES[script], _byte(surname_stream, i)) for i in range(5)]
-        surname = F.concat(F.initcap(F.concat(*parts)), F.lit(_SURNAME_ENDS.get((gender, script), "")))
-        first = _pick(given, _byte(stream(F.substring_index(canonical, " ", 1)), 0))
-        full = F.when(canonical.contains(" "), F.concat_ws(" ", first, surname)).otherwise(surname)
-        in_script = canonical.rlike(r"\p{IsCyrillic}") == F.lit(script == "cyrillic")
-        name = F.when((kind == gender) & in_script, full).otherwise(name)
+        made_up = F.concat(_made_up(script, own, 1 + attempt), F.lit(_GIVEN_ENDS[gender, script]))
+        first = F.when(attempt == 0, _pick(given, _byte(own, 0))).otherwise(made_up)
+        name = F.when((kind == gender) & (cyrillic == F.lit(script == "cyrillic")), first).otherwise(name)
     return (
         F.when(kind == "email", email).when(kind == "ip", ip).when(kind == "card", card).when(kind == "phone", phone)
-        .when(kind.isin("man", "woman"), name).otherwise(_scrambled(canonical, own))
+        .when(kind.isin("surname", *_TITLES), name).otherwise(_scrambled(canonical, own))
     )
 
 
@@ -151,11 +157,26 @@ def _in_format(surface: Column, digits: Column) -> Column:
     return F.aggregate(F.split(surface, ""), start, step, lambda s: s["text"])
 
 
+def _words(kind: Column, before: Column, value: Column) -> Column:
+    """The parts of a mention with surrogates of their own: a name's given name and surname, or the whole entity."""
+
+    def part(kind: Column, before: Column, value: Column) -> Column:
+        return F.struct(kind.alias("kind"), before.alias("before"), value.alias("value"))
+
+    surname = F.lit("surname")
+    given = part(kind, before, F.substring_index(value, " ", 1))
+    both = F.array(given, part(surname, F.lit(" "), F.substring_index(value, " ", -1)))
+    return (
+        F.when(~kind.isin(*_TITLES), F.array(part(kind, before, value)))
+        .when(value.contains(" "), both).otherwise(F.array(part(surname, before, value)))
+    )
+
+
 def surrogates(entities: DataFrame, key: str) -> DataFrame:
     """(kind, canonical, surrogate) for distinct (kind, canonical), with no surrogate used twice or equal to a real entity.
 
-    Of entities that clash, the first keeps its surrogate and the others try again. If a format is too short
-    to give every entity a surrogate of its own, that ends in an error.
+    Of entities that clash, the first keeps its surrogate and the others try again. Names grow until each has its
+    own. If a format of fixed length is too short for that, it ends in an error.
     """
     found = stored(entities.withColumn("attempt", F.lit(0)), "entities")
     for _ in range(_ATTEMPTS):
@@ -191,6 +212,8 @@ def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", tex
         .withColumn("kind", _kind(F.col("surface")))
         .withColumn("before", _before(F.col("kind"), F.col("surface")))
         .withColumn("value", F.expr("substring(surface, length(before) + 1)"))
+        .select("text_key", "at", F.posexplode(_words(F.col("kind"), F.col("before"), F.col("value"))).alias("nth", "word"))
+        .select("text_key", "at", "nth", "word.*")
         .withColumn("canonical", _canonical(F.col("kind"), F.col("value")))
     )
     mentions = stored(mentions, "mentions")
@@ -198,7 +221,9 @@ def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", tex
     fresh = F.when(F.col("kind").isin("card", "phone"), _in_format(F.col("value"), F.col("surrogate"))).otherwise(F.col("surrogate"))
     replaced = (
         mentions.join(named, ["kind", "canonical"])
-        .select("text_key", F.struct("at", F.concat("before", fresh).alias("text")).alias("part"))
+        .select("text_key", "at", F.struct("nth", F.concat("before", fresh).alias("text")).alias("word"))
+        .groupBy("text_key", "at").agg(F.array_join(F.array_sort(F.collect_list("word"))["text"], "").alias("text"))
+        .select("text_key", F.struct("at", "text").alias("part"))
         .groupBy("text_key").agg(F.array_sort(F.collect_list("part")).alias("parts"))
     )
     gaps = F.split("text", _ANY, -1)
