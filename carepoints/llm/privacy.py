@@ -1,7 +1,7 @@
 """Replace personal data by surrogates: keyed, consistent in type, and distinct.
 
 Detected entities are e-mail addresses, telephone and card numbers, IP
-addresses, passwords and access keys, and names after a title. The same entity
+addresses, passwords and access keys, and the people named after a title, wherever the same text names them. The same entity
 gets the same surrogate in every document, and two entities never share one.
 Surrogates keep the original's format: separators, letter case, a card's check
 digit, a name's gender and script. Without the key they can't be traced back.
@@ -18,7 +18,9 @@ _SECRET = r"(?i:password|passwd|secret|token|api[_-]?key)\s{0,3}[=:]\s{0,3}[\"']
 _TITLES = {
     "man": "Mr Herr Señor Monsieur Господин господин".split(),
     "woman": "Mrs Ms Miss Frau Señora Madame Госпожа госпожа".split(),
+    "person": "Dr Prof Professor Доктор доктор Профессор профессор".split(),
 }
+_DEGREES = rf"(?:(?:{'|'.join(_TITLES['person'])})\.? )*"
 _NAME = r"\p{Lu}\p{L}+(?: \p{Lu}\p{L}+)?"
 
 # Kind of entity -> (what stands before it and stays, the entity itself).
@@ -29,16 +31,19 @@ ENTITIES = {
     "ip": ("", r"\b\d{1,3}(?:\.\d{1,3}){3}\b"),
     "card": ("", r"\b\d(?:[ -]?\d){12,18}\b"),
     "phone": ("", r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}|\b\d{3}[ .-]\d{3}[ .-]\d{4})\b|\+\d{1,3}(?:[ .-]?\d{2,4}){2,4}\b"),
-    **{kind: (rf"(?<!\p{{L}})(?:{'|'.join(titles)})\.? ", _NAME) for kind, titles in _TITLES.items()},
+    **{kind: (rf"(?<!\p{{L}})(?:{'|'.join(titles)})\.? {_DEGREES}", _NAME) for kind, titles in _TITLES.items()},
 }
 _ANY = "|".join(f"(?:{before}(?:{entity}))" for before, entity in ENTITIES.values())
+_TITLED = rf"(?:{'|'.join(ENTITIES[kind][0] for kind in _TITLES)})({_NAME})"
 
 # Given names by (kind, script), and syllables that surnames are made of.
 _GIVEN = {
     ("man", "latin"): "Adam Bruno Carl David Emil Felix Hugo Ivan Jonas Leon Martin Noel Oscar Paul Simon Victor".split(),
     ("woman", "latin"): "Alice Bella Clara Diana Emma Flora Helen Irene Julia Laura Maria Nora Olivia Rosa Sara Vera".split(),
+    ("person", "latin"): "Alex Andy Ariel Charlie Chris Jamie Jean Jess Kim Lee Morgan Nicky Robin Sam Sascha Toni".split(),
     ("man", "cyrillic"): "Антон Борис Виктор Глеб Денис Егор Иван Кирилл Лев Максим Никита Олег Павел Роман Семён Тимур".split(),
     ("woman", "cyrillic"): "Алла Вера Галина Дарья Елена Жанна Зоя Инна Кира Лидия Мария Нина Ольга Полина Раиса Софья".split(),
+    ("person", "cyrillic"): "Саша Женя Валя Слава Шура Вася".split(),
 }
 _SYLLABLES = {
     "latin": "bar den fel gor hal kam lin mor nes pol rad sen tar vel win zor".split(),
@@ -46,7 +51,10 @@ _SYLLABLES = {
 }
 _ATTEMPTS = 30
 # What made-up given names end in.
-_GIVEN_ENDS = {("man", "latin"): "o", ("woman", "latin"): "a", ("man", "cyrillic"): "", ("woman", "cyrillic"): "а"}
+_GIVEN_ENDS = {
+    ("man", "latin"): "o", ("woman", "latin"): "a", ("person", "latin"): "y",
+    ("man", "cyrillic"): "", ("woman", "cyrillic"): "а", ("person", "cyrillic"): "и",
+}
 
 
 def _may_be_private(text: Column) -> Column:
@@ -57,8 +65,26 @@ def _may_be_private(text: Column) -> Column:
     return found
 
 
+def _pattern(text: Column) -> Column:
+    """What to look for in a text: every entity, and the people it names after a title wherever else they are named."""
+    names = F.array_distinct(F.regexp_extract_all(text, F.lit(_TITLED), F.lit(1)))
+    surnames = F.transform(names, lambda name: F.substring_index(name, " ", -1))
+    again = F.concat(F.lit(r"|(?<!\p{L})(?:"), F.array_join(F.array_union(names, surnames), "|"), F.lit(r")(?!\p{L})"))
+    return F.concat(F.lit(_ANY), F.when(F.size(names) > 0, again).otherwise(""))
+
+
+def _with_gender(mentions: DataFrame) -> DataFrame:
+    """People named without a gender take that of the same name in the same text, or else in any text."""
+    known = mentions.where(F.col("kind").isin("man", "woman"))
+    here = known.groupBy("text_key", "value").agg(F.min("kind").alias("kind_here"))
+    anywhere = known.groupBy("value").agg(F.min("kind").alias("kind_anywhere"))
+    kind = F.when(F.col("kind") == "person", F.coalesce("kind_here", "kind_anywhere", "kind")).otherwise(F.col("kind"))
+    joined = mentions.join(here, ["text_key", "value"], "left").join(anywhere, "value", "left")
+    return joined.withColumn("kind", kind).select(mentions.columns)
+
+
 def _kind(surface: Column) -> Column:
-    kind = F.lit(None).cast("string")
+    kind = F.lit("person")
     for name, (before, entity) in reversed(ENTITIES.items()):
         kind = F.when(surface.rlike(f"^(?:{before}(?:{entity}))$"), name).otherwise(kind)
     return kind
@@ -205,13 +231,16 @@ def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", tex
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     private = F.coalesce(_may_be_private(F.col("text")) & F.col("text").rlike(_ANY), F.lit(False))
-    marked = rows.where(private).withColumn("text_key", F.md5("text"))
+    marked = rows.where(private).withColumn("text_key", F.md5("text")).withColumn("pattern", _pattern(F.col("text")))
     mentions = (
-        marked.select("text_key", F.posexplode(F.regexp_extract_all("text", F.lit(_ANY), F.lit(0))).alias("at", "surface"))
+        marked.select("text_key", F.posexplode(F.regexp_extract_all("text", "pattern", F.lit(0))).alias("at", "surface"))
         .groupBy("text_key", "at").agg(F.min("surface").alias("surface"))
         .withColumn("kind", _kind(F.col("surface")))
         .withColumn("before", _before(F.col("kind"), F.col("surface")))
         .withColumn("value", F.expr("substring(surface, length(before) + 1)"))
+    )
+    mentions = (
+        _with_gender(stored(mentions, "surfaces"))
         .select("text_key", "at", F.posexplode(_words(F.col("kind"), F.col("before"), F.col("value"))).alias("nth", "word"))
         .select("text_key", "at", "nth", "word.*")
         .withColumn("canonical", _canonical(F.col("kind"), F.col("value")))
@@ -226,7 +255,7 @@ def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", tex
         .select("text_key", F.struct("at", "text").alias("part"))
         .groupBy("text_key").agg(F.array_sort(F.collect_list("part")).alias("parts"))
     )
-    gaps = F.split("text", _ANY, -1)
+    gaps = F.split("text", F.col("pattern"), -1)
     rebuilt = F.array_join(F.zip_with(gaps, "parts", lambda gap, part: F.concat(gap, F.coalesce(part["text"], F.lit("")))), "")
     changed = marked.join(replaced, "text_key").select("id", rebuilt.alias("text"), F.size("parts").alias("n_entities"))
     same = rows.where(~private).withColumn("n_entities", F.lit(0))
