@@ -58,8 +58,8 @@ _GIVEN_ENDS = {
 
 
 def _may_be_private(text: Column) -> Column:
-    """A quick test that every text with an entity passes: most texts have no digit, sign or title at all."""
-    found = text.rlike("[0-9@=:]")
+    """A quick test that every text with an entity passes: most texts have no digit, sign, key or title at all."""
+    found = text.rlike("[0-9@=:]") | text.contains("AKIA")
     for title in sum(_TITLES.values(), []):
         found = found | text.contains(title)
     return found
