@@ -30,7 +30,8 @@ def without_boilerplate(spark: SparkSession, docs: DataFrame, root: str) -> Data
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep the first document of each group of near duplicates. Rows that repeat an id stay or go together."""
-    dropped = stored(near_dedup.near_groups(docs).where("NOT kept").select("doc_id").distinct(), "near-copies")
+    groups = near_dedup.near_groups(docs, percent=line_dedup.NEAR_PERCENT)
+    dropped = stored(groups.where("NOT kept").select("doc_id").distinct(), "near-copies")
     return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
 
 

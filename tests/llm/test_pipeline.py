@@ -12,3 +12,11 @@ def test_pipeline_over_a_folder_of_tables(spark, sf001):
         assert docs.columns == start.columns, name
     out = corpus_pipeline.run(spark, sf001)
     assert 0 < out.count() < start.count() and "tokens" in out.columns
+
+
+def test_texts_that_are_four_fifths_alike_are_near_duplicates(spark):
+    words = [f"w{i}" for i in range(100)]
+    edited = [f"new{i}" if i in (30, 60) else word for i, word in enumerate(words)]
+    # 86 of 106 runs of five words are in both.
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(edited)), (3, "another text")], "doc_id long, text string")
+    assert {r.doc_id for r in corpus_pipeline.one_of_each_group(spark, docs, "").collect()} == {1, 3}
