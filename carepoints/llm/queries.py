@@ -7,7 +7,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carepoints.llm import bpe, decontamination, exact_dedup, language, line_dedup, near_dedup, privacy, quality, sharding, url_filter
+from carepoints.llm import (
+    bpe,
+    decontamination,
+    exact_dedup,
+    language,
+    line_dedup,
+    near_dedup,
+    privacy,
+    quality,
+    search,
+    sharding,
+    toxicity,
+    url_filter,
+    whitening,
+)
 from carepoints.llm.common import documents
 from carepoints.llm.url_labels import url_labels
 
@@ -61,6 +75,28 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How likely every document is toxic. Labels of one fold of four are held out for evaluation."""
+    docs, held_out = documents(spark, root), quality.fold(F.col("doc_id"), 4) == 2
+    model = toxicity.train(docs, spark.read.parquet(f"{root}/labels.parquet").where(~held_out))
+    return toxicity.score_documents(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= toxicity.TOXIC).cast("int").alias("predicted"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding's place along the 16 leading components of all distinct ones, in standard deviations."""
+    return whitening.whiten(spark.read.parquet(f"{root}/embeddings.parquet"))
+
+
+def benchmark_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    """The documents that are closest to each benchmark item by their words."""
+    return search.top_documents(documents(spark, root), spark.read.parquet(f"{root}/benchmark.parquet"))
+
+
 def language_predictions(spark: SparkSession, root: str) -> DataFrame:
     """Every document's language. One fold of five is held out for evaluation."""
     docs, held_out = documents(spark, root), quality.fold(F.col("doc_id"), 5) == 0
