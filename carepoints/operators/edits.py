@@ -168,20 +168,18 @@ class WorksheetEditResult:
     next_audit: DataFrame
 
 
-def apply_worksheet_edits(edits: DataFrame, worksheet: DataFrame, log: DataFrame) -> WorksheetEditResult:
+def apply_worksheet_edits(
+    edits: DataFrame, worksheet: DataFrame, log: DataFrame, worksheet_log: DataFrame
+) -> WorksheetEditResult:
     """Apply worksheet point edits: shift new to old, set new, write both logs; the rate card is untouched.
 
     ``edits`` has seq, ts, icode, point_new, officer_id, officer_name. An item
     missing from the worksheet is rejected. Each edit's old point is the
-    previous edit's new point, or the worksheet's stored point for the first.
+    previous edit's new point, or the worksheet's stored point for the first. Of an
+    item's repeated worksheet rows, the highest by name, income and point counts (NULL is lowest).
     """
     stored = worksheet.where(F.col("icode").isNotNull()).groupBy("icode").agg(
-        F.min_by(
-            F.struct("meaning", "income_name", "point_new"),
-            F.struct(
-                F.col("meaning").isNull(), F.col("meaning"), F.col("income_name").isNull(), F.col("income_name")
-            ),
-        ).alias("row")
+        F.max(F.struct("meaning", "income_name", "point_new")).alias("row")
     )
     checked = edits.join(stored, "icode", "left")
     rejected = checked.where(F.col("row").isNull()).select("seq", "icode", F.lit("unknown_item").alias("reason"))
@@ -190,17 +188,18 @@ def apply_worksheet_edits(edits: DataFrame, worksheet: DataFrame, log: DataFrame
     chained = chained.withColumn(
         "old", F.when(F.col("_prev").isNotNull(), F.col("_prev.v")).otherwise(F.col("row.point_new")).cast(POINT)
     )
-    sheet_log = chained.select(
+    numbered = number_within(chained, [], [F.col("seq").asc()], name="_n")
+    sheet_log = numbered.select(
+        (next_id_base(worksheet_log, "id") + F.col("_n")).cast("bigint").alias("id"),
         "seq",
         "icode",
         F.col("row.meaning").alias("meaning"),
         F.col("row.income_name").alias("income_name"),
         F.round(F.col("old"), 2).cast(LOG_POINT).alias("old_point"),
         F.round(F.col("point_new"), 2).cast(LOG_POINT).alias("new_point"),
-        F.coalesce(F.col("officer_name"), F.lit(C.WORKSHEET_DEFAULT_OFFICER)).alias("changed_by"),
+        F.coalesce(F.nullif("officer_name", F.lit(C.SYSTEM_OFFICER)), F.lit(C.WORKSHEET_DEFAULT_OFFICER)).alias("changed_by"),
         F.col("ts").cast(TS).alias("changed_at"),
     )
-    numbered = number_within(chained, [], [F.col("seq").asc()], name="_n")
     audit_rows = numbered.select(
         (next_id_base(log, "p4p_point_log_id") + F.col("_n")).cast("bigint").alias("p4p_point_log_id"),
         "icode",
@@ -227,11 +226,11 @@ def apply_worksheet_edits(edits: DataFrame, worksheet: DataFrame, log: DataFrame
 
 
 def worksheet_history(worksheet_log: DataFrame) -> DataFrame:
-    """Worksheet log rows ranked per item, newest first (changed_at, then seq, descending)."""
+    """Worksheet log rows ranked per item, newest first (changed_at, then id, descending)."""
     ranked = number_within(
         worksheet_log,
         ["icode"],
-        [F.col("changed_at").desc_nulls_first(), F.col("seq").desc_nulls_first()],
+        [F.col("changed_at").desc_nulls_first(), F.col("id").desc_nulls_first()],
         name="rank_in_item",
     )
     return ranked.select(*WORKSHEET_LOG.fieldNames(), "rank_in_item")

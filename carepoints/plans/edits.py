@@ -6,8 +6,12 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from carepoints.operators import audit as A
 from carepoints.operators import edits as E
+from carepoints.operators.settlement import closed_month_adjustments as adjustments
+from carepoints.plans.ledger import append_pay_runs, read_ledger, run_closings
 from carepoints.plans.reports import HISTORY_FROM, HISTORY_TO
+from carepoints.session import scratch_folder
 from carepoints.sources.tables import Tables, open_tables
 
 # Point in time used by the standard as-of rebuild.
@@ -44,6 +48,32 @@ def audit_consistency_check(spark: SparkSession, root: str | Tables) -> DataFram
     return E.audit_consistency_check(t.p4p_doctor_point, t.p4p_point_log)
 
 
+def audit_origin(spark: SparkSession, root: str | Tables) -> DataFrame:
+    """Whether an import, a rate edit or a worksheet edit wrote each audit row."""
+    t = open_tables(spark, root)
+    return A.audit_origin(t.p4p_point_log, t.tmp_p4p_point_log)
+
+
+def closed_month_adjustments(spark: SparkSession, root: str | Tables) -> DataFrame:
+    """How late lines and changed rates move the points of every doctor's closed months."""
+    t = open_tables(spark, root)
+    return adjustments(t.opitemrece, t.p4p_doctor_point, A.scoring_entries(t.p4p_point_log, t.tmp_p4p_point_log))
+
+
+def monthly_pay_ledger(
+    spark: SparkSession,
+    root: str | Tables,
+    target: str | None = None,
+    first_run: dt.date = dt.date(2023, 11, 1),
+    last_run: dt.date = dt.date(2025, 10, 1),
+) -> DataFrame:
+    """The ledger under ``target`` (or a new folder) after appending all monthly pay runs that it lacks."""
+    t, target = open_tables(spark, root), target or scratch_folder(spark, "pay-ledger")
+    log = A.scoring_entries(t.p4p_point_log, t.tmp_p4p_point_log)
+    append_pay_runs(spark, t.opitemrece, t.p4p_doctor_point, log, target, run_closings(first_run, last_run))
+    return read_ledger(spark, target)
+
+
 def rate_card_as_of(spark: SparkSession, root: str | Tables, as_of: dt.datetime = AS_OF) -> DataFrame:
     t = open_tables(spark, root)
     return E.rate_card_as_of(t.p4p_doctor_point, t.p4p_point_log, as_of)

@@ -95,8 +95,8 @@ def run_worksheet_edits(
     t = published_tables(spark, root, target, before=version)
     if officers is not None:
         edits = E.attribute_to_officers(edits, officers)
-    result = E.apply_worksheet_edits(edits, t.tmp_p4p_point, t.p4p_point_log)
-    log = t.tmp_p4p_point_log.unionByName(result.worksheet_log_rows)
+    result = E.apply_worksheet_edits(edits, t.tmp_p4p_point, t.p4p_point_log, t.tmp_p4p_point_log)
+    log = t.tmp_p4p_point_log.unionByName(result.worksheet_log_rows.drop("seq"))
     publish(
         {
             "tmp_p4p_point": result.next_worksheet,
@@ -188,11 +188,15 @@ def export_rate_card(spark: SparkSession, root: str, path: str) -> DataFrame:
     return EX.export_rate_card(RC.rate_card_export_rows(t.p4p_doctor_point, t.nondrugitems, t.income), path)
 
 
-def export_statements(spark: SparkSession, root: str, path: str, date_from, date_to) -> bool:
-    """Write each doctor's statement for the period to its own folder; nothing when no lines remain."""
+def export_statements(spark: SparkSession, root: str, path: str, date_from, date_to) -> DataFrame:
+    """Write each doctor's statement for the period to a file in its own folder; nothing when no lines remain.
+
+    Returns the records as written: sheet_name, record_no and record.
+    """
     t = Tables(spark, root)
     report = R.point_report(t.opitemrece, t.p4p_doctor_point, t.nondrugitems, t.income, t.doctor, date_from, date_to)
     groups = stored(R.doctor_groups(report), "statement-totals")
-    names = ST.statement_names(groups).checkpoint(eager=True)
-    rows = ST.statement_rows(report, groups).join(names.select("doctor_key", "sheet_name"), "doctor_key")
-    return EX.export_statements(EX.statement_file_rows(rows, names, date_from, date_to), path)
+    names = stored(ST.statement_names(groups).join(groups.select("doctor_key", "line_count"), "doctor_key"), "statement-names")
+    records = stored(EX.statement_records(ST.statement_rows(report, groups), names, date_from, date_to), "statement-records")
+    EX.export_statements(records, path)
+    return records

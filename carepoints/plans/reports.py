@@ -8,6 +8,8 @@ from carepoints.functions.expr import lenient_int_list
 from carepoints.operators import analytics as A
 from carepoints.operators import report as R
 from carepoints.operators import statements as S
+from carepoints.plans.jobs import export_statements
+from carepoints.session import scratch_folder
 from carepoints.sources.tables import Tables, open_tables
 
 # Full service history covered by the standard runs (inclusive).
@@ -76,6 +78,13 @@ def doctor_statements(spark: SparkSession, root: str | Tables, date_from=HISTORY
     return S.doctor_statements(report_for(open_tables(spark, root), date_from, date_to))
 
 
+def statement_export_files(
+    spark: SparkSession, root: str, path: str | None = None, date_from=HISTORY_FROM, date_to=HISTORY_TO
+) -> DataFrame:
+    """The records of every doctor's statement file, written under ``path`` or a new folder of its own."""
+    return export_statements(spark, root, path or f"{scratch_folder(spark, 'statements')}/files", date_from, date_to)
+
+
 def monthly_doctor_points(spark: SparkSession, root: str | Tables) -> DataFrame:
     return A.monthly_doctor_points(report_for(open_tables(spark, root)))
 

@@ -105,7 +105,7 @@ AUDIT_LOG = _schema(
 )
 
 WORKSHEET_LOG = _schema(
-    ("seq", T.LongType()),
+    ("id", T.LongType()),
     ("icode", T.StringType()),
     ("meaning", T.StringType()),
     ("income_name", T.StringType()),

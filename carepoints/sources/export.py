@@ -1,12 +1,12 @@
-"""CSV exports: the rate card as one file, and statements as one folder per doctor."""
+"""CSV exports: the rate card as one file, and each doctor's statement as a file ready to hand out."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carepoints.functions import expr as X
-from carepoints.schemas import POINT, POINT_SUM, TS
+from carepoints.schemas import POINT, TS
 
 # CSV options that keep text exactly as it is: no trimming, inner quotes doubled.
 CSV_OPTIONS = {
@@ -54,50 +54,60 @@ def export_rate_card(rows: DataFrame, path: str) -> DataFrame:
     )
 
 
-STATEMENT_FILE_COLUMNS = ["row_kind", "line_no", "date_th", "hn", "item", "income", "point"]
+# Records written as one row of the text writer. A doctor's file is made by one task, which only strings these together.
+RECORDS_PER_BLOCK = 5000
+STATEMENT_COLUMNS = ("ลำดับ", "วันที่", "HN", "ชื่อรายการ", "Income", "Point")
 
 
-def statement_file_rows(statements: DataFrame, names: DataFrame, date_from, date_to) -> DataFrame:
-    """Rows written for each doctor: a title line, the numbered lines, then the subtotal.
+def _record(*cells: Column) -> Column:
+    """The cells with commas between them. A cell with a comma, quote or line break stands in quotes, inner ones doubled."""
+    quoted = [F.when(c.rlike('[,"\r\n]'), F.concat(F.lit('"'), F.replace(c, F.lit('"'), F.lit('""')), F.lit('"'))).otherwise(c) for c in cells]
+    return F.concat_ws(",", *quoted)
 
-    ``names`` has doctor_key, doctor_name and sheet_name. ``_order`` puts the
-    title first and the subtotal last within each sheet.
+
+def statement_records(statements: DataFrame, names: DataFrame, date_from, date_to) -> DataFrame:
+    """Each statement file's records in order: sheet_name, record_no from 1, and the record's exact text.
+
+    A file has a title with the doctor's name, the period, an empty record, the column heads, the numbered lines and the
+    subtotal. ``statements`` has the rows of :func:`carepoints.operators.statements.statement_rows`;
+    ``names`` has doctor_key, doctor_name, sheet_name and line_count.
     """
-    period = F.concat(F.lit("ช่วงวันที่ "), X.thai_date(F.lit(date_from).cast("date")), F.lit(" - "), X.thai_date(F.lit(date_to).cast("date")))
-    titles = names.select(
-        "sheet_name",
-        F.lit("title").alias("row_kind"),
-        F.lit(None).cast("int").alias("line_no"),
-        F.lit(None).cast("string").alias("date_th"),
-        F.lit(None).cast("string").alias("hn"),
-        F.concat_ws(" ", F.col("doctor_name"), period).alias("item"),
-        F.lit(None).cast("string").alias("income"),
-        F.lit(None).cast(POINT_SUM).alias("point"),
-        F.lit(0).cast("bigint").alias("_order"),
+    period = F.concat(F.lit("วันที่ "), X.thai_date(F.lit(date_from).cast("date")), F.lit(" ถึง "), X.thai_date(F.lit(date_to).cast("date")))
+    heads = [
+        _record(F.concat(F.lit("รายงาน P4P - "), F.col("doctor_name"))),
+        _record(period),
+        F.lit(""),
+        _record(*map(F.lit, STATEMENT_COLUMNS)),
+    ]
+    opening = names.select("sheet_name", F.posexplode(F.array(*heads)).alias("record_no", "record")).withColumn(
+        "record_no", F.col("record_no") + 1
     )
-    body = statements.select(
+    named = statements.join(names, "doctor_key")
+    point, none = F.col("point").cast("string"), F.lit("")
+    body = named.select(
         "sheet_name",
-        F.when(F.col("is_subtotal"), F.lit("subtotal")).otherwise(F.lit("line")).alias("row_kind"),
-        "line_no",
-        "date_th",
-        "hn",
-        "item",
-        "income",
-        "point",
-        F.when(F.col("is_subtotal"), F.lit(1 << 62)).otherwise(F.col("line_no")).cast("bigint").alias("_order"),
+        F.when(F.col("is_subtotal"), F.col("line_count") + len(heads) + 1).otherwise(F.col("line_no") + len(heads)).cast("int").alias("record_no"),
+        F.when(F.col("is_subtotal"), _record(none, none, none, none, F.concat(F.lit("รวม Point ("), F.col("doctor_name"), F.lit("):")), point))
+        .otherwise(_record(F.col("line_no").cast("string"), F.col("date_th"), F.col("hn"), F.col("item"), F.col("income"), point))
+        .alias("record"),
     )
-    return titles.unionByName(body)
+    return opening.unionByName(body)
 
 
-def export_statements(file_rows: DataFrame, path: str) -> bool:
-    """Write one folder per sheet name under the new folder ``path``; nothing is written when there are no rows.
+def export_statements(records: DataFrame, path: str) -> bool:
+    """Write one folder per sheet name under the new folder ``path``, each with exactly one UTF-8 file of its records.
 
-    Rows are range-partitioned on (sheet, order) so a doctor with many lines
-    is written by several tasks; within a folder, part files in name order
-    hold the rows in order. Returns whether anything was written.
+    Blocks of records are put in order and joined by as many tasks as there
+    are blocks, so a doctor with very many lines costs one task no more than
+    writing out finished blocks. Returns whether there was anything to write.
     """
-    if file_rows.isEmpty():
+    if records.isEmpty():
         return False
-    ordered = file_rows.repartitionByRange("sheet_name", "_order").sortWithinPartitions("sheet_name", "_order")
-    ordered.drop("_order").write.mode("errorifexists").options(**CSV_OPTIONS).partitionBy("sheet_name").csv(path)
+    block = F.floor((F.col("record_no") - 1) / RECORDS_PER_BLOCK)
+    blocks = records.groupBy("sheet_name", block.alias("block")).agg(F.array_sort(F.collect_list(F.struct("record_no", "record"))).alias("rows"))
+    texts = blocks.select("sheet_name", "block", F.array_join("rows.record", "\n").alias("value"))
+    # Creating files takes longer than writing them here, so small data still gets all tasks.
+    tasks = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = texts.repartition(tasks, "sheet_name").sortWithinPartitions("sheet_name", "block").drop("block")
+    ordered.write.mode("errorifexists").option("lineSep", "\n").partitionBy("sheet_name").text(path)
     return True

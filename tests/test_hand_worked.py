@@ -169,7 +169,7 @@ def test_edit_rejections_and_explicit_null(spark):
 def test_worksheet_edit_leaves_rates_alone(spark):
     sheet = spark.createDataFrame([("Surgery", "D", "Cast", Decimal("0"), Decimal("4"), Decimal("4"), None)], S.WORKSHEET)
     edits = spark.createDataFrame([(1, dt.datetime(2024, 3, 4), "D", Decimal("9"), None, None), (2, dt.datetime(2024, 3, 4), "Q", Decimal("1"), None, None)], S.WORKSHEET_EDITS)
-    result = E.apply_worksheet_edits(edits, sheet, FX.empty(spark, S.AUDIT_LOG))
+    result = E.apply_worksheet_edits(edits, sheet, FX.empty(spark, S.AUDIT_LOG), FX.empty(spark, S.WORKSHEET_LOG))
     row = result.next_worksheet.first()
     assert (row.point_old, row.point_new) == (Decimal("4.000"), Decimal("9.000"))
     assert result.worksheet_log_rows.count() == 1 and result.audit_rows.count() == 1

@@ -5,11 +5,13 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 from pathlib import Path
+from urllib.parse import unquote
 
 from pyspark.sql import functions as F
 
 from carepoints import schemas as S
 from carepoints.plans import jobs as J
+from carepoints.sources import export as EX
 from carepoints.sources.jdbc import read_jdbc, write_jdbc
 from carepoints.sources.publish import committed_versions, publish
 from carepoints.sources.tables import read_table, table_path
@@ -103,16 +105,29 @@ def test_rate_card_export_is_one_csv_that_reads_back(spark, scratch):
     assert names["A"] == 'CBC, "fast"' and names["B"] == "line\nbreak" and names["C"] == "  padded  "
 
 
-def test_statements_export_one_folder_per_doctor(spark, scratch):
+def test_statement_files_hold_exactly_their_records(spark, scratch, monkeypatch):
+    monkeypatch.setattr(EX, "RECORDS_PER_BLOCK", 3)
     root = _hospital(spark, f"{scratch}/root")
+    # A made-up doctor whose name needs quotes, with two lines.
+    lines = [("V9", "H,1", "A", 1, None, FX.d("2024-01-05"), None, None, "D3", None)] * 2
+    FX.lines(spark).unionByName(spark.createDataFrame(lines, S.SERVICE_LINES)).write.parquet(f"{root}/more/opitemrece.parquet")
+    for name in ("doctor", "nondrugitems", "income", "p4p_doctor_point"):
+        spark.read.parquet(table_path(root, name)).write.parquet(table_path(f"{root}/more", name))
+    spark.createDataFrame([("D3", 'Ann "A", MD', 1, "Y", None)], S.DOCTOR).write.mode("append").parquet(table_path(f"{root}/more", "doctor"))
     path = f"{scratch}/statements"
-    assert J.export_statements(spark, root, path, "2024-01-01", "2024-01-31")
-    folders = sorted(p.name for p in Path(path).iterdir() if p.is_dir())
-    assert len(folders) == 3
-    rows = spark.read.option("header", "true").csv(path)
-    first = rows.where(F.col("row_kind") == "title").count()
-    assert first == 3
-    assert not J.export_statements(spark, root, f"{scratch}/none", "2030-01-01", "2030-01-31")
+    records = J.export_statements(spark, f"{root}/more", path, "2024-01-01", "2024-02-29").collect()
+    folders = [p for p in Path(path).iterdir() if p.is_dir()]
+    assert len(folders) == 4
+    for folder in folders:
+        (file,) = folder.glob("part-*")
+        own = sorted((r.record_no, r.record) for r in records if r.sheet_name == unquote(folder.name).partition("=")[2])
+        assert [n for n, _ in own] == list(range(1, len(own) + 1))
+        assert file.read_bytes() == "".join(f"{text}\n" for _, text in own).encode()
+    assert (next(p for p in folders if "Ann" in p.name).glob("part-*").__next__()).read_text() == (
+        '"รายงาน P4P - Ann ""A"", MD"\nวันที่ 01/01/2567 ถึง 29/02/2567\n\nลำดับ,วันที่,HN,ชื่อรายการ,Income,Point\n'
+        '1,05/01/2567,"H,1",CBC,Lab,2.500\n2,05/01/2567,"H,1",CBC,Lab,2.500\n,,,,"รวม Point (Ann ""A"", MD):",5.000\n'
+    )
+    assert J.export_statements(spark, root, f"{scratch}/none", "2030-01-01", "2030-01-31").count() == 0
     assert not Path(f"{scratch}/none").exists()
 
 
