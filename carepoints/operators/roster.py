@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,6 +20,7 @@ from carepoints.functions import expr as X
 from carepoints.operators.ordering import number_within
 from carepoints.operators.ratecard import next_id_base
 from carepoints.schemas import TS, WORK_GROUP, WORK_GROUP_MEMBER
+from carepoints.session import stored
 
 
 def active_doctors(doctor: DataFrame) -> DataFrame:
@@ -275,3 +276,78 @@ def delete_work_groups(groups: DataFrame, members: DataFrame, ids: Iterable[int]
     next_groups = groups.join(gone, "id", "left_anti")
     next_members = members.join(gone.withColumnRenamed("id", "group_id"), "group_id", "left_anti")
     return _with_member_count(next_groups, next_members), next_groups, next_members
+
+
+def _canonical_or_null(tags: str) -> Column:
+    return X.join_tokens_or_null(X.canonical_department_tokens(tags))
+
+
+def apply_department_assignments(positions: DataFrame, doctor: DataFrame, assignments: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The tables of positions and doctors after many assignments, as if each had been made alone, by rising ``seq``.
+
+    ``assignments`` has seq, dept and selected (position ids; unknown ones are ignored). The second table has every
+    doctor's code, position_id, position_tags, hos_guid and the number of assignments that synced it (``syncs``).
+
+    The order matters only among assignments of the same department: its last one decides who holds it. So a
+    position's next tags are the ones that no assignment names, then the departments that it was selected for last, in that order.
+    A position is affected when it is selected, or held the department until then: either since the assignment before, or from the start.
+    """
+    turn = Window.partitionBy("dept").orderBy("seq")
+    turns = assignments.select("seq", "dept", F.array_distinct("selected").alias("selected"), F.row_number().over(turn).alias("turn"))
+    turns = stored(turns, "assignments")
+    depts = turns.groupBy("dept").agg(F.max("turn").alias("turns"), F.min("seq").alias("first_seq"))
+    first = turns.agg(F.min("seq")).first()[0]
+    if first is None:
+        kept = doctor.join(positions.select(F.col("id").alias("position_id"), F.col("hos_guid").alias("position_tags")), "position_id", "left")
+        return positions, kept.select("code", "position_id", "position_tags", "hos_guid", F.lit(0).cast("long").alias("syncs"))
+
+    chosen = turns.select("seq", "dept", "turn", F.explode("selected").alias("id")).join(positions.select("id"), "id", "left_semi")
+    following = F.lead("turn").over(Window.partitionBy("id", "dept").orderBy("turn"))
+    # Selected, and lost again at the next assignment of the department unless that selects it too.
+    held = chosen.withColumn("next", following).join(depts, "dept")
+    lost = F.col("turn") < F.col("turns")
+    lost = (lost & (F.col("next").isNull() | (F.col("next") > F.col("turn") + 1))).cast("long")
+    selections = held.groupBy("id", "dept").agg(
+        F.sum(1 + lost).alias("syncs"), F.min("turn").alias("from_turn"),
+        F.max_by(F.when(F.col("turn") == F.col("turns"), F.col("seq")), "turn").alias("holds_since"),
+    )
+
+    # Tags that a position held from the start go at the first assignment of their department that doesn't select it.
+    named = depts.agg(F.collect_list(F.struct("dept", "first_seq")).alias("named"))
+    tokens = positions.select("id", "hos_guid", X.tag_tokens("hos_guid").alias("tokens")).join(F.broadcast(named))
+    dept_names = F.transform("named", lambda d: d["dept"])
+    whole = F.concat(F.lit(","), F.coalesce(X.trim_spaces("hos_guid"), F.lit("")), F.lit(","))
+    opening = F.filter(
+        "named",
+        # The very first assignment sees the tags as they were typed, later ones without stray blanks.
+        lambda d: F.when(d["first_seq"] == first, whole.contains(F.concat(F.lit(","), d["dept"], F.lit(",")))).otherwise(F.array_contains("tokens", d["dept"])),
+    )
+    starts = tokens.select("id", F.explode(opening).alias("d")).select("id", F.col("d.dept").alias("dept"))
+    starting = starts.join(selections.where("from_turn = 1").select("id", "dept"), ["id", "dept"], "left_anti").groupBy("id").agg(
+        F.count(F.lit(1)).alias("starting")
+    )
+    gained = selections.groupBy("id").agg(
+        F.sum("syncs").alias("selecting"),
+        F.array_sort(F.collect_list(F.when(F.col("holds_since").isNotNull(), F.struct("holds_since", "dept")))).alias("gained"),
+    )
+    changed = tokens.join(gained, "id", "left").join(starting, "id", "left")
+    rest = F.filter("tokens", lambda t: ~F.array_contains(dept_names, t))
+    result = X.join_tokens_or_null(F.concat(rest, F.coalesce(F.transform("gained", lambda g: g["dept"]), F.array().cast("array<string>"))))
+    # Tags that no assignment touched stay as they were typed, unless blanks or empty tags go.
+    untouched = (F.size(rest) == F.size("tokens")) & F.col("selecting").isNull()
+    same = untouched & (F.coalesce(result, F.lit("")) == F.coalesce(X.trim_spaces("hos_guid"), F.lit("")))
+    tags = changed.select(
+        "id",
+        F.when(same, F.col("hos_guid")).otherwise(result).alias("position_tags"),
+        (F.coalesce("selecting", F.lit(0)) + F.coalesce("starting", F.lit(0))).cast("long").alias("syncs"),
+    )
+    tags = stored(tags, "position-tags")
+    next_positions = positions.join(tags, "id", "left").select("id", "name", F.col("position_tags").alias("hos_guid"))
+    synced = doctor.join(tags.withColumnRenamed("id", "position_id"), "position_id", "left").select(
+        "code",
+        "position_id",
+        "position_tags",
+        F.when(F.col("syncs") > 0, _canonical_or_null("position_tags")).otherwise(F.col("hos_guid")).alias("hos_guid"),
+        F.coalesce("syncs", F.lit(0)).cast("long").alias("syncs"),
+    )
+    return next_positions, synced

@@ -131,6 +131,15 @@ def run_department_assignment(
     return sync.where(F.col("synced")).count()
 
 
+def run_department_assignments(spark: SparkSession, root: str, target: str, version: str, assignments: DataFrame) -> DataFrame:
+    """Apply many department assignments in order and publish positions and doctors together; returns every doctor's tags."""
+    t = published_tables(spark, root, target, before=version)
+    positions, synced = RO.apply_department_assignments(t.doctor_position, t.doctor, assignments)
+    synced = stored(synced, "synced-doctors")
+    publish({"doctor_position": positions, "doctor": RO.synced_doctor_table(t.doctor, synced)}, target, version)
+    return synced
+
+
 def run_patient_registration(spark: SparkSession, root: str, target: str, version: str, batch: DataFrame, now: dt.datetime) -> DataFrame:
     t = published_tables(spark, root, target, before=version)
     accepted, rejected, next_store = PT.register_patients(t.patient, batch, now)
