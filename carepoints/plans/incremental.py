@@ -59,20 +59,39 @@ def _recorded_between(record_from: dt.datetime, record_to: dt.datetime) -> Colum
     return ((at > F.lit(record_from).cast(TS)) & (at <= F.lit(record_to).cast(TS))) | undated
 
 
-def _publish_days(rows: DataFrame, target: str) -> None:
+def publish_days(rows: DataFrame, target: str, name: str) -> None:
     """Publish whole days as a new version. Every run has a version of its own, so the latest figures always win."""
-    version = next_version(rows.sparkSession, target, uuid.uuid4().hex)
-    publish({"daily_points": rows.select(*DAILY_UPSERT_SCHEMA.fieldNames())}, target, version)
+    publish({name: rows}, target, next_version(rows.sparkSession, target, uuid.uuid4().hex))
+
+
+def read_days(spark: SparkSession, target: str, name: str, schema: T.StructType) -> DataFrame:
+    """For each service date, the rows of the newest version that holds it. All versions are read in one scan."""
+    paths = [table_path(root, name) for _, root in sorted(version_roots(spark, target).items())]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    version = F.regexp_extract("_metadata.file_path", r"/versions/([^/]+)/attempt-", 1)
+    rows = spark.read.schema(schema).parquet(*paths).withColumn("_version", version)
+    newest = rows.groupBy("vstdate").agg(F.max("_version").alias("_version"))
+    return rows.join(newest, ["vstdate", "_version"], "left_semi").select(*schema.fieldNames())
+
+
+def touched_days(lines: DataFrame, record_from: dt.datetime, record_to: dt.datetime) -> list[dt.date]:
+    """The service dates of the lines recorded in (record_from, record_to]."""
+    batch = lines.where(_recorded_between(record_from, record_to))
+    return [r["vstdate"] for r in batch.select("vstdate").distinct().collect()]
+
+
+def _publish_points(rows: DataFrame, target: str) -> None:
+    publish_days(rows.select(*DAILY_UPSERT_SCHEMA.fieldNames()), target, "daily_points")
 
 
 def upsert_daily_points(
     spark: SparkSession, lines: DataFrame, rates: DataFrame, target: str, record_from: dt.datetime, record_to: dt.datetime
 ) -> int:
     """Upsert the days touched by lines recorded in (record_from, record_to]; returns the number of days."""
-    batch = lines.where(_recorded_between(record_from, record_to))
-    touched = [r["vstdate"] for r in batch.select("vstdate").distinct().collect()]
+    touched = touched_days(lines, record_from, record_to)
     if touched:
-        _publish_days(daily_rows(lines.where(F.col("vstdate").isin(touched)), rates), target)
+        _publish_points(daily_rows(lines.where(F.col("vstdate").isin(touched)), rates), target)
     return len(touched)
 
 
@@ -89,25 +108,14 @@ def refresh_daily_points(
     differing = fresh.select(*columns).exceptAll(read_daily_points(spark, target).select(*columns))
     changed = [r["vstdate"] for r in differing.select("vstdate").distinct().collect()]
     if changed:
-        _publish_days(fresh.where(F.col("vstdate").isin(changed)), target)
+        _publish_points(fresh.where(F.col("vstdate").isin(changed)), target)
     return len(changed)
 
 
 def read_daily_points(spark: SparkSession, target: str) -> DataFrame:
     """The current table: for each service date, the rows of the newest version holding it."""
-    roots = version_roots(spark, target)
     columns = ["vstdate", "doctor", "line_count", "total_point", "last_recorded"]
-    if not roots:
-        return spark.createDataFrame([], DAILY_UPSERT_SCHEMA).select(*columns)
-    frames = [
-        spark.read.schema(DAILY_UPSERT_SCHEMA).parquet(table_path(root, "daily_points")).withColumn("_version", F.lit(v))
-        for v, root in sorted(roots.items())
-    ]
-    allrows = frames[0]
-    for frame in frames[1:]:
-        allrows = allrows.unionByName(frame)
-    newest = allrows.groupBy("vstdate").agg(F.max("_version").alias("_version"))
-    return allrows.join(newest, ["vstdate", "_version"], "left_semi").select(*columns)
+    return read_days(spark, target, "daily_points", DAILY_UPSERT_SCHEMA).select(*columns)
 
 
 def monthly_batches(first: dt.datetime, last: dt.datetime, months: int = 3) -> list[tuple[dt.datetime, dt.datetime]]:

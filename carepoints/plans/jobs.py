@@ -147,6 +147,16 @@ def run_patient_registration(spark: SparkSession, root: str, target: str, versio
     return accepted
 
 
+def run_patient_intake(spark: SparkSession, root: str, target: str, version: str, offers: DataFrame, now: dt.datetime) -> DataFrame:
+    """Register offers in order of ``seq``; publish the patients and the rejected offers. Returns every offer with its status."""
+    t = published_tables(spark, root, target, before=version)
+    decided = stored(PT.patient_intake(t.patient, offers), "decided-offers")
+    patients = t.patient.unionByName(PT.new_patients(decided.where("status = 'accepted'"), now))
+    rejected = decided.where("status <> 'accepted'").select("seq", "hn", F.col("status").alias("reason"))
+    publish({"patient": patients, "rejected_offers": rejected}, target, version)
+    return decided
+
+
 def run_patient_patch(spark: SparkSession, root: str, target: str, version: str, patches: DataFrame, now: dt.datetime) -> DataFrame:
     t = published_tables(spark, root, target, before=version)
     patched, rejected, next_store = PT.patch_patients(t.patient, patches, now)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from carepoints.operators import patients as PT
@@ -9,6 +11,7 @@ from carepoints.operators import quality as Q
 from carepoints.operators import roster as RO
 from carepoints.operators import visits as V
 from carepoints.plans.reports import HISTORY_FROM, HISTORY_TO
+from carepoints.session import stored
 from carepoints.sources.tables import Tables, open_tables
 
 # Department and positions of the standard department assignment run.
@@ -20,6 +23,9 @@ ROSTER_GROUP = 3
 ROSTER_POSITIONS = (1, 2, 3)
 DELETE_GROUPS = (2, 5, 99)
 
+# Parts of names of the standard search: Thai and Latin, one to seven characters, with signs that patterns treat specially.
+SEARCH_TEXTS = ("ทองแก้ว", "ณี", "KARI", "ka r", "%", "สม ")
+
 
 def active_doctors(spark: SparkSession, root: str | Tables) -> DataFrame:
     return RO.active_doctors(open_tables(spark, root).doctor)
@@ -99,6 +105,17 @@ def patient_page(spark: SparkSession, root: str | Tables, limit: int = 100, offs
     return PT.patient_page(open_tables(spark, root).patient, limit, offset)
 
 
+def patient_page_index(spark: SparkSession, root: str | Tables) -> DataFrame:
+    """Borders of every page of 100 patients, so that any page opens without reading those before it."""
+    return PT.patient_page_index(open_tables(spark, root).patient)
+
+
+def patient_name_search(spark: SparkSession, root: str | Tables, texts: Sequence[str] = SEARCH_TEXTS) -> DataFrame:
+    """Patients whose full name contains any of the texts, found through an index of letter triples."""
+    index = PT.patient_name_index(open_tables(spark, root).patient)
+    return PT.search_patient_names(stored(index.repartitionByRange("gram").sortWithinPartitions("gram"), "patient-names"), texts)
+
+
 def patient_stats(spark: SparkSession, root: str | Tables) -> DataFrame:
     return PT.patient_stats(open_tables(spark, root).patient)
 

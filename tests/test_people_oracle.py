@@ -24,6 +24,8 @@ QUERIES = {
         "group_sizes",
         "work_group_delete",
         "patient_page",
+        "patient_page_index",
+        "patient_name_search",
         "patient_stats",
         "duplicate_cid_patients",
         "latest_visits",
