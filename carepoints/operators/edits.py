@@ -20,7 +20,7 @@ from carepoints.functions import constants as C
 from carepoints.functions import expr as X
 from carepoints.operators.ordering import carry_last, number_within
 from carepoints.operators.ratecard import next_id_base
-from carepoints.schemas import AUDIT_LOG, LOG_POINT, POINT, POINT_SUM, TS, WORKSHEET_LOG
+from carepoints.schemas import AUDIT_LOG, LOG_POINT, POINT, POINT_SUM, RATE_EDITS, TS, WORKSHEET_LOG
 
 
 def edit_attribution(edits: DataFrame, default_name: str = C.SYSTEM_OFFICER) -> DataFrame:
@@ -84,9 +84,11 @@ class RateEditResult:
         return self._log.select(*AUDIT_LOG.fieldNames()).unionByName(self.audit_rows.drop("seq"))
 
 
-def chain_rate_edits(edits: DataFrame, rates: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(accepted edits with point_old/point_new/istatus_new, rejected edits with a reason)."""
-    known = base_rates(rates)
+def chain_rate_edits(edits: DataFrame, known: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(accepted edits with point_old/point_new/istatus_new, rejected edits with a reason).
+
+    ``known`` has each known item's icode and the ``base`` that its first edit starts from, as :func:`base_rates` returns them.
+    """
     checked = edits.join(known, "icode", "left")
     reason = F.when(F.col("base").isNull(), F.lit("unknown_item")).when(
         F.col("has_istatus") & (F.length(F.rtrim(F.col("istatus"))) > 1), F.lit("invalid_status")
@@ -104,11 +106,7 @@ def chain_rate_edits(edits: DataFrame, rates: DataFrame) -> tuple[DataFrame, Dat
         before={"_p_before": point_set},
     )
     chained = chained.select(
-        "seq",
-        "ts",
-        "icode",
-        "officer_id",
-        "officer_name",
+        *RATE_EDITS.fieldNames(),
         F.when(F.col("_p_before").isNotNull(), F.col("_p_before.v"))
         .otherwise(F.col("base.point"))
         .cast(POINT)
@@ -123,12 +121,17 @@ def apply_rate_edits(
     edits: DataFrame, rates: DataFrame, worksheet: DataFrame, log: DataFrame
 ) -> RateEditResult:
     """Apply a batch of point/status edits: audit rows, next rate card, next worksheet, rejects."""
-    chained, rejected = chain_rate_edits(edits, rates)
+    chained, rejected = chain_rate_edits(edits, base_rates(rates))
+    next_rates, next_worksheet = edited_tables(chained, rates, worksheet)
+    return RateEditResult(chained, rejected, next_rates, next_worksheet, log)
+
+
+def edited_tables(chained: DataFrame, rates: DataFrame, worksheet: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rate card and the worksheet after the accepted edits."""
     finals = chained.groupBy("icode").agg(
         F.max_by(F.struct("point_new", "istatus_new", "ts", "point_old"), F.col("seq")).alias("last"),
         F.count(F.lit(1)).alias("edits"),
     )
-    finals = finals
     edited = rates.join(finals, "icode", "left")
     has = F.col("last").isNotNull()
     next_rates = edited.select(
@@ -156,7 +159,7 @@ def apply_rate_edits(
         F.when(has, F.col("last.point_new")).otherwise(F.col("point_new")).cast(POINT).alias("point_new"),
         "icd9cm",
     )
-    return RateEditResult(chained, rejected, next_rates, next_worksheet, log)
+    return next_rates, next_worksheet
 
 
 @dataclass

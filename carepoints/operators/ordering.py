@@ -69,6 +69,21 @@ def number_within(
     )
 
 
+def least_after(df: DataFrame, keys: Sequence[str], order_col: str, value_col: str, name: str, partitions: int | None = None) -> DataFrame:
+    """Add ``name``: the smallest value among the rows of the group that come later in ``order_col``; NULL if there is none."""
+    ranged = _ranged(df, keys, [F.col(order_col).asc()], partitions)
+    later = Window.partitionBy(_PART, _GROUP).orderBy(F.col(order_col).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    local = ranged.withColumn("_local_least", F.min(value_col).over(later))
+    least = ranged.groupBy(_PART, _GROUP).agg(F.min(value_col).alias("_least"))
+    later_parts = Window.partitionBy(_GROUP).orderBy(F.col(_PART).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    rest = least.select(_PART, _GROUP, F.min("_least").over(later_parts).alias("_rest_least"))
+    return (
+        local.join(rest, [_PART, _GROUP])
+        .withColumn(name, F.least("_local_least", "_rest_least"))
+        .drop("_local_least", "_rest_least", _PART, _GROUP)
+    )
+
+
 def carry_last(
     df: DataFrame,
     keys: Sequence[str],
