@@ -69,6 +69,20 @@ def features(texts: list[str | None], lengths: list[float | None], buckets: dict
     return out
 
 
+@dataclass
+class SparseRows:
+    """Feature rows without their zeros: the places and values of each, as bytes."""
+
+    places: list[bytes]
+    values: list[bytes]
+
+    def dense(self, chosen: np.ndarray) -> np.ndarray:
+        out = np.zeros((len(chosen), FEATURES), np.float32)
+        for row, i in zip(out, chosen.tolist(), strict=True):
+            row[np.frombuffer(self.places[i], "<u2")] = np.frombuffer(self.values[i], np.float32)
+        return out
+
+
 @dataclass
 class FactorisationMachine:
     bias: float
@@ -83,28 +97,31 @@ class FactorisationMachine:
         return 1 / (1 + np.exp(-np.clip(self.raw(x), -30, 30)))
 
     @classmethod
-    def fit(cls, x: np.ndarray, y: np.ndarray, rounds: int = 150, rate: float = 0.03, decay: float = 1e-4) -> FactorisationMachine:
-        """Logistic loss, minimised by Adam over the whole sample."""
-        start = np.random.default_rng(11).normal(0, 0.05, (x.shape[1], FACTORS)).astype(np.float32)
-        model = cls(0.0, np.zeros(x.shape[1], np.float32), start)
-        squares = x * x
+    def fit(cls, rows: SparseRows, y: np.ndarray, passes: int = 25, batch: int = 250, rate: float = 0.02, decay: float = 1e-4) -> FactorisationMachine:
+        """Logistic loss, minimised by Adam over small batches. Only one batch at a time is held in full."""
+        rng = np.random.default_rng(11)
+        model = cls(0.0, np.zeros(FEATURES, np.float32), rng.normal(0, 0.05, (FEATURES, FACTORS)).astype(np.float32))
         state = [[np.zeros_like(p), np.zeros_like(p)] for p in (np.zeros(1, np.float32), model.weights, model.vectors)]
-        for step in range(1, rounds + 1):
-            error = ((model.score(x) - y) / len(y)).astype(np.float32)
-            summed = x @ model.vectors
-            slopes = (
-                np.array([error.sum()]),
-                x.T @ error + decay * model.weights,
-                x.T @ (error[:, None] * summed) - (squares.T @ error)[:, None] * model.vectors + decay * model.vectors,
-            )
-            moves = []
-            for slope, (mean, spread) in zip(slopes, state, strict=True):
-                mean += 0.1 * (slope - mean)
-                spread += 0.01 * (slope * slope - spread)
-                moves.append(rate * (mean / (1 - 0.9**step)) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-8))
-            model.bias -= float(moves[0][0])
-            model.weights -= moves[1]
-            model.vectors -= moves[2]
+        step = 0
+        for _ in range(passes):
+            order = rng.permutation(len(y))
+            for start in range(0, len(y), batch):
+                chosen, step = order[start : start + batch], step + 1
+                x = rows.dense(chosen)
+                error = ((model.score(x) - y[chosen]) / len(chosen)).astype(np.float32)
+                slopes = (
+                    np.array([error.sum()]),
+                    x.T @ error + decay * model.weights,
+                    x.T @ (error[:, None] * (x @ model.vectors)) - ((x * x).T @ error)[:, None] * model.vectors + decay * model.vectors,
+                )
+                moves = []
+                for slope, (mean, spread) in zip(slopes, state, strict=True):
+                    mean += 0.1 * (slope - mean)
+                    spread += 0.01 * (slope * slope - spread)
+                    moves.append(rate * (mean / (1 - 0.9**step)) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-8))
+                model.bias -= float(moves[0][0])
+                model.weights -= moves[1]
+                model.vectors -= moves[2]
         return model
 
 
@@ -147,10 +164,8 @@ def train(
     sample = rows.mapInPandas(sparse, "label double, at binary, x binary").toPandas()
     if sample.empty:
         return None
-    x = np.zeros((len(sample), FEATURES), np.float32)
-    for row, at, values in zip(x, sample["at"], sample["x"], strict=True):
-        row[np.frombuffer(at, "<u2")] = np.frombuffer(values, np.float32)
-    return FactorisationMachine.fit(x, sample["label"].to_numpy(np.float32))
+    rows = SparseRows(sample["at"].tolist(), sample["x"].tolist())
+    return FactorisationMachine.fit(rows, sample["label"].to_numpy(np.float32))
 
 
 def score_documents(
@@ -188,7 +203,10 @@ def keep_good(
     text_col: str = "text",
     length_col: str = "n_chars",
 ) -> DataFrame:
-    """The rows of ``docs`` that score ``threshold`` or more, with all columns. Without a model all stay."""
+    """The rows of ``docs`` that score ``threshold`` or more, with all columns. Without a model all stay.
+
+    NULL and empty texts are judged by their structure alone, and rows that repeat stay or go together.
+    """
     if model is None:
         return docs
     shared = docs.sparkSession.sparkContext.broadcast(model)

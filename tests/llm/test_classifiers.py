@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from carepoints.llm import language, quality
@@ -45,11 +46,20 @@ def test_quality_scores_separate_unseen_documents(spark, odd_documents):
     scored = quality.score_documents(docs, model).join(docs, "doc_id").where("doc_id >= 300")
     assert scored.where((F.col("score") >= 0.7) != (F.col("quality") == 1)).count() <= 2
     assert quality.score_documents(odd_documents, model).where("score BETWEEN 0 AND 1").count() == 13
+    assert quality.score_documents(odd_documents.where("false"), model).count() == 0
     assert quality.keep_good(docs, model).columns == docs.columns
     assert quality.keep_good(odd_documents, model, threshold=0.0).count() == 13
     assert quality.train(docs, docs.where("false")) is None
 
 
+def test_interactions_equal_a_sum_over_all_pairs():
+    rng = np.random.default_rng(7)
+    machine = quality.FactorisationMachine(0.3, rng.normal(size=12), rng.normal(size=(12, 4)))
+    x = rng.normal(size=(5, 12)) * (rng.random((5, 12)) < 0.5)
+    pairs = [sum(machine.vectors[i] @ machine.vectors[j] * r[i] * r[j] for i in range(12) for j in range(i)) for r in x]
+    assert np.allclose(machine.raw(x), 0.3 + x @ machine.weights + pairs)
+
+
 def test_languages_of_unseen_documents(spark, odd_documents):
     rng = random.Random(5)
     syllables = {"aa": "ba be bi bo bu".split(), "bb": "ster ling holm gard vik".split()}
