@@ -8,27 +8,24 @@ character wins, and a text that is unlikely even there is marked as rejected.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carepoints.session import stored
 
 ORDER = 4
 DISCOUNT = 0.75
-# Grams kept per language, at most; the most frequent ones stay. Bounds the model at 3.2 MB a language.
-MAX_GRAMS = 200_000
-# Share of a language's own labelled texts that may exceed its rejection limit.
+# Share of a language's own labelled texts of like length that may exceed its rejection limit.
 REJECTED_SHARE = 0.001
 UNDETERMINED = "und"
 
 _CACHED_WORDS = 400_000
-_NOT_LETTERS = re.compile(r"[\W\d_]+")
+_LENGTHS = 32
 _BITS = np.uint64(16)
 
 
@@ -36,12 +33,17 @@ def _mask(symbols: int) -> np.uint64:
     return np.uint64((1 << (16 * symbols)) - 1)
 
 
+def _letters(word: str) -> str:
+    word = word.lower()
+    return word if word.isalpha() else "".join(filter(str.isalpha, word))
+
+
 def word_grams(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Packed grams of the words' letters, and the word that each belongs to.
 
     A word is framed by start marks and one end mark; every gram predicts its last symbol.
     """
-    letters = [_NOT_LETTERS.sub("", w.lower()) for w in words]
+    letters = list(map(_letters, words))
     framed = "".join(["\x02\x02\x02" + w + "\x03" if w else "" for w in letters])
     symbols = np.frombuffer(framed.encode("utf-16-le"), "<u2").astype(np.uint64)
     if not len(symbols):
@@ -96,20 +98,6 @@ def gram_counts(docs: DataFrame, lang_col: str, text_col: str) -> DataFrame:
     return parts.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
 
 
-def frequent_grams(counts: DataFrame, most: int = MAX_GRAMS) -> DataFrame:
-    """The grams above the least frequency at which no more than ``most`` of a language remain.
-
-    The limit comes from how many grams have each frequency, so a language's grams are never ranked in one task.
-    Grams of its highest frequency always stay.
-    """
-    above = Window.partitionBy("lang").orderBy(F.col("n").desc())
-    totals = counts.groupBy("lang", "n").agg(F.count(F.lit(1)).alias("grams")).select(
-        "lang", "n", F.sum("grams").over(above).alias("kept"), F.row_number().over(above).alias("place")
-    )
-    least = totals.where((F.col("kept") <= most) | (F.col("place") == 1)).groupBy("lang").agg(F.min("n").alias("least"))
-    return counts.join(least, "lang").where(F.col("n") >= F.col("least")).select("lang", "gram", "n")
-
-
 @dataclass
 class CharacterModel:
     """Per order: sorted grams with their discounted shares, and sorted contexts with the share left to shorter ones."""
@@ -143,8 +131,12 @@ class CharacterModel:
 
 
 def train(docs: DataFrame, lang_col: str = "lang", text_col: str = "text") -> dict[str, CharacterModel]:
-    """A model per language from all rows with a language and a text."""
-    table = frequent_grams(stored(gram_counts(docs, lang_col, text_col), "gram-counts")).toPandas()
+    """A model per language from all rows with a language and a text.
+
+    It keeps every gram, at some 30 bytes each. Their number follows from the script, not from the number of texts: runs of four letters
+    within words soon repeat.
+    """
+    table = stored(gram_counts(docs, lang_col, text_col), "gram-counts").toPandas()
     symbols = len(np.unique(table["gram"].to_numpy().view(np.uint64) >> (_BITS * np.uint64(ORDER - 1))))
     return {
         lang: CharacterModel.from_counts(rows["gram"].to_numpy().view(np.uint64), rows["n"].to_numpy(), symbols)
@@ -187,6 +179,22 @@ def cross_entropies(docs: DataFrame, models: dict[str, CharacterModel], id_col:
     return rows.mapInPandas(scored, f"id {id_type}, label string, letters long, bits array<double>")
 
 
+def _limits(scored: DataFrame, names: list[str]) -> list[list[float]]:
+    """Per language and length of text (its power of two), the bits that nearly all labelled texts stay below.
+
+    Short texts vary more. A length without labelled texts has the limit of the nearest shorter one, else of the nearest longer one.
+    """
+    length = F.floor(F.log2("letters")).cast("int")
+    found = (
+        scored.where("label IS NOT NULL AND letters > 0")
+        .groupBy("label", length.alias("length"))
+        .agg(F.percentile_approx(F.array_min("bits"), 1 - REJECTED_SHARE).alias("limit"))
+        .toPandas()
+        .pivot(index="label", columns="length", values="limit")
+    )
+    return found.reindex(index=names, columns=range(_LENGTHS)).ffill(axis=1).bfill(axis=1).fillna(np.inf).to_numpy().tolist()
+
+
 def identify(
     docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang"
 ) -> DataFrame:
@@ -195,7 +203,7 @@ def identify(
     Models are learned from the rows where ``training`` holds. ``score`` is the
     share of the best language when all are weighed by their likelihood over up
     to 32 letters. ``rejected`` marks texts whose cross-entropy exceeds what
-    nearly all training texts of that language have: another language, or none.
+    nearly all training texts of that language and like length have: another language, or none.
 
     A text that is NULL or has no letter is ``und`` with score 0 and is
     rejected. Ties go to the first language by name. Repeated rows are judged alike, other columns
@@ -207,18 +215,13 @@ def identify(
         return docs.select(id_col, F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(True).alias("rejected"))
     label = F.when(training, F.col(lang_col))
     scored = stored(cross_entropies(docs, models, id_col, text_col, label), "cross-entropies")
-    limits = {
-        r["label"]: r["limit"]
-        for r in scored.where("label IS NOT NULL AND letters > 100")
-        .groupBy("label")
-        .agg(F.percentile_approx(F.array_min("bits"), 1 - REJECTED_SHARE).alias("limit"))
-        .collect()
-    }
+    limits = F.array(*[F.array(*map(F.lit, row)) for row in _limits(scored, names)])
     bits = F.col("bits")
     best = F.array_position(bits, F.array_min(bits)).cast("int")
     weights = F.transform(bits, lambda b: F.pow(F.lit(2.0), (F.array_min(bits) - b) * F.least(F.lit(32), "letters")))
-    limit = F.element_at(F.array(*[F.lit(float(limits.get(n, np.inf))) for n in names]), best)
     has_letters = F.col("letters") > 0
+    length = F.floor(F.log2(F.greatest("letters", F.lit(1)))).cast("int")
+    limit = F.get(F.get(limits, best - 1), length)
     return scored.select(
         F.col("id").alias(id_col),
         F.when(has_letters, F.element_at(F.array(*map(F.lit, names)), best)).otherwise(UNDETERMINED).alias("lang_pred"),

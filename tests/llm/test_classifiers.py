@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 import random
+from collections import Counter
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -67,18 +69,38 @@ def test_languages_of_unseen_documents(spark, odd_documents):
         (i, " ".join("".join(rng.choices(syllables[lang], k=3)) for _ in range(40)), lang)
         for i, lang in enumerate(rng.choices(["aa", "bb"], k=200))
     ]
-    rows += [(900, None, "aa"), (901, "12 !?", "aa"), (902, "", None)]
+    rows += [(900, None, "aa"), (901, "12 !? ½ ² ① Ⅷ", "aa"), (902, "", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     got = {r.doc_id: r for r in language.identify(docs, F.col("doc_id") < 100).collect()}
     assert all(got[i].lang_pred == lang for i, _, lang in rows[:200])
     assert all((got[i].lang_pred, got[i].score, got[i].rejected) == ("und", 0.0, True) for i in (900, 901, 902))
     assert language.identify(docs, F.lit(False)).where("lang_pred = 'und'").count() == 203
     assert language.identify(odd_documents, F.lit(True)).count() == 13
-
-
-def test_most_frequent_grams_stay(spark):
-    rows = [("aa", 1, 9), ("aa", 2, 5), ("aa", 3, 5), ("aa", 4, 1), ("bb", 1, 2), ("bb", 2, 2), ("bb", 3, 2)]
-    counts = spark.createDataFrame(rows, "lang string, gram long, n long")
-    kept = language.frequent_grams(counts, most=2)
-    assert sorted(map(tuple, kept.collect())) == [("aa", 1, 9), ("bb", 1, 2), ("bb", 2, 2), ("bb", 3, 2)]
-    assert sorted(map(tuple, language.frequent_grams(counts, most=3).where("lang = 'aa'").collect())) == rows[:3]
+    assert language.identify(docs.where("false"), F.lit(True)).count() == 0
+
+
+def test_model_equals_the_formula(spark):
+    words = ["banana", "band", "ban", "bandana", "nab"]
+    docs = spark.createDataFrame([("xx", " ".join(words * 2))], "lang string, text string")
+    model = language.train(docs)["xx"]
+    framed = [f"\2\2\2{w}\3" for w in words * 2]
+    counts = {4: Counter(w[i : i + 4] for w in framed for i in range(len(w) - 3))}
+    for k in (3, 2, 1):
+        counts[k] = Counter(g[1:] for g in counts[k + 1])
+    symbols = len({g[-1] for g in counts[4]})
+
+    def chance(gram: str) -> float:
+        """A discounted share, and what the discount leaves goes to the gram without its first symbol."""
+        if not gram:
+            return 1 / (symbols + 1)
+        alike = {g: n for g, n in counts[len(gram)].items() if g[:-1] == gram[:-1]}
+        if not alike:
+            return chance(gram[1:])
+        share, total = max(alike.get(gram, 0) - language.DISCOUNT, 0), sum(alike.values())
+        return share / total + language.DISCOUNT * len(alike) / total * chance(gram[1:])
+
+    for word in ["banana", "nanny", "zed", "b"]:
+        grams, _ = language.word_grams([word])
+        framed_word = f"\2\2\2{word}\3"
+        want = [math.log2(chance(framed_word[i : i + 4])) for i in range(len(word) + 1)]
+        assert np.allclose(model.log2(grams), want)
