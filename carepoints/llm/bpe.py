@@ -13,10 +13,11 @@ with word ends over byte symbols; ids and decoded texts equal that library's.
 
 from __future__ import annotations
 
+import codecs
 import hashlib
 import json
 import re
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -196,49 +197,34 @@ class _Cache(dict):
 
 
 class Decoder:
-    """Turns ids into text one at a time.
+    """Turns ids into text as they come.
 
     ``surface`` gives, in UTF-8, what the file's own rules decode to: without a decoder
     in the file that is each token's symbols, with blanks between tokens.
-    ``text`` maps symbols to bytes and bytes to characters, waiting for the
-    rest of a character that a token cuts; word ends become blanks.
+    ``text`` restores the text: symbols stand for bytes, and a state machine turns bytes into characters,
+    keeping the start of a character that a token cuts until the rest arrives. Word ends become blanks.
     """
 
     def __init__(self, merges: MergeList) -> None:
         by_id = {i: t for t, i in [*merges.ids.items(), *merges.special.items()]}
-        self.tokens = [by_id.get(i, "") for i in range(max(by_id) + 1)]
-        self.coded = [t.encode() for t in self.tokens]
-        self.special = set(merges.special.values())
-        self.bytes = {s: b for b, s in _SYMBOLS.items()}
+        tokens = [by_id.get(i, "") for i in range(max(by_id) + 1)]
+        byte = {s: bytes([b]) for b, s in _SYMBOLS.items()}
+        special = set(merges.special)
+        self.coded = [t.encode() for t in tokens]
+        self.raw = [
+            t.encode() if t in special else b"".join(byte.get(s, b"") for s in t.removesuffix(WORD_END)) + b" " * t.endswith(WORD_END)
+            for t in tokens
+        ]
 
     def surface(self, ids: bytes) -> bytes:
         return b" ".join(map(self.coded.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
-    def text(self, ids: Iterable[int]) -> Iterator[str]:
-        held, wanted = bytearray(), 0
-        for i in ids:
-            token = self.tokens[i]
-            if i in self.special:
-                yield token
-                continue
-            word_end = token.endswith(WORD_END)
-            for symbol in token.removesuffix(WORD_END):
-                byte = self.bytes[symbol]
-                if wanted and byte & 0xC0 == 0x80:
-                    held.append(byte)
-                    wanted -= 1
-                else:
-                    if held:
-                        yield "�"
-                    held = bytearray([byte])
-                    wanted = 3 if byte >= 0xF0 else 2 if byte >= 0xE0 else 1 if byte >= 0xC0 else 0
-                if not wanted:
-                    yield held.decode(errors="replace")
-                    held = bytearray()
-            if word_end:
-                yield " "
-        if held:
-            yield "�"
+    def text(self, ids: Sequence[int], step: int = 4096) -> Iterator[str]:
+        """The text in pieces, each from ``step`` ids. Bytes that are no character become a replacement sign."""
+        machine = codecs.getincrementaldecoder("utf-8")(errors="replace")
+        for start in range(0, len(ids), step):
+            yield machine.decode(b"".join(map(self.raw.__getitem__, ids[start : start + step])))
+        yield machine.decode(b"", final=True)
 
 
 def _coded(docs: DataFrame, tokenizer_file: str, id_col: str, text_col: str, columns: str, row: Callable) -> DataFrame:
@@ -269,20 +255,23 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id
 
 
 def _digests(encoder: Encoder, decoder: Decoder, text: str | None) -> dict:
-    ids = encoder.encode(text)
+    ids, restored = encoder.encode(text), hashlib.sha256()
+    for piece in decoder.text(np.frombuffer(ids, "<u4").tolist()):
+        restored.update(piece.encode())
     return {
         "n_tokens": len(ids) // 4,
         "ids_sha256": hashlib.sha256(ids).hexdigest(),
         "decoded_sha256": hashlib.sha256(decoder.surface(ids)).hexdigest(),
+        "restored_sha256": restored.hexdigest(),
         "tokens": ids,
     }
 
 
-_DIGESTS = "n_tokens long, ids_sha256 string, decoded_sha256 string"
+_DIGESTS = "n_tokens long, ids_sha256 string, decoded_sha256 string, restored_sha256 string"
 
 
 def token_digests(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """As :func:`encode_documents`, but with n_tokens and the SHA-256 of the ids and of the text decoded from them."""
+    """As :func:`encode_documents`, but with n_tokens and the SHA-256 of the ids, of what they decode to by the file's rules, and of the restored text."""
 
     def row(encoder: Encoder, decoder: Decoder, text: str | None) -> dict:
         out = _digests(encoder, decoder, text)

@@ -14,15 +14,23 @@ MAX_RATIO = 0.01
 MIN_PAGES = 3
 
 
+_BLANKS = " \t\r\n\f\v"
+
+
+def _bare(line: Column) -> Column:
+    """A line without the white space around it. Where lines end in CR LF, that takes off the CR."""
+    return F.btrim(line, F.lit(_BLANKS))
+
+
 def _line_key(line: Column) -> Column:
-    return F.xxhash64(F.trim(line))
+    return F.xxhash64(_bare(line))
 
 
 def _pages(docs: DataFrame, host_col: str, text_col: str, id_col: str) -> DataFrame:
     """(host, page, lines) of every row with a host and a text. Copies and near copies have the same ``page``."""
     groups = near_dedup.near_groups(docs, id_col, text_col, NEAR_PERCENT).select(F.col(id_col).alias("id"), "component_id")
     groups = stored(groups.where("id IS NOT NULL").groupBy("id").agg(F.min("component_id").alias("group")), "page-groups")
-    lines = F.filter(F.split("text", "\n"), lambda x: F.trim(x) != "")
+    lines = F.filter(F.split("text", "\n"), lambda x: _bare(x) != "")
     rows = (
         docs.select(F.col(host_col).alias("host"), F.col(text_col).alias("text"), F.col(id_col).alias("id"))
         .where("host IS NOT NULL AND text IS NOT NULL")
@@ -76,7 +84,7 @@ def drop_boilerplate(
 ) -> DataFrame:
     """``docs`` with the boilerplate lines of each host taken out of ``text_col``; every row and column stays.
 
-    Lines are compared without surrounding blanks. Blank lines stay. A text
+    Lines are compared without the white space around them. Blank lines stay. A text
     made of boilerplate only becomes empty. Rows with a NULL host or text are
     unchanged. Copies and near copies count as one page, and so do rows that
     repeat an id. A host with fewer than ``min_pages`` texts that differ by more
@@ -84,9 +92,10 @@ def drop_boilerplate(
     """
     found = stored(boilerplate_lines(docs, host_col, text_col, max_ratio, min_pages, id_col), "boilerplate")
     packed = docs.select(F.struct("*").alias("row"), F.col(host_col).alias("host"))
-    cleaned = F.array_join(
-        F.filter(F.split(F.col(f"row.`{text_col}`"), "\n"), lambda x: ~F.array_contains(F.col("lines"), _line_key(x))), "\n"
-    )
+    own = F.split(F.col(f"row.`{text_col}`"), "\n")
+    # The few lines that the text shares with its host's list, found by hashing and bound once for all lines.
+    shared = F.array(F.array_intersect(F.transform(own, _line_key), F.col("lines")))
+    cleaned = F.transform(shared, lambda gone: F.array_join(F.filter(own, lambda x: ~F.array_contains(gone, _line_key(x))), "\n"))[0]
     text = F.when(F.col("lines").isNull(), F.col(f"row.`{text_col}`")).otherwise(cleaned)
     return packed.join(found, "host", "left").select(
         *[text.alias(c) if c == text_col else F.col(f"row.`{c}`").alias(c) for c in docs.columns]

@@ -21,16 +21,19 @@ _TITLES = {
     "person": "Dr Prof Professor Доктор доктор Профессор профессор".split(),
 }
 _DEGREES = rf"(?:(?:{'|'.join(_TITLES['person'])})\.? )*"
-_NAME = r"\p{Lu}\p{L}+(?: \p{Lu}\p{L}+)?"
+_NAME_WORD = r"\p{Lu}[\p{L}'’-]*\p{L}"
+_NAME = rf"(?:\p{{Lu}}\. ?)*{_NAME_WORD}(?: (?:\p{{Lu}}\. )?{_NAME_WORD}){{0,2}}"
+
+_OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 
 # Kind of entity -> (what stands before it and stays, the entity itself).
 ENTITIES = {
     "secret": (_SECRET, r"[A-Za-z0-9+/_-]{8,}"),
     "access_key": (r"\bAKIA", r"[0-9A-Z]{16}\b"),
     "email": ("", r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"),
-    "ip": ("", r"\b\d{1,3}(?:\.\d{1,3}){3}\b"),
+    "ip": ("", rf"\b{_OCTET}(?:\.{_OCTET}){{3}}\b"),
     "card": ("", r"\b\d(?:[ -]?\d){12,18}\b"),
-    "phone": ("", r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}|\b\d{3}[ .-]\d{3}[ .-]\d{4})\b|\+\d{1,3}(?:[ .-]?\d{2,4}){2,4}\b"),
+    "phone": ("", r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}|\b\d{3}[ .-]\d{3}[ .-]\d{4})\b|\+\d{1,3}(?:[ .-]?\d{2,4}){2,4}\b|\b0\d{2,4}[ /-]\d{5,8}\b"),
     **{kind: (rf"(?<!\p{{L}})(?:{'|'.join(titles)})\.? {_DEGREES}", _NAME) for kind, titles in _TITLES.items()},
 }
 _ANY = "|".join(f"(?:{before}(?:{entity}))" for before, entity in ENTITIES.values())
@@ -49,7 +52,8 @@ _SYLLABLES = {
     "latin": "bar den fel gor hal kam lin mor nes pol rad sen tar vel win zor".split(),
     "cyrillic": "бар ден фел гор хал кам лин мор нес пол рад сен тар вел вин зор".split(),
 }
-_ATTEMPTS = 30
+# Rounds in which entities look for a surrogate that is nobody else's.
+_ATTEMPTS = 12
 # What made-up given names end in.
 _GIVEN_ENDS = {
     ("man", "latin"): "o", ("woman", "latin"): "a", ("person", "latin"): "y",
@@ -69,7 +73,8 @@ def _pattern(text: Column) -> Column:
     """What to look for in a text: every entity, and the people it names after a title wherever else they are named."""
     names = F.array_distinct(F.regexp_extract_all(text, F.lit(_TITLED), F.lit(1)))
     surnames = F.transform(names, lambda name: F.substring_index(name, " ", -1))
-    again = F.concat(F.lit(r"|(?<!\p{L})(?:"), F.array_join(F.array_union(names, surnames), "|"), F.lit(r")(?!\p{L})"))
+    either = F.replace(F.array_join(F.array_union(names, surnames), "|"), F.lit("."), F.lit("\\."))
+    again = F.concat(F.lit(r"|(?<!\p{L})(?:"), either, F.lit(r")(?!\p{L})"))
     return F.concat(F.lit(_ANY), F.when(F.size(names) > 0, again).otherwise(""))
 
 
@@ -139,6 +144,60 @@ def _check_digit(digits: Column) -> Column:
     return ((10 - total % 10) % 10).cast("string")
 
 
+def _is_card(number: Column) -> Column:
+    """Whether a number has the check digit of a payment card; orders, books and other goods have long numbers too."""
+    digits = F.regexp_replace(number, r"\D", "")
+    return F.right(digits, F.lit(1)) == _check_digit(F.left(digits, F.length(digits) - 1))
+
+
+def _moved(high: Column, low: Column, highs: Column, lows: Column, salt: Column) -> Column:
+    """Another pair of numbers below ``highs`` and ``lows``. No two pairs move to the same one, and none stays.
+
+    The pair is mixed in four keyed rounds, put one further, and mixed back.
+    """
+
+    def mixed(x: Column, step: Column) -> Column:
+        digest = F.sha2(F.concat_ws("\x00", salt, step.cast("string"), x.cast("string")), 256)
+        return F.conv(F.substring(digest, 1, 12), 16, 10).cast("long")
+
+    def step(pair: Column, i: Column) -> Column:
+        turn = F.when(i < 4, i).otherwise(8 - i)
+        sign = F.when(i < 4, 1).otherwise(-1)
+        upper = F.struct(F.pmod(pair["high"] + sign * mixed(pair["low"], turn), highs).alias("high"), pair["low"].alias("low"))
+        lower = F.struct(pair["high"].alias("high"), F.pmod(pair["low"] + sign * mixed(pair["high"], turn), lows).alias("low"))
+        carry = (pair["low"] + 1 == lows).cast("long")
+        further = F.struct(F.pmod(pair["high"] + carry, highs).alias("high"), F.pmod(pair["low"] + 1, lows).alias("low"))
+        return F.when(i == 4, further).when(turn % 2 == 0, upper).otherwise(lower)
+
+    start = F.struct(high.cast("long").alias("high"), low.cast("long").alias("low"))
+    return F.aggregate(F.array(*map(F.lit, range(9))), start, step)
+
+
+def _moved_digits(digits: Column, salt: Column) -> Column:
+    half = F.floor(F.length(digits) / 2).cast("int")
+    rest = F.length(digits) - half
+    high = F.coalesce(F.left(digits, half).try_cast("long"), F.lit(0))
+    pair = _moved(high, F.right(digits, rest), F.pow(F.lit(10), half).cast("long"), F.pow(F.lit(10), rest).cast("long"), salt)
+    return F.concat(F.when(half > 0, F.lpad(pair["high"].cast("string"), half, F.lit("0"))).otherwise(""), F.lpad(pair["low"].cast("string"), rest, F.lit("0")))
+
+
+def _format(kind: Column, canonical: Column) -> Column:
+    """What an entity of fixed length shares with its surrogates; NULL for other kinds, whose surrogates can grow."""
+    length = F.length(canonical).cast("string")
+    return F.when(kind == "ip", "ip").when(kind.isin("card", "phone"), F.concat_ws(" ", kind, length, F.left(canonical, F.lit(1))))
+
+
+def _permuted(kind: Column, canonical: Column, key: str) -> Column:
+    """A surrogate for an entity of a format that is nearly full: the format's entities change places."""
+    salt = F.concat_ws("\x00", F.lit(key), _format(kind, canonical))
+    octets = F.transform(F.split(canonical, r"\."), lambda x: x.try_cast("long"))
+    pair = _moved(octets[0] * 256 + octets[1], octets[2] * 256 + octets[3], F.lit(65536), F.lit(65536), salt)
+    ip = F.concat_ws(".", F.floor(pair["high"] / 256), pair["high"] % 256, F.floor(pair["low"] / 256), pair["low"] % 256)
+    first, tail = F.left(canonical, F.lit(1)), F.expr("substring(canonical, 2)")
+    card = F.concat(first, _moved_digits(F.left(tail, F.length(tail) - 1), salt))
+    return F.when(kind == "ip", ip).when(kind == "card", F.concat(card, _check_digit(card))).otherwise(F.concat(first, _moved_digits(tail, salt)))
+
+
 def _made_up(script: str, stream: Column, syllables: Column) -> Column:
     """A name of so many syllables."""
     parts = F.transform(F.sequence(F.lit(0), syllables - 1), lambda i: _pick(_SYLLABLES[script], _byte(stream, i)))
@@ -167,7 +226,8 @@ def _surrogate(kind: Column, canonical: Column, attempt: Column, key: str) -> Co
         name = F.when((kind == gender) & (cyrillic == F.lit(script == "cyrillic")), first).otherwise(name)
     return (
         F.when(kind == "email", email).when(kind == "ip", ip).when(kind == "card", card).when(kind == "phone", phone)
-        .when(kind.isin("surname", *_TITLES), name).otherwise(_scrambled(canonical, own))
+        .when(kind.isin("surname", *_TITLES), name)
+        .otherwise(F.concat(_scrambled(canonical, own), F.left(own, attempt)))
     )
 
 
@@ -201,13 +261,16 @@ def _words(kind: Column, before: Column, value: Column) -> Column:
 def surrogates(entities: DataFrame, key: str) -> DataFrame:
     """(kind, canonical, surrogate) for distinct (kind, canonical), with no surrogate used twice or equal to a real entity.
 
-    Of entities that clash, the first keeps its surrogate and the others try again. Names grow until each has its
-    own. If a format of fixed length is too short for that, it ends in an error.
+    Of entities that clash, the first keeps its surrogate and the others try again. Names, addresses and secrets grow until each has its
+    own. Numbers keep their length. Where the corpus has so many of a format that some find nothing free, all numbers of
+    that format change places by a keyed permutation: each still has its own surrogate, which may be another's real number.
     """
     found = stored(entities.withColumn("attempt", F.lit(0)), "entities")
-    for _ in range(_ATTEMPTS):
+    tasks, attempt = int(entities.sparkSession.conf.get("spark.sql.shuffle.partitions")), 0
+    while True:
+        attempt += 1
         named = stored(
-            found.withColumn("surrogate", _surrogate(F.col("kind"), F.col("canonical"), F.col("attempt"), key)), "surrogates"
+            found.repartition(tasks, "canonical").withColumn("surrogate", _surrogate(F.col("kind"), F.col("canonical"), F.col("attempt"), key)), "surrogates"
         )
         owners = named.groupBy("kind", "surrogate").agg(F.min("canonical").alias("owner"), F.count(F.lit(1)).alias("n"))
         shared = owners.where("n > 1").drop("n")
@@ -217,6 +280,11 @@ def surrogates(entities: DataFrame, key: str) -> DataFrame:
         checked = stored(checked.withColumn("clash", F.coalesce(clash, F.lit(False))), "checked-surrogates")
         if checked.where("clash").isEmpty():
             return named.select("kind", "canonical", "surrogate")
+        form = _format(F.col("kind"), F.col("canonical"))
+        if attempt >= _ATTEMPTS and checked.where(F.col("clash") & form.isNull()).isEmpty():
+            full = checked.where("clash").select(form.alias("format")).dropna().distinct().withColumn("is_full", F.lit(True))
+            moved = F.when(F.col("is_full"), _permuted(F.col("kind"), F.col("canonical"), key)).otherwise(F.col("surrogate"))
+            return named.withColumn("format", form).join(full, "format", "left").select("kind", "canonical", moved.alias("surrogate"))
         found = checked.select("kind", "canonical", (F.col("attempt") + F.col("clash").cast("int")).alias("attempt"))
     raise ValueError("some entities are too short to have surrogates of their own")
 
@@ -238,6 +306,7 @@ def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", tex
         .withColumn("kind", _kind(F.col("surface")))
         .withColumn("before", _before(F.col("kind"), F.col("surface")))
         .withColumn("value", F.expr("substring(surface, length(before) + 1)"))
+        .withColumn("kind", F.when((F.col("kind") == "card") & ~_is_card(F.col("value")), "other").otherwise(F.col("kind")))
     )
     mentions = (
         _with_gender(stored(mentions, "surfaces"))
@@ -246,17 +315,18 @@ def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", tex
         .withColumn("canonical", _canonical(F.col("kind"), F.col("value")))
     )
     mentions = stored(mentions, "mentions")
-    named = surrogates(mentions.select("kind", "canonical").distinct(), key)
-    fresh = F.when(F.col("kind").isin("card", "phone"), _in_format(F.col("value"), F.col("surrogate"))).otherwise(F.col("surrogate"))
+    other = F.col("kind") == "other"
+    named = surrogates(mentions.where(~other).select("kind", "canonical").distinct(), key)
+    fresh = F.when(other, F.col("value")).when(F.col("kind").isin("card", "phone"), _in_format(F.col("value"), F.col("surrogate"))).otherwise(F.col("surrogate"))
     replaced = (
-        mentions.join(named, ["kind", "canonical"])
-        .select("text_key", "at", F.struct("nth", F.concat("before", fresh).alias("text")).alias("word"))
-        .groupBy("text_key", "at").agg(F.array_join(F.array_sort(F.collect_list("word"))["text"], "").alias("text"))
-        .select("text_key", F.struct("at", "text").alias("part"))
+        mentions.join(named, ["kind", "canonical"], "left")
+        .select("text_key", "at", other.alias("other"), F.struct("nth", F.concat("before", fresh).alias("text")).alias("word"))
+        .groupBy("text_key", "at", "other").agg(F.array_join(F.array_sort(F.collect_list("word"))["text"], "").alias("text"))
+        .select("text_key", F.struct("at", "text", "other").alias("part"))
         .groupBy("text_key").agg(F.array_sort(F.collect_list("part")).alias("parts"))
     )
     gaps = F.split("text", F.col("pattern"), -1)
     rebuilt = F.array_join(F.zip_with(gaps, "parts", lambda gap, part: F.concat(gap, F.coalesce(part["text"], F.lit("")))), "")
-    changed = marked.join(replaced, "text_key").select("id", rebuilt.alias("text"), F.size("parts").alias("n_entities"))
+    changed = marked.join(replaced, "text_key").select("id", rebuilt.alias("text"), F.size(F.filter("parts", lambda part: ~part["other"])).alias("n_entities"))
     same = rows.where(~private).withColumn("n_entities", F.lit(0))
     return same.unionByName(changed).withColumnRenamed("id", id_col).withColumnRenamed("text", text_col)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -105,6 +106,6 @@ def language_predictions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def documents_without_personal_data(spark: SparkSession, root: str) -> DataFrame:
-    """All documents with personal data replaced. The key comes from the setting carepoints.privacy.key."""
-    key = spark.conf.get("carepoints.privacy.key", "unset key: surrogates can be recomputed")
+    """All documents with personal data replaced. The key comes from the setting carepoints.privacy.key, or is random for this run."""
+    key = spark.conf.get("carepoints.privacy.key", None) or secrets.token_hex(32)
     return privacy.replace_personal_data(documents(spark, root), key)

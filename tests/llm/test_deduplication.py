@@ -68,6 +68,26 @@ def test_components_of_a_long_chain(spark):
     assert {r.node: r.component for r in got} == {i: 1 for i in range(1, 61)} | {800: 800, 900: 800}
 
 
+def test_boilerplate_lines_equal_counting_pages(spark):
+    rng = random.Random(5)
+    shared = [f"menu item {k}" for k in range(12)]
+    rows = []
+    for i in range(240):
+        own = [" ".join(rng.choices([f"w{k}" for k in range(400)], k=30)) for _ in range(2)]
+        rows.append((i, f"site{i % 2}", "\r\n".join([*rng.choices(shared, [2**-k for k in range(12)], k=3), "", *own])))
+    rows += [(1000 + i, "site0", rows[0][2]) for i in range(80)]  # copies of one page count once
+    pages = {i: {line.strip() for line in t.split("\n") if line.strip()} for i, _, t in rows}
+    gone = {
+        host: {line for line in shared if (n := sum(line in pages[i] for i, h, _ in rows[:240] if h == host)) >= 3 and n > 0.05 * 120}
+        for host in ("site0", "site1")
+    }
+    assert any(gone.values()) and not all(line in gone["site0"] for line in shared)
+    got = drop_boilerplate(spark.createDataFrame(rows, "doc_id long, source string, text string"), max_ratio=0.05)
+    assert {r.doc_id: r.text for r in got.collect()} == {
+        i: "\n".join(line for line in text.split("\n") if line.strip() not in gone[host]) for i, host, text in rows
+    }
+
+
 def test_boilerplate_lines_go_and_rows_stay(spark, odd_documents):
     rows = [(i, f"text {i}\n menu \n\nlast {i}", "a") for i in range(40)] + [(40, "menu", "a"), (41, "menu", "b"), (42, "menu", None), (43, None, "a")]
     got = {r.doc_id: r.text for r in drop_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}

@@ -43,7 +43,11 @@ def test_lookahead_follows_chains_of_merges():
 
 def test_decoding_waits_for_whole_characters(merges):
     ids = np.frombuffer(bpe.Encoder(merges).encode("日本 né <|endoftext|>"), "<u4").tolist()
-    assert "".join(bpe.Decoder(merges).text(ids)) == "日本 né <|endoftext|>"
+    decoder = bpe.Decoder(merges)
+    for step in (1, 2, 4096):
+        assert "".join(decoder.text(ids, step)) == "日本 né <|endoftext|>"
+    cut = next(i for i in ids if decoder.raw[i].decode(errors="replace").endswith("�"))
+    assert list(decoder.text([cut], 1)) == ["", "�"]
 
 
 def test_odd_documents(odd_documents):
