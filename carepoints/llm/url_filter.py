@@ -49,7 +49,7 @@ def _features(urls: DataFrame, host: str, path: str) -> DataFrame:
     return HashingTF(numFeatures=FEATURES, binary=True, inputCol="_grams", outputCol="_features").transform(grams)
 
 
-def train(labelled: DataFrame, regularisation: float = 0.01) -> LogisticRegressionModel:
+def train(labelled: DataFrame, regularisation: float = 0.001) -> LogisticRegressionModel:
     """Fit the classifier on a table of (url, blocked 0/1)."""
     rows = labelled.select(
         url_host(F.col("url")).alias("_host"), url_path(F.col("url")).alias("_path"), F.col("blocked").cast("double")

@@ -1,42 +1,53 @@
-"""A small labelled URL table to start the URL classifier with: made-up addresses under reserved names."""
+"""A small labelled URL table to start the URL classifier with: made-up addresses under reserved names.
+
+A site's name joins a topic with a word that sites of every kind use, so the classifier learns the topics.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Sites whose pages are advertising, link farms or machine-made.
-BLOCKED_SITES = """
-casino-royal online-casino casinobonus mega-jackpot slots-online poker-win bet-now best-bets sportsbets freebet
-cheap-meds pills-shop buy-pills pharmacy-discount cheap-viagra diet-pills weightloss-pills replica-watches cheap-watches
-payday-loans fast-loans quick-cash earn-money free-money get-rich crypto-profit forex-signals
-ads-server adserver ad-click tracker-ads track-clicks click-tracking banner-ads popup-ads
-spam-links spammy-blog link-farm seo-farm content-farm backlinks-shop free-traffic
-xxx-videos adult-cams hot-singles free-porn free-downloads cracked-software warez-keys free-gift free-prizes win-prizes
+# Topics of sites whose pages are advertising, link farms or machine-made.
+BLOCKED_TOPICS = """
+casino jackpot slots poker betting bets roulette lottery gambling bingo
+viagra pills cialis pharmacy steroids weightloss replica
+payday loans fastcash earnmoney getrich forex cryptoprofit
+adserver adclick tracker popup banner affiliate clickbait
+spam linkfarm backlinks seofarm doorway
+porn xxx adult escort sexcams hookup singles
+warez cracked keygen torrent freegift prizes giveaway
 """.split()
 
-# Ordinary sites of many kinds.
-ALLOWED_SITES = """
-library museum cityschool university news weather recipes gardening physics history archive travelnotes
-worldatlas openforum docs wiki journal gazette dailypost theatre orchestra railways mountains riverside
-northern southern thinkers weather-station other-worlds brothers together theory anthology northland
-earth heritage cathedral stories interior transition nations restoration tigers sharing windmill
-bookshelf letters handbook essays translations grammar dictionary chemistry biology astronomy mathematics
-farmers market bakery cyclists runners chess painters photography woodwork sewing sailing birdwatch
+# Topics of ordinary sites.
+ALLOWED_TOPICS = """
+library museum university school college science research physics chemistry biology astronomy mathematics
+history archive atlas travel hotel railway airport harbour mountain river garden weather climate
+news journal gazette magazine radio theatre orchestra music painting photo film poetry novel essay
+recipes bakery farm kitchen coffee cycling running football chess sailing fishing woodwork sewing
+hospital clinic dentist medicine nursing law court council parliament embassy charity church
+software hardware database network compiler forum wiki docs dictionary grammar translation
+bank insurance builder plumber electric furniture bookshop letters people family children
 """.split()
 
-# Host beginnings, suffixes and paths that both kinds share, so that only the site's own name tells them apart.
+# Words that sites of every kind put before or after their topic.
+_BEFORE = ("best-", "the", "my-", "online-", "free-", "new", "city-", "")
+_AFTER = ("-online", "-club", "world", "-24", "", "-shop", "hub", "-guide", "s")
+
+# Host beginnings, suffixes and paths that both kinds share.
 _STARTS = ("", "www.", "blog.", "m.")
 _ENDS = ("example.com", "example.net", "example.org")
 _PATHS = ("/en/1", "/de/25/", "/fr/300.html", "/es/4", "/", "")
+SITES_PER_TOPIC = 6
 
 
 def url_labels(spark: SparkSession) -> DataFrame:
-    """Rows (url, blocked): every site once under each shared suffix."""
-    rows = []
-    for blocked, sites in ((1, BLOCKED_SITES), (0, ALLOWED_SITES)):
-        for i, site in enumerate(sites):
-            for j, end in enumerate(_ENDS):
-                start, path = _STARTS[(i + j) % len(_STARTS)], _PATHS[(i + 2 * j) % len(_PATHS)]
-                rows.append((f"https://{start}{site}.{end}{path}", blocked))
-    rows += [(None, 0), ("", 0)]
+    """Rows (url, blocked): several sites of every topic."""
+    rows = [(None, 0), ("", 0)]
+    for blocked, topics in ((1, BLOCKED_TOPICS), (0, ALLOWED_TOPICS)):
+        for i, topic in enumerate(topics):
+            for j in range(SITES_PER_TOPIC):
+                n = i + j
+                site = _BEFORE[n % len(_BEFORE)] + topic + _AFTER[(n + i) % len(_AFTER)]
+                host = f"{_STARTS[n % len(_STARTS)]}{site}.{_ENDS[n % len(_ENDS)]}"
+                rows.append((f"https://{host}{_PATHS[(n + j) % len(_PATHS)]}", blocked))
     return spark.createDataFrame(rows, "url string, blocked int").coalesce(1)

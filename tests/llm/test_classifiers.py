@@ -34,6 +34,16 @@ def test_rules_and_classifier_judge_urls(spark):
     ]
 
 
+def test_classifier_finds_unseen_sites(spark):
+    """Sites of one third of the table are held out. An empty table and repeated rows are judged too."""
+    labels = url_labels(spark).where("url > ''").withColumn("held_out", F.crc32(F.split("url", r"\.example")[0]) % 3 == 0).cache()
+    held_out = labels.where("held_out")
+    judged = judge_urls(held_out.unionByName(held_out), labels.where("NOT held_out"), id_col="blocked")
+    right = {r.blocked: r.right for r in judged.groupBy("blocked").agg(F.avg(((F.col("verdict") == "block") == (F.col("blocked") == 1)).cast("int")).alias("right")).collect()}
+    assert right[1] > 0.8 and right[0] > 0.95 and judged.count() == 2 * held_out.count()
+    assert judge_urls(held_out.where("false"), labels, id_col="blocked").count() == 0
+
+
 def test_quality_scores_separate_unseen_documents(spark, odd_documents):
     rng = random.Random(4)
     words = "river stone morning letter garden window paper silver quiet table".split()
