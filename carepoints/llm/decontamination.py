@@ -12,9 +12,10 @@ not the number of passages.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import reduce
 from typing import NamedTuple
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -30,6 +31,8 @@ SLACK = 5
 SEGMENT_WORDS = 1_000_000
 # Words of benchmark text that are looked up in one pass over the index.
 PASS_WORDS = 2_000_000
+# Hash slots that tell the words of the benchmark from others. A full table only makes the index larger.
+SLOTS = 1 << 22
 # Places that are compared at a time within a segment.
 PLACES = 1 << 20
 
@@ -61,12 +64,29 @@ def _spread(first: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return np.arange(len(run)) + (first - np.cumsum(counts) + counts)[run], run
 
 
-def positional_index(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+def _slots(words: Iterable[bytes]) -> np.ndarray:
+    return np.fromiter((crc32(w) % SLOTS for w in words), np.int32)
+
+
+def _slots_of_items(texts: DataFrame) -> np.ndarray:
+    """Which hash slots the words of all benchmark texts fall into. At most ``SLOTS`` numbers reach the driver."""
+
+    def slots(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            yield pd.DataFrame({"slot": _slots({w for text in frame["text"] for w in words_of(text)})})
+
+    used = np.zeros(SLOTS, bool)
+    used[texts.mapInPandas(slots, "slot int").distinct().toPandas()["slot"].to_numpy(np.int64)] = True
+    return used
+
+
+def positional_index(docs: DataFrame, used_slots: np.ndarray, id_col: str, text_col: str) -> DataFrame:
     """The stored index: rows (segment, term, places, positions) and, with a NULL term, each segment's documents.
 
-    A document's words are followed by a gap, so no match runs across two. The
-    index serves any benchmark.
+    A document's words are followed by a gap, so no match runs across two. Words
+    outside ``used_slots`` are never looked up and not stored.
     """
+    shared = docs.sparkSession.sparkContext.broadcast(used_slots)
 
     def segments(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         base = TaskContext.get().partitionId() << 32
@@ -78,10 +98,13 @@ def positional_index(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
             starts = np.cumsum(counts + WINDOW + SLACK) - counts - WINDOW - SLACK
             at, _ = _spread(starts, counts)
             codes = np.concatenate(coded)
+            wanted = shared.value[_slots(known)]
+            at, codes = at[wanted[codes]], codes[wanted[codes]]
             order = np.argsort(codes, kind="stable")
-            ends = np.cumsum(np.bincount(codes, minlength=len(known)))
-            lists = np.split(at[order].astype("<i4"), ends[:-1]) if len(known) else []
-            rows = [(base, term, len(p), p.tobytes(), None, None) for term, p in zip(known, lists, strict=True)]
+            stored_codes, first = np.unique(codes[order], return_index=True)
+            lists = np.split(at[order].astype("<i4"), first[1:]) if len(first) else []
+            terms = list(known)
+            rows = [(base, terms[c], len(p), p.tobytes(), None, None) for c, p in zip(stored_codes, lists, strict=True)]
             rows.append((base, None, 0, starts.astype("<i8").tobytes(), list(ids), counts))
             return pd.DataFrame(rows, columns=["segment", "term", "places", "positions", "ids", "n_words"])
 
@@ -237,7 +260,7 @@ def find_passages(
     size = items.agg(F.sum(F.octet_length("text") / 5)).first()[0] or 0
     passes = int(size // PASS_WORDS) + 1
     items = items.withColumn("pass", F.pmod(F.xxhash64("id", "text"), F.lit(passes)))
-    index = positional_index(docs, id_col, text_col)
+    index = positional_index(docs, _slots_of_items(items.select("text")), id_col, text_col)
     id_type = docs.schema[id_col].dataType.simpleString()
     found = [_search(index, items.where(F.col("pass") == k).select("id", "text").toPandas(), id_type) for k in range(passes)]
     merged = [F.array_sort(F.array_distinct(F.flatten(F.collect_list(c)))).alias(c) for c in ("hits", "items", "near_items")]
