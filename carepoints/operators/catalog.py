@@ -6,11 +6,9 @@ the join condition so that incomes without active items still appear.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from carepoints.operators.ordering import number_within
-
 
 def active_items(catalog: DataFrame, income: str) -> DataFrame:
     """Catalog rows of one income whose status is exactly 'Y'."""
@@ -47,15 +45,14 @@ def catalog_page(status: DataFrame, page: int = 1, size: int = 20) -> DataFrame:
     A page past the end shows the last page; there is always at least one page.
     """
     order = [F.col("name").asc_nulls_last(), F.col("icode").asc_nulls_last(), F.col("already_imported").asc()]
-    numbered = number_within(status, [], order).withColumn("row_no", F.col("row_no").cast("bigint"))
-    total = status.agg(F.count(F.lit(1)).alias("n"))
-    page_count = F.greatest(F.lit(1), F.ceil(total.scalar() / F.lit(size))).cast("int")
-    page_no = F.least(F.greatest(F.lit(page), F.lit(1)), page_count).cast("int")
-    first = (page_no - 1) * F.lit(size) + 1
-    return numbered.where((F.col("row_no") >= first) & (F.col("row_no") < first + F.lit(size))).select(
-        "row_no",
-        page_no.alias("page_no"),
-        page_count.alias("page_count"),
+    page_count = max(1, -(-status.count() // size))
+    page_no = min(max(page, 1), page_count)
+    before = (page_no - 1) * size
+    rows = status.orderBy(*order).offset(before).limit(size)
+    return rows.select(
+        (F.row_number().over(Window.orderBy(*order)) + F.lit(before)).cast("bigint").alias("row_no"),
+        F.lit(page_no).cast("int").alias("page_no"),
+        F.lit(page_count).cast("int").alias("page_count"),
         "icode",
         "name",
         "income",

@@ -10,7 +10,7 @@ Existing rows are never changed.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -82,23 +82,47 @@ def next_id_base(df: DataFrame, id_col: str):
     return F.coalesce(df.agg(F.max(id_col).alias("m")).scalar(), F.lit(0))
 
 
-@dataclass
 class ImportResult:
-    """Everything one import produces; all frames derive from the same input snapshot."""
+    """Everything one import produces, from one snapshot of the tables. Rows that need new ids are numbered only when asked for."""
 
-    summary: DataFrame
-    new_rates: DataFrame
-    new_worksheet: DataFrame
-    new_audit: DataFrame
-    next_rates: DataFrame
-    next_worksheet: DataFrame
-    next_audit: DataFrame
+    def __init__(
+        self, summary: DataFrame, absent: DataFrame, new_worksheet: DataFrame, rates: DataFrame, worksheet: DataFrame,
+        log: DataFrame, now: dt.datetime, officer_id: int | None, officer_name: str | None,
+    ):
+        self.summary = summary
+        self.new_worksheet = new_worksheet
+        self._absent, self._rates, self._worksheet, self._log = absent, rates, worksheet, log
+        self._now, self._officer = now, (officer_id, officer_name)
 
+    @cached_property
+    def new_rates(self) -> DataFrame:
+        return new_rates(self._absent, self._rates, self._now)
 
-def new_rates(offered: DataFrame, rates: DataFrame, now: dt.datetime) -> DataFrame:
-    """Offered items absent from the rate card, as new rate rows with continuing ids (by icode)."""
+    @cached_property
+    def new_audit(self) -> DataFrame:
+        return creation_audit_rows(self._absent, self._log, self._now, *self._officer)
+
+    @property
+    def next_rates(self) -> DataFrame:
+        return self._rates.select(*RATE_CARD.fieldNames()).unionByName(self.new_rates)
+
+    @property
+    def next_worksheet(self) -> DataFrame:
+        return self._worksheet.select(*WORKSHEET.fieldNames()).unionByName(self.new_worksheet)
+
+    @property
+    def next_audit(self) -> DataFrame:
+        return self._log.select(*AUDIT_LOG.fieldNames()).unionByName(self.new_audit)
+
+
+def unrated_items(offered: DataFrame, rates: DataFrame) -> DataFrame:
+    """Offered items absent from the rate card, one row per icode."""
     firsts = offered.groupBy("icode").agg(F.min_by(F.struct("istatus", "income"), F.struct("name", "istatus", "income")).alias("item"))
-    absent = firsts.join(rates.where(F.col("icode").isNotNull()).select("icode"), "icode", "left_anti")
+    return firsts.join(rates.where(F.col("icode").isNotNull()).select("icode"), "icode", "left_anti")
+
+
+def new_rates(absent: DataFrame, rates: DataFrame, now: dt.datetime) -> DataFrame:
+    """The rows of :func:`unrated_items` as new rate rows with continuing ids (by icode)."""
     numbered = number_within(absent, [], [F.col("icode").asc()], name="_n")
     base = next_id_base(rates, "p4p_items_point_id")
     return numbered.select(
@@ -171,11 +195,10 @@ def import_income(
     offered = active_items(catalog, income_code).select("icode", "name", "income", "istatus", "unitprice")
     if check_offer and offered.isEmpty():
         raise ValueError(f"income {income_code!r} offers no active items")
-    rates_new = new_rates(offered, rates, now)
+    absent = unrated_items(offered, rates)
     sheet_new = new_worksheet_rows(offered, worksheet, income, income_code)
-    audit_new = creation_audit_rows(rates_new, log, now, officer_id, officer_name)
     offered_n = offered.agg(F.count(F.lit(1)).alias("n")).scalar()
-    inserted_n = rates_new.agg(F.count(F.lit(1)).alias("n")).scalar()
+    inserted_n = absent.agg(F.count(F.lit(1)).alias("n")).scalar()
     sheet_n = sheet_new.agg(F.count(F.lit(1)).alias("n")).scalar()
     spark = catalog.sparkSession
     summary = spark.range(1).select(
@@ -186,15 +209,7 @@ def import_income(
         sheet_n.cast("bigint").alias("worksheet_inserted"),
         F.lit(0).cast("bigint").alias("updated"),
     )
-    return ImportResult(
-        summary=summary,
-        new_rates=rates_new,
-        new_worksheet=sheet_new,
-        new_audit=audit_new,
-        next_rates=rates.select(*RATE_CARD.fieldNames()).unionByName(rates_new),
-        next_worksheet=worksheet.select(*WORKSHEET.fieldNames()).unionByName(sheet_new),
-        next_audit=log.select(*AUDIT_LOG.fieldNames()).unionByName(audit_new),
-    )
+    return ImportResult(summary, absent, sheet_new, rates, worksheet, log, now, officer_id, officer_name)
 
 
 def worksheet_counts(worksheet: DataFrame) -> DataFrame:
