@@ -21,6 +21,7 @@ from carepoints.functions import expr as X
 from carepoints.operators.ordering import carry_last, number_within
 from carepoints.operators.ratecard import next_id_base
 from carepoints.schemas import AUDIT_LOG, LOG_POINT, POINT, POINT_SUM, RATE_EDITS, TS, WORKSHEET_LOG
+from carepoints.session import stored
 
 
 def edit_attribution(edits: DataFrame, default_name: str = C.SYSTEM_OFFICER) -> DataFrame:
@@ -65,7 +66,8 @@ class RateEditResult:
     @property
     def audit_rows(self) -> DataFrame:
         if self._audit is None:
-            numbered = number_within(self.chained, [], [F.col("seq").asc()], name="_n")
+            entries = self.chained.select("seq", "icode", "point_old", "point_new", "ts", "officer_id", "officer_name")
+            numbered = number_within(entries, [], [F.col("seq").asc()], name="_n")
             base_id = next_id_base(self._log, "p4p_point_log_id")
             self._audit = numbered.select(
                 (base_id + F.col("_n")).cast("bigint").alias("p4p_point_log_id"),
@@ -118,10 +120,15 @@ def chain_rate_edits(edits: DataFrame, known: DataFrame) -> tuple[DataFrame, Dat
 
 
 def apply_rate_edits(
-    edits: DataFrame, rates: DataFrame, worksheet: DataFrame, log: DataFrame
+    edits: DataFrame, rates: DataFrame, worksheet: DataFrame, log: DataFrame, store: bool = False
 ) -> RateEditResult:
-    """Apply a batch of point/status edits: audit rows, next rate card, next worksheet, rejects."""
+    """Apply a batch of point/status edits: audit rows, next rate card, next worksheet, rejects.
+
+    With ``store`` the accepted edits are written once and read by every output, for callers that use several of them.
+    """
     chained, rejected = chain_rate_edits(edits, base_rates(rates))
+    if store:
+        chained = stored(chained, "accepted-edits")
     next_rates, next_worksheet = edited_tables(chained, rates, worksheet)
     return RateEditResult(chained, rejected, next_rates, next_worksheet, log)
 

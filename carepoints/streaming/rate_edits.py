@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from carepoints.operators.edits import apply_rate_edits
+from carepoints.operators.ratecard import next_id_base
 from carepoints.schemas import AUDIT_LOG, RATE_CARD, RATE_EDITS, WORKSHEET
 from carepoints.sources.publish import publish, version_roots
 from carepoints.sources.tables import Tables, table_path
@@ -66,16 +67,14 @@ def edit_sink(base: Tables, target: str):
         if version is None:
             return
         rates, sheet, top = _working_state(spark, base, target)
-        result = apply_rate_edits(batch, rates, sheet, top)
-        audit = result.audit_rows.drop("seq").checkpoint(eager=True)
-        new_top = top.select("p4p_point_log_id").unionByName(audit.select("p4p_point_log_id")).agg(
-            F.max("p4p_point_log_id").alias("p4p_point_log_id")
-        )
+        result = apply_rate_edits(batch, rates, sheet, top, store=True)
+        added = result.chained.agg(F.count(F.lit(1)).alias("n"))
+        new_top = added.select((next_id_base(top, "p4p_point_log_id") + F.col("n")).alias("p4p_point_log_id"))
         publish(
             {
                 "p4p_doctor_point": result.next_rates,
                 "tmp_p4p_point": result.next_worksheet,
-                "audit_rows": audit,
+                "audit_rows": result.audit_rows.drop("seq"),
                 "log_state": new_top,
                 "rejected": result.rejected,
             },
@@ -87,9 +86,14 @@ def edit_sink(base: Tables, target: str):
 
 
 def start_rate_edit_stream(
-    spark: SparkSession, source: str, base: Tables, target: str, checkpoint: str, files_per_trigger: int | None = 1
+    spark: SparkSession, source: str, base: Tables, target: str, checkpoint: str, files_per_trigger: int | None = None
 ) -> StreamingQuery:
-    """Read edit files under ``source`` in arrival order and apply each micro-batch in seq order."""
+    """Apply the edit files that have arrived under ``source`` since the last run, together and in seq order.
+
+    The files of one export often carry the same time, and Spark then takes them in any order. Set
+    ``files_per_trigger`` only where files arrive one after another in seq order: it cuts them into
+    micro-batches by their time, and an edit is applied after all edits of earlier micro-batches.
+    """
     reader = spark.readStream.schema(RATE_EDITS)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(files_per_trigger))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import os
 import shutil
 from pathlib import Path
 
@@ -9,6 +11,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from carepoints import schemas as S
 from carepoints.plans import continuous as C
 from carepoints.plans import incremental as INC
 from carepoints.sources import ingest as ING
@@ -17,6 +20,7 @@ from carepoints.sources.tables import Tables, read_table, table_path
 from carepoints.streaming import daily_points as DP
 from carepoints.streaming import point_feed as PF
 from carepoints.streaming import rate_edits as RE
+from tests import fixtures as FX
 from tests.oracle import assert_matches_sql, norm_rows, sql_text
 
 CONTINUOUS = {
@@ -88,9 +92,9 @@ def test_rate_edit_stream_chains_across_batches(spark, sf001, scratch):
     staged = _split(spark, edits, f"{scratch}/staged", 5, "seq")
     watched = f"{scratch}/in"
     _arrive(scratch, staged[:3], watched)
-    RE.start_rate_edit_stream(spark, watched, base, f"{scratch}/out", f"{scratch}/ckpt").awaitTermination()
+    RE.start_rate_edit_stream(spark, watched, base, f"{scratch}/out", f"{scratch}/ckpt", files_per_trigger=1).awaitTermination()
     _arrive(scratch, staged[3:], watched)
-    RE.start_rate_edit_stream(spark, watched, base, f"{scratch}/out", f"{scratch}/ckpt").awaitTermination()
+    RE.start_rate_edit_stream(spark, watched, base, f"{scratch}/out", f"{scratch}/ckpt", files_per_trigger=1).awaitTermination()
     batch = apply_rate_edits(edits, base.p4p_doctor_point, base.tmp_p4p_point, base.p4p_point_log)
     streamed_rates, streamed_sheet, streamed_log = RE.current_state(spark, base, f"{scratch}/out")
     assert norm_rows(streamed_rates.collect()) == norm_rows(batch.next_rates.collect())
@@ -99,6 +103,24 @@ def test_rate_edit_stream_chains_across_batches(spark, sf001, scratch):
     assert streamed_log.select("p4p_point_log_id").distinct().count() == streamed_log.count()
 
 
+def test_edits_of_one_export_apply_in_seq_order_whatever_the_order_of_its_files(spark, scratch):
+    from carepoints.operators.edits import apply_rate_edits
+
+    sheet = spark.createDataFrame([("Surgery", "A", "Cast", FX.dec(4), FX.dec(4), FX.dec(4), None)], S.WORKSHEET)
+    base = Tables(spark, scratch).override(p4p_doctor_point=FX.rates(spark), tmp_p4p_point=sheet, p4p_point_log=FX.empty(spark, S.AUDIT_LOG))
+    rows = [(seq, dt.datetime(2024, 3, seq), "AB"[seq % 2], FX.dec(seq), True, None, False, None, None) for seq in range(1, 13)]
+    edits = spark.createDataFrame(rows, S.RATE_EDITS)
+    watched = f"{scratch}/in"
+    _arrive(scratch, _split(spark, edits, f"{scratch}/staged", 3, "seq"), watched)
+    for age, path in enumerate(sorted(Path(watched).glob("*.parquet"))):
+        os.utime(path, (1_700_000_000 - age, 1_700_000_000 - age))
+    RE.start_rate_edit_stream(spark, watched, base, f"{scratch}/out", f"{scratch}/ckpt").awaitTermination()
+    want = apply_rate_edits(edits, base.p4p_doctor_point, sheet, base.p4p_point_log)
+    got = RE.current_state(spark, base, f"{scratch}/out")
+    for streamed, batch in zip(got, (want.next_rates, want.next_worksheet, want.next_audit), strict=True):
+        assert norm_rows(streamed.collect()) == norm_rows(batch.collect())
+
+
 def test_daily_upsert_rerun_and_batching_do_not_matter(spark, sf001, scratch):
     t = Tables(spark, sf001)
     lines, rates = t.opitemrece, t.p4p_doctor_point
